@@ -7,8 +7,8 @@ a per-group vocabulary index that is broadcast to every task; the index holds
 at most ``vocab_size`` terms per group, which bounds its size.  No document is
 shuffled to build its features.
 
-Counting sorts the matched term indexes and measures the runs of equal values,
-so the work per document is ``O(n log n)`` in its token count.
+Counting sorts the matched term indexes and run-length encodes them in one
+pass, so the work per document is ``O(n log n)`` in its token count.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def featurize(
 ) -> DataFrame:
     """Add sparse features to every row of ``tokens``.
 
-    Returns ``(*by, *keep, dim, terms, term_idx, tf, w, norm2)``.  Rows whose
+    Returns ``(*by, *keep, dim, terms, idf, term_idx, tf, w, norm2)``, where
+    ``terms`` and ``idf`` are the group's vocabulary in index order.  Rows whose
     group has no vocabulary, or that hold no vocabulary term, keep an empty
     vector (the origin).  With ``normalize`` the weights are scaled to unit
     length; the zero vector stays zero.
@@ -67,40 +68,49 @@ def featurize(
     )
     s1 = joined.select(*carry, F.array_sort(hits).alias("idx"))
 
-    n = F.size("idx")
-    run_starts = F.filter(
-        F.sequence(F.lit(1), n),
-        lambda i: (i == 1) | (F.element_at("idx", i) != F.element_at("idx", i - 1)),
-    )
-    s2 = s1.select(
-        *by, *keep, "dim", "terms", "idf", "idx",
-        F.when(n > 0, run_starts).otherwise(_empty("int")).alias("starts"),
+    # One pass over the sorted indexes run-length encodes them.  The arrays are
+    # only ever passed as arguments (never read by position inside a lambda),
+    # so however the optimizer merges these projections each is built once.
+    init = F.struct(
+        _empty("int").alias("t"), _empty("bigint").alias("c"),
+        F.lit(None).cast("int").alias("cur"), F.lit(0).cast("bigint").alias("n"),
     )
 
-    m = F.size("starts")
-    run_values = F.transform("starts", lambda p: F.element_at("idx", p))
-    run_lengths = F.transform(
-        F.sequence(F.lit(1), m),
-        lambda j: F.when(j < m, F.element_at("starts", j + 1)).otherwise(F.size("idx") + 1)
-        - F.element_at("starts", j),
-    )
+    def close_run(acc):
+        return (
+            F.when(acc["n"] > 0, F.concat(acc["t"], F.array(acc["cur"]))).otherwise(acc["t"]),
+            F.when(acc["n"] > 0, F.concat(acc["c"], F.array(acc["n"]))).otherwise(acc["c"]),
+        )
+
+    def step(acc, x):
+        t, c = close_run(acc)
+        return F.when(
+            acc["cur"] == x,
+            F.struct(acc["t"].alias("t"), acc["c"].alias("c"), acc["cur"].alias("cur"), (acc["n"] + 1).alias("n")),
+        ).otherwise(F.struct(t.alias("t"), c.alias("c"), x.alias("cur"), F.lit(1).cast("bigint").alias("n")))
+
+    def finish(acc):
+        t, c = close_run(acc)
+        return F.struct(t.alias("t"), c.alias("c"))
+
+    runs = F.aggregate("idx", init, step, finish)
+    s2 = s1.select(*by, *keep, "dim", "terms", "idf", runs.alias("runs"))
     s3 = s2.select(
         *by, *keep, "dim", "terms", "idf",
-        run_values.alias("term_idx"),
-        F.when(m > 0, run_lengths).otherwise(_empty("int")).cast("array<bigint>").alias("tf"),
+        F.col("runs.t").alias("term_idx"), F.col("runs.c").alias("tf"),
     )
 
     weights = F.zip_with(
         "term_idx", "tf", lambda i, c: c.cast("double") * F.element_at("idf", i + 1)
     )
-    s4 = s3.select(*by, *keep, "dim", "terms", "term_idx", "tf", weights.alias("w"))
+    s4 = s3.select(*by, *keep, "dim", "terms", "idf", "term_idx", "tf", weights.alias("w"))
     norm2 = F.aggregate("w", F.lit(0.0), lambda a, x: a + x * x)
-    s5 = s4.select(*by, *keep, "dim", "terms", "term_idx", "tf", "w", norm2.alias("norm2"))
+    s5 = s4.select(*by, *keep, "dim", "terms", "idf", "term_idx", "tf", "w", norm2.alias("norm2"))
     if normalize:
         length = F.sqrt("norm2")
         unit = F.when(F.col("norm2") > 0, F.transform("w", lambda x: x / length)).otherwise(F.col("w"))
         s5 = s5.select(
-            *by, *keep, "dim", "terms", "term_idx", "tf", unit.alias("w"),
+            *by, *keep, "dim", "terms", "idf", "term_idx", "tf", unit.alias("w"),
             F.when(F.col("norm2") > 0, F.aggregate(unit, F.lit(0.0), lambda a, x: a + x * x))
             .otherwise(F.lit(0.0))
             .alias("norm2"),
@@ -109,7 +119,7 @@ def featurize(
 
 
 def feature_rows(features: DataFrame, keep: Sequence[str], empty_row: bool = False) -> DataFrame:
-    """One row per (document, term it holds): ``(*keep, term, tf, tfidf)``.
+    """One row per (document, term it holds): ``(*keep, term, tf, idf, tfidf)``.
 
     With ``empty_row`` a document holding no vocabulary term still gets one row,
     with term null and zero weights.
@@ -118,6 +128,7 @@ def feature_rows(features: DataFrame, keep: Sequence[str], empty_row: bool = Fal
     entries = F.arrays_zip(
         F.transform("term_idx", lambda i: F.element_at("terms", i + 1)).alias("term"),
         F.col("tf").alias("tf"),
+        F.transform("term_idx", lambda i: F.element_at("idf", i + 1)).alias("idf"),
         F.col("w").alias("tfidf"),
     )
     if empty_row:
@@ -125,9 +136,10 @@ def feature_rows(features: DataFrame, keep: Sequence[str], empty_row: bool = Fal
             F.struct(
                 F.lit(None).cast("string").alias("term"),
                 F.lit(0).cast("bigint").alias("tf"),
+                F.lit(0.0).alias("idf"),
                 F.lit(0.0).alias("tfidf"),
             )
         )
         entries = F.when(F.size("term_idx") > 0, entries).otherwise(blank)
     out = features.select(*keep, F.explode(entries).alias("e"))
-    return out.select(*keep, "e.term", "e.tf", "e.tfidf")
+    return out.select(*keep, "e.term", "e.tf", "e.idf", "e.tfidf")

@@ -89,37 +89,56 @@ class HierarchyModel:
 
     # -- scoring ---------------------------------------------------------
 
-    def _index(self, spark: SparkSession, level: int) -> DataFrame:
+    def index(self, spark: SparkSession, level: int) -> DataFrame:
+        """The vocabulary index of one level, as :func:`vocabulary_index` builds it."""
         vocab = self.vocabulary(spark, level)
         if level == 1:
             return vocabulary_index(vocab.drop("node"))
         return vocabulary_index(vocab, ["node"])
 
+    def assign_level1(self, tokens: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Place documents among the level-1 clusters.
+
+        ``tokens`` needs ``id_col`` and ``filtered``.  Returns ``(id, *keep,
+        filtered, cluster_id, distance)`` with the squared distance to the
+        nearest centroid; new documents change no IDF.
+        """
+        spark = tokens.sparkSession
+        keep = [c for c in keep if c not in (id_col, "filtered")]
+        f1 = featurize(tokens, self.index(spark, 1), keep=[id_col, *keep, "filtered"], normalize=self.normalize)
+        a1 = assign(f1.withColumn("node", F.lit(ROOT)), centers_frame(spark, self.centers1), "node")
+        return a1.select(
+            id_col, *keep, "filtered", F.col("cluster").alias("cluster_id"), F.col("distance").alias("distance")
+        )
+
     def assign(self, tokens: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
         """Place documents in the tree with the saved vocabularies, IDF and centroids.
 
         ``tokens`` needs ``id_col`` and ``filtered``.  Returns ``(id, *keep,
-        cluster_id, distance, subcluster_id, sub_distance)``; new documents
-        change no IDF.
+        cluster_id, distance, subcluster_id, sub_distance)``; ``keep`` may name
+        ``filtered`` to carry the tokens along.  Both levels are scored in one
+        pass over the documents.
         """
-        spark = tokens.sparkSession
         keep = [c for c in keep if c != id_col]
-        f1 = featurize(tokens, self._index(spark, 1), keep=[id_col, *keep, "filtered"], normalize=self.normalize)
-        f1 = f1.withColumn("node", F.lit(ROOT))
-        a1 = assign(f1, centers_frame(spark, self.centers1), "node")
+        rest = [c for c in keep if c != "filtered"]
+        a1 = self.assign_level1(tokens, id_col, rest)
         return self._second_level(a1, id_col, keep)
 
+    def level2_features(self, level1: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
+        """Weight level-1 assigned documents in their own cluster's feature space.
+
+        ``level1`` needs ``id_col``, ``filtered`` and ``cluster_id``.  Returns
+        :func:`featurize` output with ``node`` the parent cluster.
+        """
+        spark = level1.sparkSession
+        keep = [c for c in keep if c not in (id_col, "node")]
+        parents = level1.withColumnRenamed("cluster_id", "node")
+        return featurize(parents, self.index(spark, 2), by=["node"], keep=[id_col, *keep], normalize=self.normalize)
+
     def _second_level(self, a1: DataFrame, id_col: str, keep: list[str]) -> DataFrame:
         spark = a1.sparkSession
-        parents = a1.select(
-            id_col, *keep, "filtered",
-            F.col("cluster").alias("node"),
-            F.col("distance").alias("level1_distance"),
-        )
-        f2 = featurize(
-            parents, self._index(spark, 2), by=["node"],
-            keep=[id_col, *keep, "level1_distance"], normalize=self.normalize,
-        )
+        carry = [id_col, *keep, "level1_distance"]
+        f2 = self.level2_features(a1.withColumnRenamed("distance", "level1_distance"), id_col, carry)
         a2 = assign(f2, centers_frame(spark, self.centers2), "node")
         return a2.select(
             id_col, *keep,
@@ -145,9 +164,13 @@ class HierarchyModel:
             .withColumnRenamed("cluster", "subcluster_id")
             .withColumnRenamed("node", "cluster_id")
         )
-        c2.write.mode("overwrite").partitionBy("cluster_id").parquet(f"{path}/level2/centroids")
+        c2.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
+            f"{path}/level2/centroids"
+        )
         v2 = self.vocabulary(spark, 2).withColumnRenamed("node", "cluster_id")
-        v2.write.mode("overwrite").partitionBy("cluster_id").parquet(f"{path}/level2/vocabulary")
+        v2.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
+            f"{path}/level2/vocabulary"
+        )
         shapes = {
             "level1": asdict(self.level1),
             "level2": asdict(self.level2),

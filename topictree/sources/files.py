@@ -17,9 +17,27 @@ from topictree.functions.paths import is_hidden
 FILE_COLUMNS = ["uri", "file_id", "archive_id", "content", "byte_len", "modified_at", "ingested_at"]
 
 
+def table_path(folder: str, name: str) -> str:
+    """Location of the Parquet table ``name`` inside ``folder``."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrived in too few splits over all cores.
+
+    A large table is already split by the scan, and is returned untouched, so
+    this adds no shuffle at scale.  A small file with one row group reaches the
+    cleaning regexes as one task; a round-robin repartition lets every core work.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
