@@ -290,3 +290,161 @@ def merged_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def merge_incoming_files(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert incoming files into the archive snapshot; the newest version of each uri wins."""
     return merged_snapshot(spark, folder)
+
+
+# -- reference SQL ----------------------------------------------------------------
+#
+# DuckDB statements that state the results of the jobs above exactly, over the
+# tables registered as views under their own names.  Tests run them next to the
+# Spark jobs and compare the rows.
+
+
+def clean_sql(text: str) -> str:
+    """The four cleaning steps as a DuckDB expression over ``text``."""
+    collapsed = rf"regexp_replace(lower({text}), '[ \t\n\x0B\f\r]+', ' ', 'g')"
+    letters = f"regexp_replace({collapsed}, '[^a-z ]', '', 'g')"
+    return rf"regexp_replace({letters}, '\b[a-z]{{1,2}}\b', '', 'g')"
+
+
+def file_name_sql(uri: str) -> str:
+    """The part of ``uri`` after its last '/'."""
+    return f"regexp_extract({uri}, '[^/]*$')"
+
+
+def hidden_sql(uri: str) -> str:
+    name = file_name_sql(uri)
+    return f"(starts_with({name}, '_') OR starts_with({name}, '.'))"
+
+
+def documents_ctes_sql(table: str = "archive_files") -> str:
+    """CTEs ``files``, ``cleaned``, ``tok`` and ``docs``: one row per distinct
+    file_id of ``table`` with its cleaned text, tokens and filtered tokens."""
+    return f"""files AS (
+    SELECT file_id, any_value(uri) AS uri, any_value(archive_id) AS archive_id,
+           any_value(modified_at) AS modified_at, min(ingested_at) AS ingested_at,
+           any_value(byte_len) AS byte_len, any_value(content) AS content,
+           coalesce(any_value(content), '') AS text
+    FROM {table} GROUP BY file_id),
+  cleaned AS (SELECT *, {clean_sql('text')} AS cleaned FROM files),
+  tok AS (
+    SELECT *, CASE WHEN length(cleaned) > 0 AND length(rtrim(cleaned)) = 0 THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(cleaned), ' ') END AS words
+    FROM cleaned),
+  stop_list AS (SELECT list(word) AS stops FROM stop_words WHERE lang = 'en'),
+  docs AS (
+    SELECT tok.*, list_filter(words, lambda w: NOT list_contains(stop_list.stops, w)) AS filtered
+    FROM tok, stop_list)"""
+
+
+NEWEST_VERSION_ORDER_SQL = "modified_at DESC NULLS LAST, ingested_at DESC, file_id DESC"
+
+READ_TEXT_CORPUS_SQL = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY uri ORDER BY {NEWEST_VERSION_ORDER_SQL}) AS rn
+  FROM archive_files WHERE NOT {hidden_sql('uri')})
+SELECT uri AS doc_id, file_id, coalesce(content, '') AS text FROM v WHERE rn = 1
+"""
+
+CORPUS_TABLE_SQL = """
+SELECT file_id, any_value(uri) AS "fileName", any_value(content) AS "fileContent"
+FROM archive_files GROUP BY file_id
+"""
+
+CLEAN_TEXT_SQL = f"WITH {documents_ctes_sql()} SELECT file_id, cleaned FROM cleaned"
+
+TOKENIZE_SQL = f"WITH {documents_ctes_sql()} SELECT file_id, words, len(words)::BIGINT AS n_tokens FROM tok"
+
+REMOVE_STOP_WORDS_SQL = f"""WITH {documents_ctes_sql()}
+SELECT file_id, filtered, (len(words) - len(filtered))::BIGINT AS n_removed FROM docs"""
+
+PREPROCESS_CORPUS_SQL = f"WITH {documents_ctes_sql()} SELECT file_id, cleaned, words, filtered FROM docs"
+
+FILE_PATH_PARTS_SQL = f"""
+WITH p AS (SELECT DISTINCT uri, {file_name_sql('uri')} AS name FROM archive_files)
+SELECT uri, split_part(uri, ':', 1) AS scheme, name AS file_name,
+       CASE WHEN position('.' IN substr(name, 2)) > 0 THEN lower(regexp_extract(name, '[^.]*$')) ELSE '' END
+         AS extension,
+       (starts_with(name, '_') OR starts_with(name, '.')) AS hidden,
+       lower(name) LIKE '%.gz' AS compressed
+FROM p
+"""
+
+FILE_VERSION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT uri, file_id, row_number() OVER (PARTITION BY uri ORDER BY {NEWEST_VERSION_ORDER_SQL}) AS rn
+  FROM archive_files),
+g AS (
+  SELECT uri, count(DISTINCT file_id) AS n_versions, min(modified_at) AS first_modified,
+         max(modified_at) AS last_modified,
+         count(DISTINCT content) + CASE WHEN count(*) > count(content) THEN 1 ELSE 0 END >= 2 AS content_changed
+  FROM archive_files GROUP BY uri)
+SELECT g.uri, n_versions, first_modified, last_modified, r.file_id AS latest_file_id, content_changed
+FROM g JOIN r ON g.uri = r.uri AND r.rn = 1
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT file_id, uri, archive_id,
+       (date_diff('microsecond', modified_at, ingested_at) // 1000000)::BIGINT AS delay_seconds
+FROM archive_files
+WHERE modified_at IS NOT NULL AND date_diff('microsecond', modified_at, ingested_at) > 2592000000000
+"""
+
+EXACT_DUPLICATE_FILES_SQL = f"""
+WITH d AS ({READ_TEXT_CORPUS_SQL}),
+g AS (SELECT text, count(*) AS group_size, min(doc_id) AS group_id FROM d WHERE text <> ''
+      GROUP BY text HAVING count(*) >= 2)
+SELECT d.doc_id, g.group_id, g.group_size FROM d JOIN g ON d.text = g.text
+"""
+
+NEAR_DUPLICATE_FILES_SQL = f"""
+WITH d AS ({READ_TEXT_CORPUS_SQL}),
+k AS (SELECT doc_id, trim(regexp_replace({clean_sql('text')}, ' +', ' ', 'g')) AS key FROM d),
+g AS (SELECT key, count(*) AS group_size, min(doc_id) AS group_id FROM k WHERE key <> ''
+      GROUP BY key HAVING count(*) >= 2)
+SELECT k.doc_id, g.group_id, g.group_size FROM k JOIN g ON k.key = g.key
+"""
+
+CORPUS_STATISTICS_SQL = f"""
+WITH {documents_ctes_sql()},
+r AS (SELECT archive_id, count(*) AS n_rows, count(DISTINCT uri) AS n_uris FROM archive_files GROUP BY archive_id),
+f AS (
+  SELECT archive_id, count(*) AS n_files,
+         count(*) FILTER (WHERE content IS NULL) AS n_null,
+         count(*) FILTER (WHERE content = '') AS n_empty,
+         sum(coalesce(byte_len, 0))::BIGINT AS total_bytes,
+         sum(len(filtered))::BIGINT AS n_tokens,
+         sum(len(list_filter(filtered, lambda t: t = '')))::BIGINT AS n_empty_tokens
+  FROM docs GROUP BY archive_id)
+SELECT r.archive_id, n_rows, n_files, n_uris, n_null, n_empty, total_bytes, n_tokens, n_empty_tokens
+FROM r JOIN f ON r.archive_id IS NOT DISTINCT FROM f.archive_id
+"""
+
+
+def quarantine_sql(table: str) -> str:
+    """Reason per distinct file_id of ``table``, as :func:`validate_files` gives it."""
+    return f"""
+WITH f AS (
+  SELECT file_id, any_value(uri) AS uri, any_value(archive_id) AS archive_id, any_value(content) AS content
+  FROM {table} GROUP BY file_id),
+r AS (
+  SELECT f.file_id, f.uri,
+         CASE WHEN f.content IS NULL THEN 'null_content'
+              WHEN f.content = '' THEN 'empty_content'
+              WHEN {hidden_sql('f.uri')} THEN 'hidden_name'
+              WHEN f.archive_id IS NULL OR a.archive_id IS NULL THEN 'unknown_archive'
+              WHEN NOT regexp_matches(f.content, '[a-zA-Z]') THEN 'no_words' END AS reason
+  FROM f LEFT JOIN archives a ON f.archive_id = a.archive_id)
+SELECT file_id, uri, reason IS NOT NULL AS bad, reason FROM r
+"""
+
+
+QUARANTINE_BAD_FILES_SQL = quarantine_sql("archive_files")
+
+MERGE_INCOMING_FILES_SQL = f"""
+WITH u AS (
+  SELECT file_id, uri, archive_id, content, byte_len, modified_at, ingested_at, 'archive' AS source FROM archive_files
+  UNION ALL
+  SELECT file_id, uri, archive_id, content, byte_len, modified_at, ingested_at, 'incoming' AS source FROM incoming_files),
+r AS (SELECT *, row_number() OVER (PARTITION BY uri ORDER BY {NEWEST_VERSION_ORDER_SQL}) AS rn FROM u)
+SELECT uri, file_id, archive_id, content, byte_len, modified_at, ingested_at, source FROM r WHERE rn = 1
+"""

@@ -16,7 +16,7 @@ from topictree.operators.cooccurrence import cooccurrence
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels, topic_term_weights
-from topictree.plans.corpus import document_tokens
+from topictree.plans.corpus import document_tokens, documents_ctes_sql
 from topictree.sources import files as src
 
 VOCAB_SIZE = 200
@@ -264,3 +264,143 @@ def token_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     out = agg.select("archive_id", "n_docs", F.explode(F.arrays_zip(qs.alias("q"), F.col("values").alias("value"))).alias("e"))
     return out.select("archive_id", F.col("e.q").alias("q"), F.col("e.value").cast("bigint").alias("value"), "n_docs")
 
+
+
+# -- reference SQL ----------------------------------------------------------------
+#
+# DuckDB statements that state the results of the jobs above exactly (ties in
+# frequency broken by term, as the jobs do), over the tables registered as
+# views under their own names.
+
+
+def term_stats_ctes_sql(table: str = "archive_files") -> str:
+    """Adds CTE ``stats``: corpus and document frequency of every term, and ``n``."""
+    return f"""{documents_ctes_sql(table)},
+  occ AS (SELECT file_id, unnest(filtered) AS term FROM docs),
+  stats AS (SELECT term, count(*) AS corpus_freq, count(DISTINCT file_id) AS doc_freq FROM occ GROUP BY term),
+  n AS (SELECT count(*) AS n_docs FROM docs)"""
+
+
+def vocabulary_ctes_sql(vocab_size: int, min_df: int) -> str:
+    """Adds CTE ``vocab``: the fitted vocabulary with ``term_idx``, ``n_docs`` and ``idf``."""
+    return f"""{term_stats_ctes_sql()},
+  ranked AS (
+    SELECT *, row_number() OVER (ORDER BY corpus_freq DESC, term) - 1 AS term_idx
+    FROM stats WHERE doc_freq >= {min_df}),
+  vocab AS (
+    SELECT term, term_idx::INT AS term_idx, corpus_freq, doc_freq, n_docs,
+           ln((n_docs + 1.0) / (doc_freq + 1.0)) AS idf
+    FROM ranked, n WHERE term_idx < {vocab_size})"""
+
+
+def weights_ctes_sql() -> str:
+    """Adds CTE ``weights``: tf, idf and tfidf per (document, vocabulary term)."""
+    return f"""{vocabulary_ctes_sql(VOCAB_SIZE, MIN_DF)},
+  weights AS (
+    SELECT occ.file_id, occ.term, count(*) AS tf, any_value(vocab.idf) AS idf,
+           count(*) * any_value(vocab.idf) AS tfidf
+    FROM occ JOIN vocab ON occ.term = vocab.term GROUP BY occ.file_id, occ.term)"""
+
+
+def grouped_label_sql(group_col: str, group_expr: str, where: str = "TRUE") -> str:
+    """Per group: n_docs and the five rarest of its 100 most frequent terms."""
+    return f"""
+WITH {documents_ctes_sql()},
+  g AS (SELECT {group_expr} AS {group_col}, file_id, filtered FROM docs WHERE {where}),
+  occ AS (SELECT {group_col}, file_id, unnest(filtered) AS term FROM g),
+  stats AS (
+    SELECT {group_col}, term, count(*) AS corpus_freq, count(DISTINCT file_id) AS doc_freq
+    FROM occ GROUP BY {group_col}, term),
+  top AS (
+    SELECT *, row_number() OVER (PARTITION BY {group_col} ORDER BY corpus_freq DESC, term) AS vrank
+    FROM stats WHERE doc_freq >= 5),
+  rare AS (
+    SELECT *, row_number() OVER (PARTITION BY {group_col} ORDER BY doc_freq, corpus_freq DESC, term) AS rank
+    FROM top WHERE vrank <= 100),
+  labels AS (
+    SELECT {group_col}, string_agg(' ' || term, '' ORDER BY rank) AS label
+    FROM rare WHERE rank <= 5 GROUP BY {group_col}),
+  sizes AS (SELECT {group_col}, count(*) AS n_docs FROM g GROUP BY {group_col})
+SELECT sizes.{group_col}, n_docs, coalesce(label, '') AS label
+FROM sizes LEFT JOIN labels ON sizes.{group_col} IS NOT DISTINCT FROM labels.{group_col}
+"""
+
+
+VOCABULARY_SQL = f"""WITH {vocabulary_ctes_sql(VOCAB_SIZE, MIN_DF)}
+SELECT term, term_idx, corpus_freq, doc_freq FROM vocab"""
+
+IDF_WEIGHTS_SQL = f"""WITH {vocabulary_ctes_sql(VOCAB_SIZE, MIN_DF)}
+SELECT term, doc_freq, n_docs, idf FROM vocab"""
+
+DOCUMENT_FREQUENCY_TABLE_SQL = f"WITH {term_stats_ctes_sql()} SELECT term, corpus_freq, doc_freq FROM stats"
+
+TERM_COUNTS_SQL = f"WITH {weights_ctes_sql()} SELECT file_id, term, tf FROM weights"
+
+TFIDF_SQL = f"WITH {weights_ctes_sql()} SELECT file_id, term, tfidf FROM weights"
+
+FEATURE_SPACE_SQL = f"""WITH {weights_ctes_sql()}
+SELECT docs.file_id, weights.term, coalesce(weights.tf, 0) AS tf, coalesce(weights.idf, 0.0) AS idf,
+       coalesce(weights.tfidf, 0.0) AS tfidf
+FROM docs LEFT JOIN weights ON docs.file_id = weights.file_id"""
+
+TFIDF_TOP_TERMS_SQL = f"""WITH {weights_ctes_sql()},
+  r AS (SELECT file_id, term, tfidf, row_number() OVER (PARTITION BY file_id ORDER BY tfidf DESC, term) AS rank
+        FROM weights WHERE tfidf > 0)
+SELECT file_id, rank::INT AS rank, term, tfidf FROM r WHERE rank <= {TOP_TERMS}"""
+
+TOPIC_TERM_WEIGHTS_SQL = f"""WITH {vocabulary_ctes_sql(100, 5)}
+SELECT term, corpus_freq, doc_freq, idf FROM vocab"""
+
+TOPIC_TERM_RANKING_SQL = f"""WITH {vocabulary_ctes_sql(100, 5)}
+SELECT term, row_number() OVER (ORDER BY doc_freq, corpus_freq DESC, term)::INT AS rank,
+       doc_freq, corpus_freq, idf
+FROM vocab"""
+
+TOPIC_LABEL_SQL = f"""WITH {vocabulary_ctes_sql(100, 5)},
+  r AS (SELECT term, row_number() OVER (ORDER BY doc_freq, corpus_freq DESC, term) AS rank FROM vocab)
+SELECT coalesce(string_agg(' ' || term, '' ORDER BY rank), '') AS label, count(*)::INT AS n_terms
+FROM r WHERE rank <= 5"""
+
+TOPIC_LABELS_PER_ARCHIVE_SQL = f"""
+WITH l AS ({grouped_label_sql("archive_id", "archive_id")})
+SELECT l.archive_id, a.name, l.n_docs, l.label FROM l LEFT JOIN archives a ON l.archive_id = a.archive_id
+"""
+
+TOPIC_LABELS_PER_YEAR_SQL = grouped_label_sql("year", "year(modified_at)::INT", "modified_at IS NOT NULL")
+
+VOCABULARY_PER_ARCHIVE_SQL = f"""
+WITH {documents_ctes_sql()},
+  occ AS (SELECT archive_id, file_id, unnest(filtered) AS term FROM docs),
+  stats AS (
+    SELECT archive_id, term, count(*) AS corpus_freq, count(DISTINCT file_id) AS doc_freq
+    FROM occ GROUP BY archive_id, term),
+  sizes AS (SELECT archive_id, count(*) AS n_docs FROM docs GROUP BY archive_id),
+  top AS (
+    SELECT *, row_number() OVER (PARTITION BY archive_id ORDER BY corpus_freq DESC, term) AS vrank
+    FROM stats WHERE doc_freq >= {ARCHIVE_MIN_DF})
+SELECT top.archive_id, term, corpus_freq, doc_freq, ln((n_docs + 1.0) / (doc_freq + 1.0)) AS idf
+FROM top JOIN sizes ON top.archive_id IS NOT DISTINCT FROM sizes.archive_id
+WHERE vrank <= {ARCHIVE_VOCAB_SIZE}
+"""
+
+TERM_COOCCURRENCE_SQL = f"""WITH {weights_ctes_sql()}
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_docs
+FROM weights a JOIN weights b ON a.file_id = b.file_id AND a.term < b.term
+GROUP BY a.term, b.term"""
+
+ARCHIVE_SIMILARITY_SQL = f"""WITH {weights_ctes_sql()},
+  p AS (SELECT docs.archive_id, weights.term, sum(weights.tfidf) AS s
+        FROM weights JOIN docs ON weights.file_id = docs.file_id
+        WHERE docs.archive_id IS NOT NULL GROUP BY docs.archive_id, weights.term),
+  nrm AS (SELECT archive_id, sqrt(sum(s * s)) AS nm FROM p GROUP BY archive_id HAVING sqrt(sum(s * s)) > 0),
+  dots AS (SELECT x.archive_id AS archive_a, y.archive_id AS archive_b, sum(x.s * y.s) AS dot
+           FROM p x JOIN p y ON x.term = y.term AND x.archive_id < y.archive_id GROUP BY 1, 2)
+SELECT a.archive_id AS archive_a, b.archive_id AS archive_b,
+       least(1.0, greatest(0.0, coalesce(dots.dot, 0.0) / (a.nm * b.nm))) AS similarity
+FROM nrm a JOIN nrm b ON a.archive_id < b.archive_id
+LEFT JOIN dots ON dots.archive_a = a.archive_id AND dots.archive_b = b.archive_id"""
+
+APPROX_DOC_FREQ_SQL = f"WITH {term_stats_ctes_sql()} SELECT term, doc_freq FROM stats"
+
+APPROX_TOP_TERMS_SQL = f"""WITH {term_stats_ctes_sql()}
+SELECT term, corpus_freq FROM stats ORDER BY corpus_freq DESC, term LIMIT {VOCAB_SIZE}"""

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictree.operators.terms import term_statistics
-from topictree.plans.corpus import stop_words, validate_files
+from topictree.plans.corpus import MERGE_INCOMING_FILES_SQL, quarantine_sql, stop_words, validate_files
+from topictree.plans.terms import term_stats_ctes_sql
 from topictree.plans.tree import incoming_tokens, saved_tree
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
@@ -214,3 +215,26 @@ def stream_assign_incoming(spark: SparkSession, folder: str) -> DataFrame:
 
     _run(files, base, score)
     return _read_batches(spark, f"{base}/assigned", "file_id bigint, uri string, cluster_id int, subcluster_id int")
+
+
+# -- reference SQL ----------------------------------------------------------------
+#
+# DuckDB statements for the final tables of the streams, over the tables
+# registered as views under their own names: whatever the batch split, each
+# stream must end where one batch computation over all incoming rows ends.
+
+STREAM_MERGE_INCOMING_SQL = MERGE_INCOMING_FILES_SQL
+
+STREAM_TERM_COUNTS_SQL = f"WITH {term_stats_ctes_sql('incoming_files')} SELECT term, corpus_freq, doc_freq FROM stats"
+
+STREAM_QUARANTINE_INCOMING_SQL = quarantine_sql("incoming_files")
+
+DAILY_INGEST_COUNTS_SQL = """
+WITH f AS (
+  SELECT file_id, min(ingested_at) AS ingested_at, any_value(archive_id) AS archive_id,
+         any_value(byte_len) AS byte_len, bool_or(content IS NULL) AS is_null
+  FROM incoming_files GROUP BY file_id)
+SELECT CAST(ingested_at AS DATE) AS day, archive_id, count(*) AS n_files,
+       sum(coalesce(byte_len, 0))::BIGINT AS total_bytes, count(*) FILTER (WHERE is_null) AS n_null
+FROM f GROUP BY 1, 2
+"""
