@@ -304,7 +304,13 @@ class GroupedKMeans:
     def fit(self, features: DataFrame, dims: Mapping[int, int]) -> KMeansFit:
         spark = features.sparkSession
         node = self.node_col
-        data = features.select(node, self.id_col, "term_idx", "w", "norm2").persist(StorageLevel.MEMORY_AND_DISK)
+        data = features.select(node, self.id_col, "term_idx", "w", "norm2")
+        # Every round scans these rows again; make sure they span all cores.  A
+        # large input already has more partitions than cores and is left as is.
+        parallelism = spark.sparkContext.defaultParallelism
+        if data.rdd.getNumPartitions() < parallelism:
+            data = data.repartition(parallelism)
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             centers = self.initial_centers(data, dims)
             rounds = {n: 0 for n in centers}

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from topictree.functions.paths import extension, file_name, is_compressed, is_hidden, scheme
 from topictree.functions.text import clean_text as clean_text_col
+from topictree.functions.text import distinct_nonempty_tokens
 from topictree.functions.text import remove_stop_words as remove_stop_words_col
 from topictree.functions.text import tokenize as tokenize_col
 from topictree.operators.joins import join_groups
+from topictree.operators.minhash import near_duplicate_pairs
 from topictree.session import job_dir
 from topictree.sources import files as src
 
@@ -43,15 +45,21 @@ def distinct_documents(files: DataFrame, *columns: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Tokens of every distinct file_id: ``(file_id, *columns, cleaned, words, filtered)``.
 
-    Cleaning and tokenizing run per row, after repeated deliveries are dropped.
+    Cleaning and tokenizing run per row on the scan's own partitions, before
+    repeated deliveries are dropped: the regex work never waits for a shuffle,
+    and the shuffle that drops repeats carries only the token columns a job
+    reads (unused ones are pruned from it), not the raw text.  Repeated
+    deliveries are exact copies, so they give identical tokens.
     """
     stops = stop_words(spark, folder)
-    docs = distinct_documents(archive_files(spark, folder), *columns)
-    cleaned = docs.select("file_id", *columns, clean_text_col("text").alias("cleaned"))
+    files = archive_files(spark, folder)
+    raw = files.select("file_id", *columns, F.coalesce("content", F.lit("")).alias("text"))
+    cleaned = raw.select("file_id", *columns, clean_text_col("text").alias("cleaned"))
     words = cleaned.select("file_id", *columns, "cleaned", tokenize_col("cleaned").alias("words"))
-    return words.select(
+    tokens = words.select(
         "file_id", *columns, "cleaned", "words", remove_stop_words_col("words", stops).alias("filtered")
     )
+    return src.distinct_files(tokens)
 
 
 # -- documents -----------------------------------------------------------------
@@ -189,6 +197,24 @@ def near_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     return _groups_by_key(keyed, F.col("key"))
 
 
+MINHASH_MIN_WORDS = 5
+MINHASH_THRESHOLD = 0.8
+
+
+def near_duplicate_minhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of visible documents whose sets of cleaned words overlap by at least 0.8 (Jaccard).
+
+    A document's set is its distinct non-empty tokens, stop words kept;
+    documents with fewer than five such words are left out.  Candidates come
+    from MinHash banding, so not every pair is compared, and each reported
+    similarity is exact.
+    """
+    corpus = src.read_text_corpus(archive_files(spark, folder))
+    sets = corpus.select("doc_id", distinct_nonempty_tokens(tokenize_col(clean_text_col("text"))).alias("tokens"))
+    sets = sets.where(F.size("tokens") >= MINHASH_MIN_WORDS)
+    return near_duplicate_pairs(sets, MINHASH_THRESHOLD)
+
+
 # -- profiles and checks -----------------------------------------------------------
 
 

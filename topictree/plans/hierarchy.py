@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -251,7 +252,9 @@ def fit_hierarchy(
     """
     spark = tokens.sparkSession
     keep = [c for c in keep if c not in (id_col, "filtered")]
-    docs = tokens.select(id_col, *keep, "filtered")
+    # The tokens are read twice, to fit the vocabulary and to weight the
+    # documents; keep them rather than cleaning the raw text twice.
+    docs = tokens.select(id_col, *keep, "filtered").persist(StorageLevel.MEMORY_AND_DISK)
 
     # Level 1: one feature space over the whole corpus.
     vocab1 = _collect_vocab(fit_vocabulary(docs, level1.vocab_size, level1.min_df), F.lit(ROOT))
@@ -277,6 +280,7 @@ def fit_hierarchy(
     fit2 = km2.fit(f2, _dims(vocab2, nodes))
     a2 = assign(f2, centers_frame(spark, fit2.centers), "node")
 
+    docs.unpersist()
     model = HierarchyModel(
         vocab1=vocab1,
         centers1=fit1.centers,

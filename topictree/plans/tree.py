@@ -35,16 +35,28 @@ TOP_TERMS = 10
 PREVIEW_ROWS = 20
 CHOOSE_K = tuple(range(2, 11))
 
-_FITS: dict[tuple, HierarchyModel] = {}
+_FITS: dict[tuple, tuple[HierarchyModel, str]] = {}
 
 
 # -- corpora ------------------------------------------------------------------
 
 
 def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
-    """``(uri, file_id, modified_at, cleaned, filtered)`` of each visible uri's newest version."""
-    corpus = src.read_text_corpus(files).withColumnRenamed("doc_id", "uri")
-    return preprocess(corpus, stops, keep=["uri", "file_id", "modified_at"]).drop("words")
+    """``(uri, file_id, modified_at, cleaned, filtered)`` of each visible uri's newest version.
+
+    The same documents as :func:`topictree.sources.files.read_text_corpus`, but
+    every row is cleaned and tokenized on the scan's partitions first, and the
+    newest version per uri is then chosen among token rows: the regex work is
+    spread over all tasks, and the shuffle carries tokens instead of raw text.
+    """
+    visible = files.where(~is_hidden("uri")).select(
+        "uri", "file_id", "modified_at", "ingested_at", F.coalesce("content", F.lit("")).alias("text")
+    )
+    rows = preprocess(visible, stops, keep=["uri", "file_id", "modified_at", "ingested_at"])
+    newest = rows.groupBy("uri").agg(
+        F.max_by(F.struct("file_id", "modified_at", "cleaned", "filtered"), src.version_order()).alias("v")
+    )
+    return newest.select("uri", "v.file_id", "v.modified_at", "v.cleaned", "v.filtered")
 
 
 def _folder_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,41 +67,69 @@ def _file_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return document_tokens(spark, folder, "uri", "modified_at").drop("words")
 
 
-def _fitted(spark: SparkSession, key: tuple, tokens: DataFrame, id_col: str, normalize: bool) -> HierarchyModel:
+FOLDER_KEEP = ["file_id", "modified_at", "cleaned"]
+FILE_KEEP = ["uri", "modified_at"]
+
+
+def _fitted(
+    spark: SparkSession, key: tuple, tokens: DataFrame, id_col: str, keep: list[str], normalize: bool, *inputs: str
+) -> tuple[HierarchyModel, str]:
+    """Fit a tree once per session and input, and write its assignments.
+
+    The assignments come straight from the fit's checkpointed features (no
+    second pass over the raw text) and are written with the tokens to the
+    shared folder; every report over this tree reads that table.
+    """
     full_key = (spark.sparkContext.applicationId, *key, normalize)
     if full_key not in _FITS:
-        model, _ = fit_hierarchy(tokens, id_col, normalize=normalize)
-        _FITS[full_key] = model
+        model, out = fit_hierarchy(tokens, id_col, keep=keep, normalize=normalize)
+        path = job_dir(spark, f"tree_{key[0]}_{'unit' if normalize else 'raw'}", *inputs)
+        out.write.mode("overwrite").parquet(path)
+        _FITS[full_key] = (model, path)
     return _FITS[full_key]
 
 
+def _folder_fit(spark: SparkSession, folder: str, normalize: bool = False) -> tuple[HierarchyModel, str]:
+    tokens = _folder_corpus(spark, folder)
+    return _fitted(spark, ("folder", folder), tokens, "uri", FOLDER_KEEP, normalize, _archive(folder))
+
+
+def _file_fit(spark: SparkSession, folder: str) -> tuple[HierarchyModel, str]:
+    tokens = _file_corpus(spark, folder)
+    return _fitted(spark, ("files", folder), tokens, "file_id", FILE_KEEP, False, _archive(folder))
+
+
+def _archive(folder: str) -> str:
+    return src.table_path(folder, "archive_files")
+
+
 def folder_tree(spark: SparkSession, folder: str, normalize: bool = False) -> HierarchyModel:
     """The tree fitted on the folder corpus (one document per visible uri)."""
-    return _fitted(spark, ("folder", folder), _folder_corpus(spark, folder), "uri", normalize)
+    return _folder_fit(spark, folder, normalize)[0]
 
 
 def file_tree(spark: SparkSession, folder: str) -> HierarchyModel:
     """The tree fitted on the file corpus (one document per file_id)."""
-    return _fitted(spark, ("files", folder), _file_corpus(spark, folder), "file_id", False)
+    return _file_fit(spark, folder)[0]
 
 
-def model_dir(spark: SparkSession, name: str, folder: str) -> str:
-    return job_dir(spark, name, src.table_path(folder, "archive_files"))
+def folder_scored(spark: SparkSession, folder: str, normalize: bool = False) -> DataFrame:
+    """Folder-corpus assignments: ``(uri, file_id, modified_at, cleaned, filtered,
+    cluster_id, distance, subcluster_id, sub_distance)``."""
+    return spark.read.parquet(_folder_fit(spark, folder, normalize)[1])
 
 
-# -- the whole job ---------------------------------------------------------------
+def file_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """File-corpus assignments: ``(file_id, uri, modified_at, filtered, cluster_id,
+    distance, subcluster_id, sub_distance)``."""
+    return spark.read.parquet(_file_fit(spark, folder)[1])
 
 
-def folder_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Assignments of the folder corpus, written once to the shared folder.
+def model_dir(spark: SparkSession, name: str, folder: str) -> str:
+    return job_dir(spark, name, _archive(folder))
 
-    Reports over the tree read this table instead of re-scoring the corpus.
-    """
-    model = folder_tree(spark, folder)
-    path = model_dir(spark, "tree_assignments", folder)
-    out = model.assign(_folder_corpus(spark, folder), "uri", keep=["file_id"])
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+# -- the whole job ---------------------------------------------------------------
 
 
 def cluster_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,23 +140,21 @@ def cluster_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = folder_tree(spark, folder)
     model.save(spark, model_dir(spark, "tree_model", folder))
-    out = folder_assignments(spark, folder)
+    out = folder_scored(spark, folder)
     register_views(out, "uri", sorted(model.centers2))
     return out.select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
 def cluster_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """One row per leaf of the tree: its document count and five-word label."""
-    model = folder_tree(spark, folder)
-    scored = model.assign(_folder_corpus(spark, folder), "uri", keep=["filtered"])
-    labels = topic_labels(scored, by=["cluster_id", "subcluster_id"])
+    labels = topic_labels(folder_scored(spark, folder), by=["cluster_id", "subcluster_id"])
     return labels.select("cluster_id", "subcluster_id", "n_docs", "label")
 
 
 def cluster_views(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the level views, tagged with the view's name."""
     model = folder_tree(spark, folder)
-    names = register_views(folder_assignments(spark, folder), "uri", sorted(model.centers2))
+    names = register_views(folder_scored(spark, folder), "uri", sorted(model.centers2))
     parts = [
         spark.table(name).select(F.lit(name).alias("view_name"), "uri", F.col("prediction").cast("int"))
         for name in names
@@ -132,15 +170,13 @@ def cluster_preview(spark: SparkSession, folder: str, cluster: int = 0, rows: in
 
     The limit is the feature: a per-task top-k by uri, then one small merge.
     """
-    model = folder_tree(spark, folder)
-    scored = model.assign(_folder_corpus(spark, folder), "uri", keep=["cleaned"])
-    members = scored.where(F.col("cluster_id") == cluster)
+    members = folder_scored(spark, folder).where(F.col("cluster_id") == cluster)
     return members.orderBy("uri").limit(rows).select("uri", "subcluster_id", "cleaned")
 
 
 def kmeans_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squared distances per node, at both levels."""
-    out = folder_assignments(spark, folder)
+    out = folder_scored(spark, folder)
     level1 = out.groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum("distance").alias("cost")
     ).select(F.lit(1).alias("level"), "cluster_id", "n_docs", "cost")
@@ -160,7 +196,7 @@ def cluster_quality(spark: SparkSession, folder: str) -> DataFrame:
     feature space, like the fit.
     """
     model = folder_tree(spark, folder)
-    tokens = _folder_corpus(spark, folder)
+    tokens = folder_scored(spark, folder).select("uri", "filtered")
     index1 = vocabulary_index(model.vocabulary(spark, 1).drop("node"))
     f1 = featurize(tokens, index1, keep=["uri", "filtered"]).withColumn("node", F.lit(ROOT))
     a1 = assign(f1, centers_frame(spark, model.centers1), "node")
@@ -190,9 +226,7 @@ def cluster_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalized_cluster_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """The tree fitted on unit-length TF-IDF vectors at both levels."""
-    model = folder_tree(spark, folder, normalize=True)
-    out = model.assign(_folder_corpus(spark, folder), "uri")
-    return out.select("uri", "cluster_id", "subcluster_id")
+    return folder_scored(spark, folder, normalize=True).select("uri", "cluster_id", "subcluster_id")
 
 
 # -- level by level ----------------------------------------------------------------
@@ -206,14 +240,13 @@ def level1_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def level1_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's nearest level-1 centroid and its squared distance."""
-    out = file_tree(spark, folder).assign_level1(_file_corpus(spark, folder), "file_id")
-    return out.select("file_id", "cluster_id", "distance")
+    return file_scored(spark, folder).select("file_id", "cluster_id", "distance")
 
 
 def level2_feature_space(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, IDF and TF-IDF in each level-1 cluster's refitted feature space."""
     model = file_tree(spark, folder)
-    level1 = model.assign_level1(_file_corpus(spark, folder), "file_id")
+    level1 = file_scored(spark, folder).select("file_id", "filtered", "cluster_id")
     feats = model.level2_features(level1, "file_id")
     rows = feature_rows(feats, ["node", "file_id"], empty_row=True)
     return rows.select(F.col("node").alias("cluster_id"), "file_id", "term", "tf", "idf", "tfidf")
@@ -227,7 +260,7 @@ def level2_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def level2_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every file's subcluster inside its own level-1 cluster, with the squared distance."""
-    out = file_tree(spark, folder).assign(_file_corpus(spark, folder), "file_id")
+    out = file_scored(spark, folder)
     return out.select("file_id", "cluster_id", "subcluster_id", F.col("sub_distance").alias("distance"))
 
 
@@ -248,7 +281,7 @@ def save_level2_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, folder: str, cluster: int = 0) -> DataFrame:
     """The files of one level-1 cluster with their tokens, as refitted inside it."""
-    out = file_tree(spark, folder).assign_level1(_file_corpus(spark, folder), "file_id")
+    out = file_scored(spark, folder)
     return out.where(F.col("cluster_id") == cluster).select("file_id", "filtered")
 
 
@@ -274,7 +307,7 @@ def subcluster_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_labels_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """A label per level-1 cluster, from that cluster's documents alone."""
-    out = file_tree(spark, folder).assign_level1(_file_corpus(spark, folder), "file_id")
+    out = file_scored(spark, folder)
     return topic_labels(out, by=["cluster_id"]).select("cluster_id", "n_docs", "label")
 
 
@@ -295,9 +328,8 @@ def kmeans_parallel_init(spark: SparkSession, folder: str) -> DataFrame:
     is null; at level 2 it is the parent whose feature space the centre lives in.
     """
     model = file_tree(spark, folder)
-    tokens = _file_corpus(spark, folder)
-    level1 = model.assign_level1(tokens, "file_id")
-    f1 = featurize(tokens, model.index(spark, 1), keep=["file_id"]).withColumn("node", F.lit(ROOT))
+    level1 = file_scored(spark, folder).select("file_id", "filtered", "cluster_id")
+    f1 = featurize(level1, model.index(spark, 1), keep=["file_id"]).withColumn("node", F.lit(ROOT))
     km1 = GroupedKMeans(LEVEL1.k, seed=1, id_col="file_id")
     init1 = km1.initial_centers(f1, {ROOT: len(model.terms(1).get(ROOT, []))})
     f2 = model.level2_features(level1, "file_id")
@@ -348,10 +380,10 @@ def refit_hierarchy_on_merged(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = merged_snapshot(spark, folder)
     visible = snapshot.where(~is_hidden("uri"))
     tokens = folder_tokens(visible, stop_words(spark, folder))
-    model = _fitted(spark, ("merged", folder), tokens, "uri", False)
-    model.save(spark, job_dir(spark, "merged_model", src.table_path(folder, "archive_files"), src.table_path(folder, "incoming_files")))
-    out = model.assign(tokens, "uri", keep=["file_id"])
-    return out.select("uri", "file_id", "cluster_id", "subcluster_id")
+    inputs = (_archive(folder), src.table_path(folder, "incoming_files"))
+    model, path = _fitted(spark, ("merged", folder), tokens, "uri", ["file_id"], False, *inputs)
+    model.save(spark, job_dir(spark, "merged_model", *inputs))
+    return spark.read.parquet(path).select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
 def saved_tree(spark: SparkSession, folder: str) -> HierarchyModel:
@@ -389,7 +421,7 @@ def topic_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     Archived files take their topic from the file-corpus tree, incoming files
     from the saved folder tree.
     """
-    archived = file_tree(spark, folder).assign_level1(_file_corpus(spark, folder), "file_id", keep=["modified_at"])
+    archived = file_scored(spark, folder)
     model = saved_tree(spark, folder)
     incoming = src.spread(src.read_table(spark, folder, "incoming_files"))
     new = model.assign_level1(incoming_tokens(incoming, stop_words(spark, folder)), "file_id", keep=["modified_at"])
