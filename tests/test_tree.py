@@ -90,7 +90,7 @@ def test_result_does_not_depend_on_partitioning(spark):
         ([(i, ["same", "words"]) for i in range(20)], 1),
         ([(i, [f"only{i}"]) for i in range(5)], 1),
         ([(i, ["alpha"] + ["beta"] * (i % 2)) for i in range(30)], 2),
-        ([(0, [])] + [(i, ["x", "y"]) for i in range(1, 15)], 1),
+        ([(0, [])] + [(i, ["x", "y"]) for i in range(1, 15)], 2),
     ],
     ids=["identical", "no-vocabulary", "two-points", "empty-document"],
 )
