@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from topictree.operators.cooccurrence import cooccurrence
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
+from topictree.operators.neighbours import top_neighbours
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels, topic_term_weights
 from topictree.plans.corpus import document_tokens, documents_ctes_sql
@@ -219,6 +220,19 @@ def archive_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.select("archive_a", "archive_b", sim.alias("similarity"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's five most similar other documents by cosine of TF-IDF vectors.
+
+    Exact: blocks of documents are compared pairwise as dense matrices (see
+    :mod:`topictree.operators.neighbours`), keeping only the best five per row.
+    """
+    tokens = document_tokens(spark, folder).select("file_id", "filtered")
+    vocab = collected_vocabulary(tokens)
+    dim = vocab.count()
+    feats = featurize(tokens, vocabulary_index(vocab), keep=["file_id"])
+    return top_neighbours(feats, dim, k=5)
+
+
 # -- one-pass estimates -----------------------------------------------------------
 
 
