@@ -37,7 +37,7 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+@pytest.fixture(scope="session", params=os.environ.get("TEST_SCALES", "sf0.001,odd").split(","))
 def small_dir(request) -> str:
     """The smallest tables, and a copy of them with nulls, repeated rows and repeated keys."""
     return str(data_root() / request.param)
