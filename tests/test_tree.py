@@ -114,7 +114,9 @@ def test_saved_model_assigns_identically(spark, tmp_path):
     tokens = _tokens(spark, rows)
     model, out = fit_hierarchy(tokens, "doc_id")
     model.save(spark, str(tmp_path / "m"))
-    model.save(spark, str(tmp_path / "m"))
+    with pytest.raises(Exception):
+        model.save(spark, str(tmp_path / "m"))
+    model.save(spark, str(tmp_path / "m"), overwrite=True)
     loaded = HierarchyModel.load(spark, str(tmp_path / "m"))
     first = {r.doc_id: (r.cluster_id, r.subcluster_id) for r in out.collect()}
     again = {r.doc_id: (r.cluster_id, r.subcluster_id) for r in loaded.assign(tokens, "doc_id").collect()}
@@ -134,3 +136,18 @@ def test_grouped_kmeans_runs_every_node_independently(spark):
     assert len(fit.centers[1]) == 2
     assert len(fit.centers[2]) == 2
     assert sorted(np.asarray(fit.centers[2])[:, 0].tolist()) == [100.0, 110.0]
+
+
+def test_tree_reports_agree(spark, small_dir):
+    from topictree.plans import tree
+
+    mix = tree.archive_topic_mix(spark, small_dir).collect()
+    by_archive: dict = {}
+    for r in mix:
+        by_archive[r.archive_id] = by_archive.get(r.archive_id, 0.0) + r.share
+    assert all(abs(v - 1.0) < 1e-9 for v in by_archive.values())
+    leaves = {(r.cluster_id, r.subcluster_id): r for r in tree.leaf_keywords(spark, small_dir).collect()}
+    plain = {(r.cluster_id, r.subcluster_id): r for r in tree.cluster_hierarchy(spark, small_dir).collect()}
+    assert set(leaves) == set(plain)
+    assert all(leaves[k].label == plain[k].label and len(leaves[k].keywords) <= 10 for k in leaves)
+    assert sum(r.n_docs for r in mix) == sum(r.n_docs for r in plain.values())

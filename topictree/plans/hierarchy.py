@@ -151,25 +151,28 @@ class HierarchyModel:
 
     # -- persistence -----------------------------------------------------
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write both levels under ``path``, replacing any earlier model.
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> None:
+        """Write both levels under ``path``.
 
-        Level-2 tables are partitioned by parent, so reading one parent reads
-        only its own files.
+        An existing model at ``path`` is replaced only with ``overwrite``;
+        otherwise the write fails.  Level-2 tables are partitioned by parent, so
+        reading one parent reads only its own files, and a replaced model
+        leaves no parent of the earlier one behind.
         """
+        mode = "overwrite" if overwrite else "errorifexists"
         c1 = self.centroids(spark, 1).drop("node").withColumnRenamed("cluster", "cluster_id")
-        c1.write.mode("overwrite").parquet(f"{path}/level1/centroids")
-        self.vocabulary(spark, 1).drop("node").write.mode("overwrite").parquet(f"{path}/level1/vocabulary")
+        c1.write.mode(mode).parquet(f"{path}/level1/centroids")
+        self.vocabulary(spark, 1).drop("node").write.mode(mode).parquet(f"{path}/level1/vocabulary")
         c2 = (
             self.centroids(spark, 2)
             .withColumnRenamed("cluster", "subcluster_id")
             .withColumnRenamed("node", "cluster_id")
         )
-        c2.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
+        c2.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
             f"{path}/level2/centroids"
         )
         v2 = self.vocabulary(spark, 2).withColumnRenamed("node", "cluster_id")
-        v2.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
+        v2.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("cluster_id").parquet(
             f"{path}/level2/vocabulary"
         )
         shapes = {
@@ -179,9 +182,8 @@ class HierarchyModel:
             "k1": {str(n): int(np.asarray(c).shape[0]) for n, c in self.centers1.items()},
             "k2": {str(n): int(np.asarray(c).shape[0]) for n, c in self.centers2.items()},
         }
-        spark.createDataFrame([(json.dumps(shapes, sort_keys=True),)], "settings string").write.mode(
-            "overwrite"
-        ).json(f"{path}/settings")
+        settings = spark.createDataFrame([(json.dumps(shapes, sort_keys=True),)], "settings string")
+        settings.write.mode(mode).json(f"{path}/settings")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> HierarchyModel:

@@ -42,7 +42,7 @@ _FITS: dict[tuple, tuple[HierarchyModel, str]] = {}
 
 
 def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
-    """``(uri, file_id, modified_at, cleaned, filtered)`` of each visible uri's newest version.
+    """``(uri, file_id, archive_id, modified_at, cleaned, filtered)`` of each visible uri's newest version.
 
     The same documents as :func:`topictree.sources.files.read_text_corpus`, but
     every row is cleaned and tokenized on the scan's partitions first, and the
@@ -50,13 +50,16 @@ def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
     spread over all tasks, and the shuffle carries tokens instead of raw text.
     """
     visible = files.where(~is_hidden("uri")).select(
-        "uri", "file_id", "modified_at", "ingested_at", F.coalesce("content", F.lit("")).alias("text")
+        "uri", "file_id", "archive_id", "modified_at", "ingested_at",
+        F.coalesce("content", F.lit("")).alias("text"),
     )
-    rows = preprocess(visible, stops, keep=["uri", "file_id", "modified_at", "ingested_at"])
+    rows = preprocess(visible, stops, keep=["uri", "file_id", "archive_id", "modified_at", "ingested_at"])
     newest = rows.groupBy("uri").agg(
-        F.max_by(F.struct("file_id", "modified_at", "cleaned", "filtered"), src.version_order()).alias("v")
+        F.max_by(
+            F.struct("file_id", "archive_id", "modified_at", "cleaned", "filtered"), src.version_order()
+        ).alias("v")
     )
-    return newest.select("uri", "v.file_id", "v.modified_at", "v.cleaned", "v.filtered")
+    return newest.select("uri", "v.file_id", "v.archive_id", "v.modified_at", "v.cleaned", "v.filtered")
 
 
 def _folder_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +70,7 @@ def _file_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return document_tokens(spark, folder, "uri", "modified_at").drop("words")
 
 
-FOLDER_KEEP = ["file_id", "modified_at", "cleaned"]
+FOLDER_KEEP = ["file_id", "archive_id", "modified_at", "cleaned"]
 FILE_KEEP = ["uri", "modified_at"]
 
 
@@ -114,7 +117,7 @@ def file_tree(spark: SparkSession, folder: str) -> HierarchyModel:
 
 
 def folder_scored(spark: SparkSession, folder: str, normalize: bool = False) -> DataFrame:
-    """Folder-corpus assignments: ``(uri, file_id, modified_at, cleaned, filtered,
+    """Folder-corpus assignments: ``(uri, file_id, archive_id, modified_at, cleaned, filtered,
     cluster_id, distance, subcluster_id, sub_distance)``."""
     return spark.read.parquet(_folder_fit(spark, folder, normalize)[1])
 
@@ -139,7 +142,7 @@ def cluster_text_files(spark: SparkSession, folder: str) -> DataFrame:
     (overwriting), and registers the level views.
     """
     model = folder_tree(spark, folder)
-    model.save(spark, model_dir(spark, "tree_model", folder))
+    model.save(spark, model_dir(spark, "tree_model", folder), overwrite=True)
     out = folder_scored(spark, folder)
     register_views(out, "uri", sorted(model.centers2))
     return out.select("uri", "file_id", "cluster_id", "subcluster_id")
@@ -267,14 +270,14 @@ def level2_assignments(spark: SparkSession, folder: str) -> DataFrame:
 def save_level1_model(spark: SparkSession, folder: str) -> DataFrame:
     """Write the level-1 model, replacing any earlier one, and read its centroids back."""
     path = model_dir(spark, "level_models", folder)
-    file_tree(spark, folder).save(spark, path)
+    file_tree(spark, folder).save(spark, path, overwrite=True)
     return spark.read.parquet(f"{path}/level1/centroids").select("cluster_id", "term", "weight")
 
 
 def save_level2_models(spark: SparkSession, folder: str) -> DataFrame:
     """Write one level-2 model per parent, replacing earlier ones, and read them back."""
     path = model_dir(spark, "level_models", folder)
-    file_tree(spark, folder).save(spark, path)
+    file_tree(spark, folder).save(spark, path, overwrite=True)
     back = spark.read.parquet(f"{path}/level2/centroids")
     return back.select(F.col("cluster_id").cast("int"), "subcluster_id", "term", "weight")
 
@@ -382,14 +385,14 @@ def refit_hierarchy_on_merged(spark: SparkSession, folder: str) -> DataFrame:
     tokens = folder_tokens(visible, stop_words(spark, folder))
     inputs = (_archive(folder), src.table_path(folder, "incoming_files"))
     model, path = _fitted(spark, ("merged", folder), tokens, "uri", ["file_id"], False, *inputs)
-    model.save(spark, job_dir(spark, "merged_model", *inputs))
+    model.save(spark, job_dir(spark, "merged_model", *inputs), overwrite=True)
     return spark.read.parquet(path).select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
 def saved_tree(spark: SparkSession, folder: str) -> HierarchyModel:
     """Fit the folder tree, save it with its vocabularies and IDF, and load it back."""
     path = model_dir(spark, "tree_model", folder)
-    folder_tree(spark, folder).save(spark, path)
+    folder_tree(spark, folder).save(spark, path, overwrite=True)
     return HierarchyModel.load(spark, path)
 
 
@@ -434,3 +437,43 @@ def topic_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     counts = dated.groupBy("month", "cluster_id").agg(F.count(F.lit(1)).alias("n_files"))
     total = F.sum("n_files").over(Window.partitionBy("month"))
     return counts.select("month", F.col("cluster_id").cast("int"), "n_files", (F.col("n_files") / total).alias("share"))
+
+
+# -- reports over the whole tree ---------------------------------------------------
+
+
+def archive_topic_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each archive's visible documents in every level-1 topic.
+
+    ``(archive_id, cluster_id, n_docs, share)``; null archive_id is its own
+    group, and the shares of an archive sum to 1.
+    """
+    counts = folder_scored(spark, folder).groupBy("archive_id", "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_docs")
+    )
+    total = F.sum("n_docs").over(Window.partitionBy("archive_id"))
+    return counts.select(
+        "archive_id", F.col("cluster_id").cast("int"), "n_docs", (F.col("n_docs") / total).alias("share")
+    )
+
+
+def leaf_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per leaf of the folder tree: size, five-word label and the ten
+    heaviest terms of its centroid in the parent's refitted vocabulary.
+
+    ``(cluster_id, subcluster_id, n_docs, label, keywords)``.
+    """
+    model = folder_tree(spark, folder)
+    centroids = model.centroids(spark, 2).select(
+        F.col("node").alias("cluster_id"), F.col("cluster").alias("subcluster_id"), "term", "weight"
+    )
+    top = _keywords(centroids, ["cluster_id", "subcluster_id"])
+    words = top.groupBy("cluster_id", "subcluster_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda e: e["term"]).alias("keywords")
+    )
+    leaves = cluster_hierarchy(spark, folder)
+    out = leaves.join(words, ["cluster_id", "subcluster_id"], "left")
+    return out.select(
+        "cluster_id", "subcluster_id", "n_docs", "label",
+        F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"),
+    )
