@@ -151,3 +151,13 @@ def test_tree_reports_agree(spark, small_dir):
     assert set(leaves) == set(plain)
     assert all(leaves[k].label == plain[k].label and len(leaves[k].keywords) <= 10 for k in leaves)
     assert sum(r.n_docs for r in mix) == sum(r.n_docs for r in plain.values())
+
+
+def test_reloaded_model_reproduces_the_fit(spark, small_dir):
+    from topictree.plans import tree
+
+    fitted = {r.file_id: (r.cluster_id, r.subcluster_id) for r in tree.level2_assignments(spark, small_dir).collect()}
+    again = {r.file_id: (r.cluster_id, r.subcluster_id) for r in tree.load_model(spark, small_dir).collect()}
+    assert again == fitted
+    parents = {r.file_id: r.node for r in tree.drop_feature_space(spark, small_dir).collect()}
+    assert parents == {k: v[0] for k, v in fitted.items()}

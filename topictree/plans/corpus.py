@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from topictree.functions.paths import extension, file_name, is_compressed, is_hidden, scheme
 from topictree.functions.text import clean_text as clean_text_col
+from topictree.functions.text import collapse_whitespace as collapse_whitespace_col
+from topictree.functions.text import drop_short_words as drop_short_words_col
+from topictree.functions.text import lowercase_text as lowercase_text_col
+from topictree.functions.text import strip_non_alpha as strip_non_alpha_col
 from topictree.functions.text import distinct_nonempty_tokens
 from topictree.functions.text import remove_stop_words as remove_stop_words_col
 from topictree.functions.text import tokenize as tokenize_col
@@ -82,6 +86,35 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("file_id", clean_text_col("text").alias("cleaned"))
 
 
+def _cleaning_step(spark: SparkSession, folder: str, steps: int) -> DataFrame:
+    """Each distinct file's text after the first ``steps`` cleaning steps."""
+    docs = distinct_documents(archive_files(spark, folder))
+    text = F.col("text")
+    for step in (lowercase_text_col, collapse_whitespace_col, strip_non_alpha_col, drop_short_words_col)[:steps]:
+        text = step(text)
+    return docs.select("file_id", text.alias("text"))
+
+
+def lowercase_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning step 1 alone: each distinct file's text, lower-cased."""
+    return _cleaning_step(spark, folder, 1)
+
+
+def collapse_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning steps 1-2: lower-cased text with every white-space run made one space."""
+    return _cleaning_step(spark, folder, 2)
+
+
+def strip_non_alpha(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning steps 1-3: only a-z and single spaces left."""
+    return _cleaning_step(spark, folder, 3)
+
+
+def drop_short_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning steps 1-4: words of one or two letters deleted as well (the cleaned text)."""
+    return _cleaning_step(spark, folder, 4)
+
+
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered tokens of each cleaned file, with their number."""
     docs = document_tokens(spark, folder)
@@ -325,11 +358,21 @@ def merge_incoming_files(spark: SparkSession, folder: str) -> DataFrame:
 # Spark jobs and compare the rows.
 
 
+def cleaning_steps_sql(text: str) -> list[str]:
+    """The four cleaning steps as DuckDB expressions over ``text``, each one
+    applied to the result of the one before."""
+    # Java lower-cases capital I with dot above (U+0130) to 'i' and a combining
+    # dot (U+0307); DuckDB gives a plain 'i', so the pair is written out first.
+    lowered = f"lower(replace({text}, chr(304), 'i' || chr(775)))"
+    collapsed = rf"regexp_replace({lowered}, '[ \t\n\x0B\f\r]+', ' ', 'g')"
+    letters = f"regexp_replace({collapsed}, '[^a-z ]', '', 'g')"
+    short = rf"regexp_replace({letters}, '\b[a-z]{{1,2}}\b', '', 'g')"
+    return [lowered, collapsed, letters, short]
+
+
 def clean_sql(text: str) -> str:
     """The four cleaning steps as a DuckDB expression over ``text``."""
-    collapsed = rf"regexp_replace(lower({text}), '[ \t\n\x0B\f\r]+', ' ', 'g')"
-    letters = f"regexp_replace({collapsed}, '[^a-z ]', '', 'g')"
-    return rf"regexp_replace({letters}, '\b[a-z]{{1,2}}\b', '', 'g')"
+    return cleaning_steps_sql(text)[-1]
 
 
 def file_name_sql(uri: str) -> str:
@@ -378,6 +421,15 @@ FROM archive_files GROUP BY file_id
 
 CLEAN_TEXT_SQL = f"WITH {documents_ctes_sql()} SELECT file_id, cleaned FROM cleaned"
 
+def _cleaning_step_sql(steps: int) -> str:
+    return f"WITH {documents_ctes_sql()} SELECT file_id, {cleaning_steps_sql('text')[steps - 1]} AS text FROM files"
+
+
+LOWERCASE_TEXT_SQL = _cleaning_step_sql(1)
+COLLAPSE_WHITESPACE_SQL = _cleaning_step_sql(2)
+STRIP_NON_ALPHA_SQL = _cleaning_step_sql(3)
+DROP_SHORT_WORDS_SQL = _cleaning_step_sql(4)
+
 TOKENIZE_SQL = f"WITH {documents_ctes_sql()} SELECT file_id, words, len(words)::BIGINT AS n_tokens FROM tok"
 
 REMOVE_STOP_WORDS_SQL = f"""WITH {documents_ctes_sql()}

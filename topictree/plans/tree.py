@@ -282,6 +282,27 @@ def save_level2_models(spark: SparkSession, folder: str) -> DataFrame:
     return back.select(F.col("cluster_id").cast("int"), "subcluster_id", "term", "weight")
 
 
+def load_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the saved level models and place every archived file with them.
+
+    ``(file_id, cluster_id, subcluster_id)``: the model is written, read back
+    from its files alone, and applied to the files' tokens, so the result
+    equals the fit's own assignments only if nothing was lost on the way.
+    """
+    path = model_dir(spark, "level_models", folder)
+    file_tree(spark, folder).save(spark, path, overwrite=True)
+    loaded = HierarchyModel.load(spark, path)
+    out = loaded.assign(_file_corpus(spark, folder), "file_id")
+    return out.select("file_id", "cluster_id", "subcluster_id")
+
+
+def drop_feature_space(spark: SparkSession, folder: str) -> DataFrame:
+    """The input of the level-2 refit: each file's tokens and its level-1
+    cluster as ``node``, with the level-1 counts, weights and distance dropped."""
+    out = file_scored(spark, folder)
+    return out.select("file_id", F.col("cluster_id").alias("node"), "filtered")
+
+
 def cluster_members(spark: SparkSession, folder: str, cluster: int = 0) -> DataFrame:
     """The files of one level-1 cluster with their tokens, as refitted inside it."""
     out = file_scored(spark, folder)
