@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from topictree.operators.agreement import adjusted_rand_index
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
@@ -34,6 +35,7 @@ from topictree.operators.preprocess import preprocess
 TOP_TERMS = 10
 PREVIEW_ROWS = 20
 CHOOSE_K = tuple(range(2, 11))
+STABILITY_RUNS = 5
 
 _FITS: dict[tuple, tuple[HierarchyModel, str]] = {}
 
@@ -392,6 +394,37 @@ def choose_k(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("node").alias("k"), "n_clusters", "n_docs", "cost", "rounds")
 
 
+def cluster_stability(spark: SparkSession, folder: str, runs: int = STABILITY_RUNS) -> DataFrame:
+    """How much the level-1 topics depend on k-means' random start.
+
+    The level-1 features are copied once per run with ``node = run``; seeding
+    draws hash the node, so every run starts from its own k-means|| centres,
+    and all runs advance in the same job per round.  Each run is compared with
+    run 1 by the adjusted Rand index of their assignments.
+    ``(run, n_clusters, rounds, cost, n_docs, ari)``; run 1 has ``ari`` 1.
+    """
+    feats, dim = _level1_features(spark, folder)
+    ids = list(range(1, runs + 1))
+    replicated = cut_lineage(feats.withColumn("node", F.explode(F.array(*[F.lit(r) for r in ids]))))
+    km = GroupedKMeans(LEVEL1.k, LEVEL1.max_iter, LEVEL1.tol, seed=1, id_col="file_id")
+    fit = km.fit(replicated, {r: dim for r in ids})
+    # Scored once and kept: cost and agreement both read these small rows.
+    assigned = cut_lineage(
+        assign(replicated, centers_frame(spark, fit.centers), "node").select("file_id", "node", "cluster", "distance")
+    )
+    cost = assigned.groupBy("node").agg(F.sum("distance").alias("cost"))
+    # Every run's cluster next to run 1's, with one shuffle keyed by file.
+    first = F.max(F.when(F.col("node") == 1, F.col("cluster"))).over(Window.partitionBy("file_id"))
+    pairs = assigned.select("node", "cluster", first.alias("first"))
+    agreement = adjusted_rand_index(pairs, "first", "cluster", ["node"])
+    meta = spark.createDataFrame(
+        [(r, int(len(fit.centers[r])), int(fit.rounds.get(r, 0))) for r in ids],
+        "node int, n_clusters int, rounds int",
+    )
+    out = meta.join(cost, "node").join(agreement, "node")
+    return out.select(F.col("node").alias("run"), "n_clusters", "rounds", "cost", "n_docs", "ari")
+
+
 # -- merged corpus, saved models and drift ---------------------------------------------
 
 
