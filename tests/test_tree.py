@@ -161,3 +161,38 @@ def test_reloaded_model_reproduces_the_fit(spark, small_dir):
     assert again == fitted
     parents = {r.file_id: r.node for r in tree.drop_feature_space(spark, small_dir).collect()}
     assert parents == {k: v[0] for k, v in fitted.items()}
+
+
+def test_incoming_topic_shift_counts_each_new_file_once_in_its_first_week(spark, small_dir):
+    import datetime as dt
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    from topictree.plans import tree
+
+    rows = tree.incoming_topic_shift(spark, small_dir).collect()
+    raw = pq.read_table(str(Path(small_dir) / "incoming_files.parquet"), columns=["file_id", "ingested_at"])
+    first: dict = {}
+    for fid, ts in zip(raw.column("file_id").to_pylist(), raw.column("ingested_at").to_pylist()):
+        if ts is not None and (fid not in first or first[fid] is None or ts < first[fid]):
+            first[fid] = ts
+        first.setdefault(fid, None)
+    weeks: dict = {}
+    for ts in first.values():
+        week = None if ts is None else (ts.date() - dt.timedelta(days=ts.weekday()))
+        weeks[week] = weeks.get(week, 0) + 1
+    got: dict = {}
+    for r in rows:
+        got[r.week] = got.get(r.week, 0) + r.n_files
+    assert got == weeks
+    shares: dict = {}
+    for r in rows:
+        shares[r.week] = shares.get(r.week, 0.0) + r.share
+        assert r.shift == pytest.approx(r.share - r.archive_share)
+    assert all(v == pytest.approx(1.0) for v in shares.values())
+    archive = {}
+    for r in tree.folder_scored(spark, small_dir).select("cluster_id").collect():
+        archive[r.cluster_id] = archive.get(r.cluster_id, 0) + 1
+    n = sum(archive.values())
+    assert all(r.archive_share == pytest.approx(archive.get(r.cluster_id, 0) / n) for r in rows)

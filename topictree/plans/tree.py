@@ -493,6 +493,44 @@ def topic_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("month", F.col("cluster_id").cast("int"), "n_files", (F.col("n_files") / total).alias("share"))
 
 
+def incoming_topic_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each level-1 topic among the files first delivered in each week,
+    next to that topic's share of the archive.
+
+    Both sides come from one fit: the archive's visible documents keep their
+    folder-tree clusters, and new files are placed with the same tree saved and
+    read back, so a cluster id means the same topic on both sides.  A file
+    delivered more than once counts in the week of its first delivery.
+    ``(week, cluster_id, n_files, share, archive_share, shift)`` with
+    ``shift = share - archive_share``; weeks start on Monday, and a file
+    without a delivery time falls in the null week.
+    """
+    model = saved_tree(spark, folder)
+    incoming = src.spread(src.read_table(spark, folder, "incoming_files"))
+    docs = incoming.select("file_id", "ingested_at", F.coalesce("content", F.lit("")).alias("text"))
+    # Cleaned on the scan's partitions; the shuffle that drops repeated
+    # deliveries then carries tokens, not raw text.
+    tokens = preprocess(docs, stop_words(spark, folder), keep=["file_id", "ingested_at"])
+    files = tokens.groupBy("file_id").agg(
+        F.min("ingested_at").alias("first_delivery"), F.any_value("filtered").alias("filtered")
+    )
+    placed = model.assign_level1(files, "file_id", keep=["first_delivery"])
+    weekly = placed.groupBy(F.date_trunc("week", "first_delivery").cast("date").alias("week"), "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_files")
+    )
+    share = F.col("n_files") / F.sum("n_files").over(Window.partitionBy("week"))
+    archive = folder_scored(spark, folder).groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    archive = archive.select(
+        "cluster_id", (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy())).alias("archive_share")
+    )
+    out = weekly.select("week", "cluster_id", "n_files", share.alias("share")).join(archive, "cluster_id", "left")
+    archive_share = F.coalesce("archive_share", F.lit(0.0))
+    return out.select(
+        "week", F.col("cluster_id").cast("int"), "n_files", "share",
+        archive_share.alias("archive_share"), (F.col("share") - archive_share).alias("shift"),
+    )
+
+
 # -- reports over the whole tree ---------------------------------------------------
 
 
