@@ -42,3 +42,13 @@ def test_corpus_vocabulary_is_a_per_task_top_k(spark):
     ranked = freq.join(df, "term").where(F.col("df") >= 2).orderBy(F.desc("count"), "term")
     expected = [r.term for r in ranked.limit(4).collect()]
     assert got == expected
+
+
+def test_grouped_vocabulary_limits_each_group_before_the_shuffle(spark):
+    rows = [(i, i % 2, [f"t{i % 5}", f"t{i % 4}", f"u{i}"]) for i in range(80)]
+    tokens = spark.createDataFrame(rows, "file_id long, node int, filtered array<string>")
+    vocab = fit_vocabulary(tokens, 3, 2, ["node"])
+    # A group holding most documents must not ship all its terms to the ranking task.
+    assert "WindowGroupLimit" in _plan(vocab)
+    counts = {r.node: r["count"] for r in vocab.groupBy("node").count().collect()}
+    assert counts == {0: 3, 1: 3}
