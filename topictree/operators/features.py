@@ -59,6 +59,7 @@ def featurize(
     if by:
         joined = join_groups(tokens, index, by, "left", broadcast_right=True)
     else:
+        # Ungrouped, the index is a single row (the whole vocabulary in one array).
         joined = tokens.crossJoin(F.broadcast(index))
     carry = [*by, *keep, F.coalesce("dim", F.lit(0)).alias("dim"), "terms", "idf"]
 

@@ -71,7 +71,8 @@ def topic_labels(
     labels = _join_label(ranked, by, n_terms)
     counts = document_counts(tokens, by)
     if not by:
-        out = counts.crossJoin(labels)
+        # Both sides are global aggregates of exactly one row.
+        out = counts.crossJoin(F.broadcast(labels))
         return out.select(
             "n_docs",
             F.coalesce("label", F.lit("")).alias("label"),
