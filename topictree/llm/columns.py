@@ -30,3 +30,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+
+
+def held_out(doc_id: Column, parts: int) -> Column:
+    """Whether a document belongs to the part, one in ``parts``, that no model may learn from."""
+    return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % parts == 2, F.lit(False))
