@@ -28,3 +28,29 @@ def joined(raws: list[bytes], end: bytes = b"\n") -> tuple[np.ndarray, np.ndarra
     """All texts in one byte array, each followed by ``end``, and the place where each begins."""
     sizes = np.array([len(r) + len(end) for r in raws])
     return np.frombuffer(end.join([*raws, b""]), np.uint8), np.concatenate([[0], np.cumsum(sizes)[:-1]])
+
+
+_LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], np.uint8)
+_INSIDE = np.array([not (b == 32 or 9 <= b < 14) for b in range(256)])
+_POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values over their whole range; different values stay different."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def word_hashes(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, with A-Z in lower case, and the number of words of each text."""
+    data, texts = joined(raws)
+    data = _LOWER[data]
+    inside = _INSIDE[data]
+    heads = np.flatnonzero(inside & np.concatenate([[True], ~inside[:-1]]))
+    counts = np.diff(np.append(np.searchsorted(heads, texts), len(heads)))
+    if not len(heads):
+        return np.zeros(0, np.uint64), counts
+    offset = np.arange(heads[0], len(data)) - np.repeat(heads, np.diff(np.append(heads, len(data))))
+    values = np.where(inside, data.astype(np.uint64) + np.uint64(7), np.uint64(0))[heads[0] :]
+    return mix(np.add.reduceat(values * _POWERS[offset % 256], heads - heads[0])), counts
