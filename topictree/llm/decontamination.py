@@ -37,9 +37,9 @@ _WINDOW_ROWS = "key long, at int, window long, slots array<long>"
 
 
 class _Tokens(dict):
-    """The kind and hash of each token seen so far."""
+    """A hash of each token seen so far, with its kind in the last three bits."""
 
-    def __missing__(self, token: str) -> tuple[int, int]:
+    def __missing__(self, token: str) -> int:
         if len(self) > 1_000_000:
             self.clear()
         low = token.lower()
@@ -51,17 +51,17 @@ class _Tokens(dict):
             kind = _UNIT
         else:
             kind = _CAPITAL if token[0].isupper() and token[1:].islower() else _WORD
-        found = self[token] = (kind, int.from_bytes(blake2b(low.encode("utf-8", "replace"), digest_size=8).digest()))
+        digest = blake2b(low.encode("utf-8", "replace"), digest_size=7).digest()
+        found = self[token] = int.from_bytes(digest) << 3 | kind
         return found
 
 
 def _windows(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place and hash of each window of a text, and the values in the placeholders of every word."""
-    found = [tokens[t] for t in _TOKEN.findall(text)]
+    found = np.array([tokens[t] for t in _TOKEN.findall(text)], np.int64)
     if len(found) < WINDOW:
         return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    kind = np.fromiter((k for k, _ in found), np.int8, len(found))
-    value = np.fromiter((v for _, v in found), np.uint64, len(found))
+    kind, value = found & 7, (found & ~7).view(np.uint64)
     before = np.concatenate([[_STOP], kind[:-1]])
     slot = np.zeros(len(kind), np.uint64)
     slot[kind == _NUMBER] = 1
