@@ -11,8 +11,9 @@ loses no link:
   in common, and so do the sizes of the parts they split into (the suffix filter).
   Only pairs that pass are compared in full, each of them once.
 * In a group of thousands of near copies all pairs would be far too many.  So every
-  shingle first links its sets to one leader only.  The rest of its pairs are formed
-  only between sets that are not in one class yet.
+  shingle first links its sets to one leader only, then those outside the leader's
+  class to a few more.  The rest of its pairs are formed only between sets that are
+  not in one class yet.
 
 How often a shingle occurs is not looked up row by row.  Documents are dealt into
 blocks of a few megabytes; each block asks for its shingles in packed form and gets
@@ -34,7 +35,8 @@ from topictree.session import cut_lineage
 WORDS = 5
 PERCENT = 80
 BLOCK_BYTES = 8_000_000
-LEADER_ROUNDS = 2
+# Leaders of a shingle in each round before all its open pairs are formed.
+LEADERS = (1, 16)
 # Labels of classes are copied so often, so that no copy serves a whole large class.
 LABEL_COPIES = 16
 _SET_ROWS = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles array<long>"
@@ -149,6 +151,9 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(ids, "set_id", "left_semi")
+
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
 
@@ -207,10 +212,17 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     spark = sets.sparkSession
     tried = links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "id long, root long")
-    for turn in range(LEADER_ROUNDS):
-        rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "n")
-        leaders = tokens.groupBy("token").agg(F.min(rank).alias("leader"), F.count("*").alias("held")).where("held > 1")
-        pairs = tokens.join(leaders, "token").where("set_id != leader.set_id")
+    for turn, leaders in enumerate(LEADERS):
+        rows = tokens.join(roots, F.col("set_id") == F.col("id"), "left").withColumn("root", F.coalesce("root", "set_id"))
+        rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "n", "root")
+        team = F.pmod(F.xxhash64("set_id", F.lit(-turn)), F.lit(leaders))
+        chosen = rows.groupBy("token", team.alias("team")).agg(F.min(rank).alias("leader"))
+        # At most a few leaders for each shingle; a shingle whose sets are all in one class is done.
+        chosen = chosen.groupBy("token").agg(F.collect_list("leader").alias("leaders"))
+        classes = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        chosen = chosen.join(classes.select("token"), "token")
+        pairs = rows.join(chosen, "token").select("set_id", "n", "root", F.explode("leaders").alias("leader"))
+        pairs = pairs.where("root != leader.root")
         pairs = pairs.where("100 * least(n, leader.n) >= %d * greatest(n, leader.n)" % PERCENT)
         pairs = pairs.select(
             F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")
