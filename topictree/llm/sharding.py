@@ -3,7 +3,8 @@
 Documents that share a link value (by default: equal texts) should lie in the same
 shard, and all shards should hold the same number of documents.  Every document
 starts in a shard given by its hash.  Then, round by round, linked documents move
-to the shard where most of their neighbours are, as long as it has room.  At last,
+to the shard where most of their neighbours are, as long as it has room or as many
+documents want to go the other way.  At last,
 documents of shards that are too full fill the gaps of the others, those without
 links first.
 
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from topictree.llm.columns import text_size
 from topictree.session import cut_lineage
 
-MOVE_STEPS = 1024
+MOVE_STEPS = 256
+# While documents move, a shard may hold this much more than its share.
+SLACK = 1.1
 
 
 def _cells(rows: DataFrame, shards: int) -> DataFrame:
@@ -36,11 +39,25 @@ def _cells(rows: DataFrame, shards: int) -> DataFrame:
     return cells.join(with_neighbour, "cell").withColumn("shard", F.col("part") % shards)
 
 
+def _quotas(wishes: dict[tuple[int, int], int], room: dict[int, int]) -> dict[tuple[int, int], int]:
+    """How many documents may move between two shards: as many as come back, and what there is room for."""
+    left, quotas = dict(room), {}
+    for (shard, to), n in sorted(wishes.items()):
+        swapped = min(n, wishes.get((to, shard), 0))
+        added = min(n - swapped, max(0, left[to]))
+        left[to] -= added
+        quotas[shard, to] = swapped + added
+    return quotas
+
+
 def _moves(cells: DataFrame, room: dict[int, int], turn: int) -> DataFrame:
     """The cells with the shard they are in after this round, and whether they moved."""
     links = cells.select("cell", "n", "shard", F.explode("links").alias("link"))
     votes = links.groupBy("link", F.col("shard").alias("to")).agg(F.sum("n").alias("votes"))
-    has_room = F.create_map(*[F.lit(x) for pair in room.items() for x in pair])[F.col("to")] >= F.col("n")
+    # Every other round, cells may also wish for a full shard and change places with others.
+    has_room = F.lit(turn % 2 == 1)
+    for shard, free in room.items():
+        has_room = has_room | ((F.col("to") == shard) & (F.col("n") <= free))
     wish = (
         links.join(votes, "link")
         .where((F.col("to") == F.col("shard")) | has_room)
@@ -50,28 +67,31 @@ def _moves(cells: DataFrame, room: dict[int, int], turn: int) -> DataFrame:
         .groupBy("cell")
         .agg(F.max(F.struct("votes", "tie", "to"))["to"].alias("to"))
     )
-    cells = cells.drop("moved").join(wish, "cell")
     step = F.pmod(F.xxhash64("cell", F.lit(turn)), F.lit(MOVE_STEPS)).alias("step")
-    cells = cells.select("*", step)
-    # Steps are let in one after another until a shard is full.
-    queue = cells.where("to != shard").groupBy("to", "step").agg(F.sum("n").alias("n"))
-    total = F.sum("n").over(Window.partitionBy("to").orderBy("step"))
-    free = F.create_map(*[F.lit(x) for pair in room.items() for x in pair])[F.col("to")]
-    open_steps = queue.select("to", "step", (total <= free).alias("open")).where("open")
-    cells = cells.join(F.broadcast(open_steps), ["to", "step"], "left")  # at most shards * MOVE_STEPS rows
-    moved = F.coalesce("open", F.lit(False)) & (F.col("to") != F.col("shard"))
-    shard = F.when(moved, F.col("to")).otherwise(F.col("shard"))
-    return cells.select("cell", "links", "part", "n", shard.alias("shard"), moved.alias("moved"))
+    cells = cut_lineage(cells.drop("moved").join(wish, "cell").select("*", step))
+    queue = cells.where("to != shard").groupBy("shard", "to", "step").agg(F.sum("n").alias("n"))
+    wishes = {(r["shard"], r["to"]): r["n"] for r in queue.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
+    quota = F.lit(0)
+    for (shard, to), n in _quotas(wishes, room).items():
+        quota = F.when((F.col("shard") == shard) & (F.col("to") == to), n).otherwise(quota)
+    # Steps are let in one after another until the quota is used up.
+    total = F.sum("n").over(Window.partitionBy("shard", "to").orderBy("step"))
+    open_steps = queue.select("shard", "to", "step", (total <= quota).alias("moved")).where("moved")
+    # At most shards * shards * MOVE_STEPS rows.
+    cells = cells.join(F.broadcast(open_steps), ["shard", "to", "step"], "left")
+    shard = F.when(F.col("moved"), F.col("to")).otherwise(F.col("shard"))
+    return cells.select("cell", "links", "part", "n", shard.alias("shard"), F.coalesce("moved", F.lit(False)).alias("moved"))
 
 
 def propagate(cells: DataFrame, shards: int, capacity: int, rounds: int) -> DataFrame:
     """Move cells towards their neighbours until nothing moves, for at most ``rounds`` rounds."""
-    cells = cut_lineage(cells)
+    cells, idle = cut_lineage(cells), 0
     for turn in range(rounds):
         load = {r["shard"]: r["n"] for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = {s: capacity - load.get(s, 0) for s in range(shards)}
         cells = cut_lineage(_moves(cells, room, turn))
-        if cells.where("moved").isEmpty():
+        idle = idle + 1 if cells.where("moved").isEmpty() else 0
+        if idle == 2:
             break
     return cells
 
@@ -124,7 +144,7 @@ def assign_shards(
         F.pmod(F.xxhash64("doc_id"), F.lit(shards * shards)).cast("int").alias("part"),
     )
     rows = cut_lineage(rows.withColumn("cell", F.xxhash64("links", "part")))
-    cells = propagate(_cells(rows, shards), shards, rows.count() // shards, rounds)
+    cells = propagate(_cells(rows, shards), shards, int(SLACK * rows.count() / shards), rounds)
     labels = cells.select("cell", F.col("shard").alias("linked_shard"))
     rows = rows.join(labels, "cell", "left").select(
         "*",
