@@ -208,46 +208,45 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     ``sets`` has one row per distinct set: set_id, prefix and shingles.
     """
     tokens = sets.select("set_id", F.size("shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
-    tokens = cut_lineage(tokens.where("token != 0"))
+    # Two sets have nothing in common before the first shingle they share, and what is
+    # left of both must be enough.  That needs one set in which the shingle comes early.
+    early = (100 + PERCENT) * (F.col("n") - F.col("at")) >= 2 * PERCENT * F.col("n")
+    tokens = cut_lineage(tokens.where("token != 0").withColumn("early", early))
+    enough = f"{100 + PERCENT} * least(n - at, other.n - other.at) >= {PERCENT} * (n + other.n)"
     spark = sets.sparkSession
     tried = links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "id long, root long")
+    ordered = [F.least("set_id", "other.set_id").alias("a"), F.greatest("set_id", "other.set_id").alias("b")]
     for turn, leaders in enumerate(LEADERS):
         rows = tokens.join(roots, F.col("set_id") == F.col("id"), "left").withColumn("root", F.coalesce("root", "set_id"))
-        rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "n", "root")
+        rank = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), "set_id", "n", "at", "root")
         team = F.pmod(F.xxhash64("set_id", F.lit(-turn)), F.lit(leaders))
-        chosen = rows.groupBy("token", team.alias("team")).agg(F.min(rank).alias("leader"))
+        chosen = rows.where("early").groupBy("token", team.alias("team")).agg(F.min(rank).alias("leader"))
         # At most a few leaders for each shingle; a shingle whose sets are all in one class is done.
         chosen = chosen.groupBy("token").agg(F.collect_list("leader").alias("leaders"))
         classes = rows.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         chosen = chosen.join(classes.select("token"), "token")
-        pairs = rows.join(chosen, "token").select("set_id", "n", "root", F.explode("leaders").alias("leader"))
-        pairs = pairs.where("root != leader.root")
-        pairs = pairs.where("100 * least(n, leader.n) >= %d * greatest(n, leader.n)" % PERCENT)
-        pairs = pairs.select(
-            F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")
-        ).distinct()
+        pairs = rows.join(chosen, "token").select("set_id", "n", "at", "root", F.explode("leaders").alias("other"))
+        pairs = pairs.where("root != other.root").where(enough).select(*ordered).distinct()
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
         links = cut_lineage(links.union(_linked(pairs, sets)))
         roots = connect(links)
     # What is left: pairs of a shingle's smaller classes with all its other classes.
     rows = tokens.join(roots, F.col("set_id") == F.col("id"), "left")
-    rows = rows.select("token", "set_id", "n", "at", F.coalesce("root", "set_id").alias("root"))
-    classes = rows.groupBy("token", "root").agg(F.count("*").alias("held"))
-    largest = classes.groupBy("token").agg(F.max(F.struct("held", "root"))["root"].alias("largest"), F.count("*").alias("k"))
-    open_rows = cut_lineage(rows.join(largest.where("k > 1"), "token"))
-    small = open_rows.where("root != largest").select(
-        "token", *[F.col(c).alias(f"a_{c}") for c in ("set_id", "n", "at", "root")]
+    rows = rows.select("token", "set_id", "n", "at", "early", F.coalesce("root", "set_id").alias("root"))
+    classes = rows.groupBy("token", "root").agg(F.count("*").alias("held"), F.max("early").alias("early"))
+    largest = classes.groupBy("token").agg(
+        F.max(F.struct("held", "root"))["root"].alias("largest"), F.count("*").alias("k"), F.max("early").alias("any_early")
     )
-    rest = small.join(open_rows, "token").where("root != a_root")
+    open_rows = cut_lineage(rows.join(largest.where("k > 1 AND any_early").drop("k", "any_early"), "token"))
+    # Sets in which the shingle comes late only meet those in which it comes early.
+    small = open_rows.where("root != largest").withColumn("meets_all", F.col("early"))
+    meets_all = F.explode(F.when(F.col("early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))
+    others = open_rows.select("token", meets_all.alias("meets_all"), F.struct("set_id", "n", "at", "root").alias("other"))
+    rest = small.join(others, ["token", "meets_all"]).where("root != other.root").where(enough)
     # Two small classes meet twice; one of the pairs is enough.
-    rest = rest.where("root = largest OR a_set_id < set_id")
-    could_share = F.lit(1) + F.least(F.col("a_n") - F.col("a_at"), F.col("n") - F.col("at")) - 1
-    shared_before = F.least("a_at", "at")
-    most = F.least(could_share + shared_before, "a_n", "n")
-    rest = rest.where(100 * most >= PERCENT * (F.col("a_n") + F.col("n") - most))
-    rest = rest.select(F.least("a_set_id", "set_id").alias("a"), F.greatest("a_set_id", "set_id").alias("b")).distinct()
+    rest = rest.where("other.root = largest OR set_id < other.set_id").select(*ordered).distinct()
     return connect(links.union(_linked(rest.join(tried, ["a", "b"], "left_anti"), sets)))
 
 
