@@ -10,12 +10,12 @@ SLICE_BYTES = 1 << 21
 SLICE_TEXTS = 2000
 
 
-def slices(texts: list[str]) -> Iterator[tuple[slice, list[bytes]]]:
-    """Runs of neighbouring texts as UTF-8, of at most SLICE_BYTES unless a single text is longer."""
+def slices(texts: list[str], most: int = SLICE_TEXTS) -> Iterator[tuple[slice, list[bytes]]]:
+    """Runs of at most ``most`` neighbouring texts as UTF-8, up to SLICE_BYTES unless a single text is longer."""
     first, size, held = 0, 0, []
     for i, text in enumerate(texts):
         raw = text.encode("utf-8", "replace")
-        if held and (size + len(raw) > SLICE_BYTES or len(held) == SLICE_TEXTS):
+        if held and (size + len(raw) > SLICE_BYTES or len(held) == most):
             yield slice(first, i), held
             first, size, held = i, 0, []
         held.append(raw)

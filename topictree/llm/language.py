@@ -28,6 +28,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 FEATURES = 4096
+# Texts whose features are counted at once.
+ROWS = 256
 LETTER = regex.compile(r"\p{L}")
 # ASCII bytes that are no letters only separate words.
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -120,7 +122,7 @@ def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 200_0
     chosen = usable.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
     # A bounded number of ids, so the texts stay where they are.
     sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "text").toPandas()
-    parts = [features(raws) for _, raws in slices([t.lower() for t in sample["text"]])]
+    parts = [features(raws) for _, raws in slices([t.lower() for t in sample["text"]], ROWS)]
     x = np.concatenate([np.zeros((0, FEATURES), np.float32), *parts])
     langs = sample["lang"].to_numpy(object)
     members: dict[str, list[str]] = {}
@@ -147,7 +149,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = texts.map(lambda t: t is not None and LETTER.search(t) is not None).to_numpy(bool)
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         rows = np.flatnonzero(known)
-        for at, raws in slices([t.lower() for t in texts[known]]):
+        for at, raws in slices([t.lower() for t in texts[known]], ROWS):
             lang[rows[at]], score[rows[at]] = model.predict(features(raws))
         return pd.DataFrame({"lang_pred": lang, "score": score})
 
