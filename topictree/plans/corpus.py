@@ -25,6 +25,7 @@ from topictree.operators.joins import join_groups
 from topictree.operators.minhash import near_duplicate_pairs
 from topictree.session import job_dir
 from topictree.sources import files as src
+from topictree.sources.versions import input_version, write_once
 
 THIRTY_DAYS_MICROS = 30 * 24 * 3600 * 1_000_000
 
@@ -314,6 +315,12 @@ def validate_files(files: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
+def _version_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+    """A folder for what ``job`` makes of this version of the tables."""
+    paths = [src.table_path(folder, t) for t in tables]
+    return job_dir(spark, job, *paths, input_version(spark, *paths))
+
+
 def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Give every distinct archive file at most one reason it is unfit.
 
@@ -322,10 +329,9 @@ def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = archive_files(spark, folder)
     checked = src.distinct_files(validate_files(files, src.read_table(spark, folder, "archives")))
-    base = job_dir(spark, "quarantine", src.table_path(folder, "archive_files"))
-    checked.where(~F.col("bad")).write.mode("overwrite").parquet(f"{base}/clean")
-    checked.where(F.col("bad")).write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/clean").unionByName(spark.read.parquet(f"{base}/quarantine"))
+    base = _version_dir(spark, "quarantine", folder, "archive_files", "archives")
+    clean = write_once(checked.where(~F.col("bad")), f"{base}/clean")
+    return clean.unionByName(write_once(checked.where(F.col("bad")), f"{base}/quarantine"))
 
 
 # -- merging -------------------------------------------------------------------
@@ -334,16 +340,14 @@ def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
 def merged_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Merge incoming files into the archive and write the snapshot table.
 
-    The snapshot replaces the previous one; rerunning with the same input writes
-    the same rows.  Returns the table read back from where it was written.
+    Each version of the input has a snapshot of its own, so results of earlier
+    merges stay readable, and merging the same input again writes nothing.  Returns
+    the table read back from where it was written.
     """
     archive = src.read_table(spark, folder, "archive_files")
     incoming = src.read_table(spark, folder, "incoming_files")
-    path = job_dir(
-        spark, "snapshot", src.table_path(folder, "archive_files"), src.table_path(folder, "incoming_files")
-    )
-    src.merge_files(archive, incoming).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = _version_dir(spark, "snapshot", folder, "archive_files", "incoming_files")
+    return write_once(src.merge_files(archive, incoming), path)
 
 
 def merge_incoming_files(spark: SparkSession, folder: str) -> DataFrame:

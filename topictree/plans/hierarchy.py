@@ -30,6 +30,13 @@ from topictree.session import cut_lineage
 
 ROOT = -1
 VOCAB_SCHEMA = "node int, term string, term_idx int, corpus_freq bigint, doc_freq bigint, n_docs bigint, idf double"
+# The tables of a saved model.
+SAVED_SCHEMAS = {
+    "level1/centroids": "cluster_id int, term_idx int, term string, weight double",
+    "level1/vocabulary": VOCAB_SCHEMA.removeprefix("node int, "),
+    "level2/centroids": "cluster_id int, subcluster_id int, term_idx int, term string, weight double",
+    "level2/vocabulary": VOCAB_SCHEMA.replace("node", "cluster_id", 1),
+}
 
 
 @dataclass(frozen=True)
@@ -191,7 +198,7 @@ class HierarchyModel:
         settings = json.loads(spark.read.json(f"{path}/settings").first().settings)
 
         def vocab(p: str, node_col: str | None) -> list[tuple]:
-            df = spark.read.parquet(p)
+            df = saved_table(spark, path, p)
             node = F.col(node_col) if node_col else F.lit(ROOT)
             rows = df.select(
                 node.cast("int").alias("node"), "term", "term_idx", "corpus_freq", "doc_freq", "n_docs", "idf"
@@ -200,29 +207,37 @@ class HierarchyModel:
 
         def centers(p: str, node_col: str | None, cluster_col: str, shapes: dict, dims: dict) -> dict:
             out = {int(n): np.zeros((k, dims.get(int(n), 0))) for n, k in shapes.items()}
-            df = spark.read.parquet(p)
+            df = saved_table(spark, path, p)
             node = F.col(node_col) if node_col else F.lit(ROOT)
             for r in df.select(node.cast("int").alias("node"), cluster_col, "term_idx", "weight").collect():
                 out[r.node][r[cluster_col], r.term_idx] = r.weight
             return out
 
-        v1 = vocab(f"{path}/level1/vocabulary", None)
-        v2 = vocab(f"{path}/level2/vocabulary", "cluster_id")
+        v1 = vocab("level1/vocabulary", None)
+        v2 = vocab("level2/vocabulary", "cluster_id")
         d1 = {ROOT: sum(1 for r in v1)}
         d2: dict[int, int] = {}
         for r in v2:
             d2[r[0]] = d2.get(r[0], 0) + 1
         return HierarchyModel(
             vocab1=v1,
-            centers1=centers(f"{path}/level1/centroids", None, "cluster_id", settings["k1"], d1),
+            centers1=centers("level1/centroids", None, "cluster_id", settings["k1"], d1),
             vocab2=v2,
-            centers2=centers(f"{path}/level2/centroids", "cluster_id", "subcluster_id", settings["k2"], d2),
+            centers2=centers("level2/centroids", "cluster_id", "subcluster_id", settings["k2"], d2),
             level1=LevelSettings(**settings["level1"]),
             level2=LevelSettings(**settings["level2"]),
             normalize=settings["normalize"],
         )
 
 
+def saved_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of the model saved at ``path``, one of :data:`SAVED_SCHEMAS`.
+
+    A level without any term has no files to take the schema from, so it is given.
+    """
+    return spark.read.schema(SAVED_SCHEMAS[name]).parquet(f"{path}/{name}")
+
+
 def _collect_vocab(vocab: DataFrame, node: F.Column) -> list[tuple]:
     rows = vocab.select(
         node.cast("int").alias("node"), "term", "term_idx", "corpus_freq", "doc_freq", "n_docs", "idf"

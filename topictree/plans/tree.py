@@ -9,9 +9,10 @@ Two corpora feed the tree:
 * the *file* corpus of :func:`topictree.plans.corpus.document_tokens`, one row
   per delivered file_id; the level-by-level functions use it.
 
-A fitted tree is small (per node a vocabulary of at most 200 terms with IDF
-and a few centroids), so it is kept per session and input: every job over the
-same corpus reuses one fit and only re-scores documents, in one pass each.
+A fitted tree is written to the shared folder with every document's place in it,
+once for each version of the input files.  Every job over the same files, in this
+session or another, reads that fit; when a file is added or rewritten, the next job
+fits a new tree.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
 from topictree.operators.topics import topic_labels
 from topictree.plans.corpus import archive_files, document_tokens, merged_snapshot, stop_words
-from topictree.plans.hierarchy import LEVEL1, ROOT, HierarchyModel, fit_hierarchy, register_views
+from topictree.plans.hierarchy import LEVEL1, ROOT, HierarchyModel, fit_hierarchy, register_views, saved_table
 from topictree.plans.terms import collected_vocabulary
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
+from topictree.sources.versions import input_version, is_finished, mark_finished
 from topictree.functions.paths import is_hidden
 from topictree.operators.preprocess import preprocess
 
@@ -37,7 +39,7 @@ PREVIEW_ROWS = 20
 CHOOSE_K = tuple(range(2, 11))
 STABILITY_RUNS = 5
 
-_FITS: dict[tuple, tuple[HierarchyModel, str]] = {}
+_MODELS: dict[str, HierarchyModel] = {}
 
 
 # -- corpora ------------------------------------------------------------------
@@ -77,35 +79,37 @@ FILE_KEEP = ["uri", "modified_at"]
 
 
 def _fitted(
-    spark: SparkSession, key: tuple, tokens: DataFrame, id_col: str, keep: list[str], normalize: bool, *inputs: str
+    spark: SparkSession, name: str, paths: list[str], tokens: DataFrame, id_col: str, keep: list[str], normalize: bool = False
 ) -> tuple[HierarchyModel, str]:
-    """Fit a tree once per session and input, and write its assignments.
+    """The tree of ``tokens``, which come from the tables at ``paths``, and the folder it is saved in.
 
-    The assignments come straight from the fit's checkpointed features (no
-    second pass over the raw text) and are written with the tokens to the
-    shared folder; every report over this tree reads that table.
+    The folder holds the model and, from the fit's checkpointed features, every
+    document's tokens and clusters; all reports over this tree read that table.
     """
-    full_key = (spark.sparkContext.applicationId, *key, normalize)
-    if full_key not in _FITS:
+    tree = f"tree_{name}_{'unit' if normalize else 'raw'}"
+    path = job_dir(spark, tree, *paths, input_version(spark, *paths))
+    if not is_finished(spark, path):
         model, out = fit_hierarchy(tokens, id_col, keep=keep, normalize=normalize)
-        path = job_dir(spark, f"tree_{key[0]}_{'unit' if normalize else 'raw'}", *inputs)
-        out.write.mode("overwrite").parquet(path)
-        _FITS[full_key] = (model, path)
-    return _FITS[full_key]
+        out.write.mode("overwrite").parquet(f"{path}/assignments")
+        model.save(spark, f"{path}/model", overwrite=True)
+        mark_finished(spark, path)
+        _MODELS[path] = model
+    if path not in _MODELS:
+        _MODELS[path] = HierarchyModel.load(spark, f"{path}/model")
+    return _MODELS[path], path
+
+
+def _paths(folder: str, *tables: str) -> list[str]:
+    return [src.table_path(folder, t) for t in (*tables, "stop_words")]
 
 
 def _folder_fit(spark: SparkSession, folder: str, normalize: bool = False) -> tuple[HierarchyModel, str]:
     tokens = _folder_corpus(spark, folder)
-    return _fitted(spark, ("folder", folder), tokens, "uri", FOLDER_KEEP, normalize, _archive(folder))
+    return _fitted(spark, "folder", _paths(folder, "archive_files"), tokens, "uri", FOLDER_KEEP, normalize)
 
 
 def _file_fit(spark: SparkSession, folder: str) -> tuple[HierarchyModel, str]:
-    tokens = _file_corpus(spark, folder)
-    return _fitted(spark, ("files", folder), tokens, "file_id", FILE_KEEP, False, _archive(folder))
-
-
-def _archive(folder: str) -> str:
-    return src.table_path(folder, "archive_files")
+    return _fitted(spark, "files", _paths(folder, "archive_files"), _file_corpus(spark, folder), "file_id", FILE_KEEP)
 
 
 def folder_tree(spark: SparkSession, folder: str, normalize: bool = False) -> HierarchyModel:
@@ -121,17 +125,13 @@ def file_tree(spark: SparkSession, folder: str) -> HierarchyModel:
 def folder_scored(spark: SparkSession, folder: str, normalize: bool = False) -> DataFrame:
     """Folder-corpus assignments: ``(uri, file_id, archive_id, modified_at, cleaned, filtered,
     cluster_id, distance, subcluster_id, sub_distance)``."""
-    return spark.read.parquet(_folder_fit(spark, folder, normalize)[1])
+    return spark.read.parquet(f"{_folder_fit(spark, folder, normalize)[1]}/assignments")
 
 
 def file_scored(spark: SparkSession, folder: str) -> DataFrame:
     """File-corpus assignments: ``(file_id, uri, modified_at, filtered, cluster_id,
     distance, subcluster_id, sub_distance)``."""
-    return spark.read.parquet(_file_fit(spark, folder)[1])
-
-
-def model_dir(spark: SparkSession, name: str, folder: str) -> str:
-    return job_dir(spark, name, _archive(folder))
+    return spark.read.parquet(f"{_file_fit(spark, folder)[1]}/assignments")
 
 
 # -- the whole job ---------------------------------------------------------------
@@ -140,11 +140,10 @@ def model_dir(spark: SparkSession, name: str, folder: str) -> str:
 def cluster_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the archive like a folder, split it into 5 topics and each topic into 3 subtopics.
 
-    Writes both levels' centroids with each node's vocabulary and IDF
-    (overwriting), and registers the level views.
+    Writes both levels' centroids with each node's vocabulary and IDF, and
+    registers the level views.
     """
     model = folder_tree(spark, folder)
-    model.save(spark, model_dir(spark, "tree_model", folder), overwrite=True)
     out = folder_scored(spark, folder)
     register_views(out, "uri", sorted(model.centers2))
     return out.select("uri", "file_id", "cluster_id", "subcluster_id")
@@ -270,30 +269,25 @@ def level2_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_level1_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the level-1 model, replacing any earlier one, and read its centroids back."""
-    path = model_dir(spark, "level_models", folder)
-    file_tree(spark, folder).save(spark, path, overwrite=True)
-    return spark.read.parquet(f"{path}/level1/centroids").select("cluster_id", "term", "weight")
+    """Write the level-1 model and read its centroids back."""
+    path = _file_fit(spark, folder)[1]
+    return saved_table(spark, f"{path}/model", "level1/centroids").select("cluster_id", "term", "weight")
 
 
 def save_level2_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Write one level-2 model per parent, replacing earlier ones, and read them back."""
-    path = model_dir(spark, "level_models", folder)
-    file_tree(spark, folder).save(spark, path, overwrite=True)
-    back = spark.read.parquet(f"{path}/level2/centroids")
-    return back.select(F.col("cluster_id").cast("int"), "subcluster_id", "term", "weight")
+    """Write one level-2 model per parent and read their centroids back."""
+    path = _file_fit(spark, folder)[1]
+    return saved_table(spark, f"{path}/model", "level2/centroids").select("cluster_id", "subcluster_id", "term", "weight")
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
     """Reload the saved level models and place every archived file with them.
 
-    ``(file_id, cluster_id, subcluster_id)``: the model is written, read back
-    from its files alone, and applied to the files' tokens, so the result
-    equals the fit's own assignments only if nothing was lost on the way.
+    ``(file_id, cluster_id, subcluster_id)``: the model is read back from its
+    files alone and applied to the files' tokens, so the result equals the fit's
+    own assignments only if nothing was lost on the way.
     """
-    path = model_dir(spark, "level_models", folder)
-    file_tree(spark, folder).save(spark, path, overwrite=True)
-    loaded = HierarchyModel.load(spark, path)
+    loaded = HierarchyModel.load(spark, f"{_file_fit(spark, folder)[1]}/model")
     out = loaded.assign(_file_corpus(spark, folder), "file_id")
     return out.select("file_id", "cluster_id", "subcluster_id")
 
@@ -429,25 +423,16 @@ def cluster_stability(spark: SparkSession, folder: str, runs: int = STABILITY_RU
 
 
 def refit_hierarchy_on_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge incoming files into the snapshot, then refit the whole tree on it.
-
-    The merged snapshot is written first; the models of both levels are
-    written over the previous ones.
-    """
-    snapshot = merged_snapshot(spark, folder)
-    visible = snapshot.where(~is_hidden("uri"))
+    """Merge incoming files into the snapshot, then refit the whole tree on it."""
+    visible = merged_snapshot(spark, folder).where(~is_hidden("uri"))
     tokens = folder_tokens(visible, stop_words(spark, folder))
-    inputs = (_archive(folder), src.table_path(folder, "incoming_files"))
-    model, path = _fitted(spark, ("merged", folder), tokens, "uri", ["file_id"], False, *inputs)
-    model.save(spark, job_dir(spark, "merged_model", *inputs), overwrite=True)
-    return spark.read.parquet(path).select("uri", "file_id", "cluster_id", "subcluster_id")
+    _, path = _fitted(spark, "merged", _paths(folder, "archive_files", "incoming_files"), tokens, "uri", ["file_id"])
+    return spark.read.parquet(f"{path}/assignments").select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
 def saved_tree(spark: SparkSession, folder: str) -> HierarchyModel:
-    """Fit the folder tree, save it with its vocabularies and IDF, and load it back."""
-    path = model_dir(spark, "tree_model", folder)
-    folder_tree(spark, folder).save(spark, path, overwrite=True)
-    return HierarchyModel.load(spark, path)
+    """The saved folder tree, read from its files; it is fitted only if the archive changed since."""
+    return HierarchyModel.load(spark, f"{_folder_fit(spark, folder)[1]}/model")
 
 
 def incoming_tokens(files: DataFrame, stops: list[str], deduplicate: bool = True) -> DataFrame:

@@ -1,16 +1,13 @@
 """Structured Streaming jobs over files delivered after the archive snapshot.
 
-Every job reads ``incoming_files`` with ``readStream`` (one file per trigger,
-rows in delivery order), keeps its progress in a checkpoint under the shared
-folder, and runs with ``availableNow``, so a restart resumes from the last
-committed batch.  A file delivered twice is dropped by a stateful
+Every job reads ``incoming_files`` with ``readStream``, keeps its progress in a
+checkpoint under the shared folder, and runs with ``availableNow``, so a restart
+resumes from the last committed batch.  A file delivered twice is dropped by a stateful
 ``dropDuplicates`` on ``file_id``, whichever batches the copies land in.
 
 Outputs are written so that replaying a batch after a failure rewrites the
 same rows instead of adding them: per-batch outputs go to a ``batch_id``
-partition overwritten dynamically, running aggregates are rewritten whole,
-and the snapshot upsert keeps the newest version per uri, which is the same
-however often a row is merged.
+partition overwritten dynamically, and running aggregates are rewritten whole.
 """
 
 from __future__ import annotations
@@ -18,31 +15,36 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topictree.operators.terms import term_statistics
 from topictree.plans.corpus import MERGE_INCOMING_FILES_SQL, quarantine_sql, stop_words, validate_files
 from topictree.plans.terms import term_stats_ctes_sql
 from topictree.plans.tree import incoming_tokens, saved_tree
-from topictree.session import cut_lineage, job_dir
+from topictree.session import job_dir
 from topictree.sources import files as src
+from topictree.sources.versions import input_version, write_once
 
-SNAPSHOT_BUCKETS = 64
 
+def _is_one_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one Parquet file and not a folder of them."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1])
 
-def incoming_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """``incoming_files`` as a stream, one file per micro-batch.
+
+def incoming_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``incoming_files`` as a stream; each micro-batch takes all new files, or ``files_per_batch``.
 
     A table stored as a folder of Parquet files is streamed as it is.  A table
     stored as one file is streamed from its parent folder, with a file-name
     filter that admits only that file.
     """
     path = src.table_path(folder, "incoming_files")
-    static = spark.read.parquet(path)
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    files = static.inputFiles()
-    reader = spark.readStream.schema(static.schema).option("maxFilesPerTrigger", 1)
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + name):
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _is_one_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(folder)
     return reader.parquet(path)
 
 
@@ -53,7 +55,18 @@ def _run(stream: DataFrame, base: str, batch_fn=None, output_mode: str = "append
 
 
 def _stream_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
-    return job_dir(spark, job, *[src.table_path(folder, t) for t in tables])
+    """The folder of a stream's progress and results.
+
+    Files added to ``incoming_files`` go on in the same folder.  The stream starts
+    anew, in another one, if one of the other ``tables`` it uses has changed, or if
+    ``incoming_files`` is a single file and was rewritten: a file source reads no
+    file twice.
+    """
+    incoming = src.table_path(folder, "incoming_files")
+    paths = [src.table_path(folder, t) for t in tables]
+    if _is_one_file(spark, incoming):
+        paths.append(incoming)
+    return job_dir(spark, job, incoming, *([*paths, input_version(spark, *paths)] if paths else []))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -75,7 +88,7 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
@@ -84,44 +97,24 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # -- snapshot upsert -----------------------------------------------------------
 
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64("uri"), F.lit(n)).cast("int")
-
-
-def stream_merge_incoming(spark: SparkSession, folder: str, buckets: int = SNAPSHOT_BUCKETS) -> DataFrame:
+def stream_merge_incoming(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert each streamed batch of incoming files into the archive snapshot.
 
-    The snapshot is partitioned into ``buckets`` by a hash of the uri.  A batch
-    rewrites only the buckets its uris fall in: their current rows and the
-    batch are merged (newest version per uri), materialised in the checkpoint
-    folder, and written back with dynamic partition overwrite.
+    A batch only writes its own newest version of each uri, next to the snapshot
+    and the batches before it.  Which version wins is decided when the table is read,
+    so nothing that was written before is ever replaced.
     """
-    base = _stream_dir(spark, "stream_merge", folder, "archive_files", "incoming_files")
-    snapshot = f"{base}/snapshot"
-    if not _exists(spark, f"{base}/initialised"):
-        archive = src.read_table(spark, folder, "archive_files")
-        start = src.latest_versions(archive.select(*src.FILE_COLUMNS).withColumn("source", F.lit("archive")), ["source"])
-        start.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(snapshot)
-        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(f"{base}/initialised")
+    base = _stream_dir(spark, "stream_merge", folder, "archive_files")
+    archive = src.read_table(spark, folder, "archive_files").select(*src.FILE_COLUMNS, F.lit("archive").alias("source"))
+    archived = write_once(src.latest_versions(archive, ["source"]), f"{base}/archived")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*src.FILE_COLUMNS).withColumn("source", F.lit("incoming")).withColumn("bucket", _bucket(buckets))
-        touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(snapshot).where(F.col("bucket").isin(touched))
-        both = current.unionByName(new)
-        merged = src.latest_versions(both, ["source", "bucket"])
-        merged = cut_lineage(merged)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(snapshot)
-        )
+        new = batch.select(*src.FILE_COLUMNS, F.lit("incoming").alias("source"))
+        _write_batch_partition(src.latest_versions(new, ["source"]), f"{base}/delivered", batch_id)
 
     _run(incoming_stream(spark, folder), base, upsert)
-    out = spark.read.parquet(snapshot)
+    delivered = _read_batches(spark, f"{base}/delivered", archived.schema)
+    out = src.latest_versions(archived.unionByName(delivered), ["source"])
     return out.select("uri", "file_id", "archive_id", "content", "byte_len", "modified_at", "ingested_at", "source")
 
 
@@ -134,7 +127,7 @@ def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     The counts are the state of a streaming aggregation; each batch writes the
     whole current table, which is one row per distinct term.
     """
-    base = _stream_dir(spark, "stream_term_counts", folder, "incoming_files")
+    base = _stream_dir(spark, "stream_term_counts", folder, "stop_words")
     stops = stop_words(spark, folder)
     files = incoming_stream(spark, folder).dropDuplicates(["file_id"])
     docs = files.select(
@@ -153,7 +146,7 @@ def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Files, bytes and unreadable files per delivery day and archive, over the stream."""
-    base = _stream_dir(spark, "daily_ingest_counts", folder, "incoming_files")
+    base = _stream_dir(spark, "daily_ingest_counts", folder)
     files = incoming_stream(spark, folder).dropDuplicates(["file_id"])
     counts = files.groupBy(F.to_date("ingested_at").alias("day"), "archive_id").agg(
         F.count(F.lit(1)).alias("n_files"),
@@ -182,15 +175,16 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_quarantine_incoming(spark: SparkSession, folder: str) -> DataFrame:
     """Validate each new file once as it streams in; clean and bad rows go to two tables."""
-    base = _stream_dir(spark, "stream_quarantine", folder, "incoming_files")
+    base = _stream_dir(spark, "stream_quarantine", folder, "archives")
     archives = src.read_table(spark, folder, "archives")
     files = incoming_stream(spark, folder).dropDuplicates(["file_id"])
     schema = "file_id bigint, uri string, bad boolean, reason string"
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_files(batch, archives)
+        checked = validate_files(batch, archives).persist()
         _write_batch_partition(checked.where(~F.col("bad")), f"{base}/clean", batch_id)
         _write_batch_partition(checked.where(F.col("bad")), f"{base}/quarantine", batch_id)
+        checked.unpersist()
 
     _run(files, base, route)
     return _read_batches(spark, f"{base}/clean", schema).unionByName(
@@ -203,7 +197,7 @@ def stream_assign_incoming(spark: SparkSession, folder: str) -> DataFrame:
 
     The model is loaded once before the stream starts and stays fixed.
     """
-    base = _stream_dir(spark, "stream_assign", folder, "archive_files", "incoming_files")
+    base = _stream_dir(spark, "stream_assign", folder, "archive_files", "stop_words")
     model = saved_tree(spark, folder)
     stops = stop_words(spark, folder)
     files = incoming_stream(spark, folder).dropDuplicates(["file_id"])
