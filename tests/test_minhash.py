@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from topictree.operators.minhash import near_duplicate_pairs
+from topictree.operators.minhash import candidate_pairs, near_duplicate_pairs
 from topictree.plans.corpus import near_duplicate_minhash
 
 
@@ -56,3 +56,15 @@ def test_job_finds_every_close_pair_of_the_corpus(spark, small_dir):
             assert pair in got
     for pair, s in got.items():
         assert pair in truth and abs(s - truth[pair]) <= 0.1 and s >= 0.8
+
+
+def test_close_pairs_become_candidates_and_distant_ones_do_not(spark):
+    rows = []
+    for i in range(300):
+        # 95 of 105 words in common, and 20 of 100.
+        close, far = [f"c{i}-{k}" for k in range(105)], [f"f{i}-{k}" for k in range(100)]
+        rows += [(f"close{i}a", close[:100]), (f"close{i}b", close[5:]), (f"far{i}a", far[:60]), (f"far{i}b", far[40:])]
+    pairs = candidate_pairs(spark.createDataFrame(rows, "rep string, tokens array<string>")).collect()
+    assert all(p.rep_a[:-1] == p.rep_b[:-1] for p in pairs)
+    assert sum(p.rep_a.startswith("close") for p in pairs) == 300
+    assert sum(p.rep_a.startswith("far") for p in pairs) < 10
