@@ -196,3 +196,28 @@ def test_incoming_topic_shift_counts_each_new_file_once_in_its_first_week(spark,
         archive[r.cluster_id] = archive.get(r.cluster_id, 0) + 1
     n = sum(archive.values())
     assert all(r.archive_share == pytest.approx(archive.get(r.cluster_id, 0) / n) for r in rows)
+
+
+def test_exemplars_are_the_nearest_documents(spark, small_dir):
+    from topictree.plans import tree
+
+    docs: dict = {}
+    for r in tree.folder_scored(spark, small_dir).select("cluster_id", "subcluster_id", "uri", "sub_distance").collect():
+        docs.setdefault((r.cluster_id, r.subcluster_id), []).append((r.sub_distance**0.5, r.uri))
+    got: dict = {}
+    for r in sorted(tree.topic_exemplars(spark, small_dir).collect(), key=lambda r: r.rank):
+        got.setdefault((r.cluster_id, r.subcluster_id), []).append((r.distance, r.uri))
+    assert got == {leaf: sorted(members)[:5] for leaf, members in docs.items()}
+
+
+def test_drift_counts_every_dated_file_once(spark, small_dir):
+    from topictree.plans import tree
+
+    both = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("archive_files", "incoming_files")]
+    dated = {r.file_id for t in both for r in t.where("modified_at IS NOT NULL").select("file_id").collect()}
+    rows = tree.topic_drift_by_month(spark, small_dir).collect()
+    assert sum(r.n_files for r in rows) == len(dated)
+    months = {r.month: 0.0 for r in rows}
+    for r in rows:
+        months[r.month] += r.share
+    assert all(v == pytest.approx(1.0) for v in months.values())

@@ -9,15 +9,17 @@ weighted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topictree.functions.text import clean_text, tokenize
 from topictree.operators.cooccurrence import cooccurrence
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.neighbours import top_neighbours
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels, topic_term_weights
-from topictree.plans.corpus import document_tokens, documents_ctes_sql
+from topictree.plans.corpus import READ_TEXT_CORPUS_SQL, archive_files, document_tokens, documents_ctes_sql, stop_words
+from topictree.session import cut_lineage
 from topictree.sources import files as src
 
 VOCAB_SIZE = 200
@@ -25,6 +27,7 @@ MIN_DF = 10
 ARCHIVE_VOCAB_SIZE = 150
 ARCHIVE_MIN_DF = 5
 TOP_TERMS = 10
+PHRASE_MIN_DF = 10
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
@@ -54,6 +57,40 @@ def corpus_features(spark: SparkSession, folder: str, *columns: str, normalize:
     return featurize(tokens, vocabulary_index(vocab), keep=["file_id", *columns], normalize=normalize)
 
 
+# -- phrases -----------------------------------------------------------------------
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of neighbouring words that at least 10 documents hold, more often than chance.
+
+    ``(first_word, second_word, n_occurrences, n_docs, lift)``.  ``lift`` is how many
+    times more often the pair occurs than if first and second words were drawn apart.
+    Stop words and deleted short words separate their neighbours.
+    """
+    stops = stop_words(spark, folder)
+    # Cleaned on the scan's partitions, before each path's newest version is chosen.
+    files = archive_files(spark, folder).withColumn("content", clean_text("content"))
+    docs = src.read_text_corpus(files).select("doc_id", tokenize("text").alias("words"))
+
+    def telling(word: Column) -> Column:
+        return word.isNotNull() & (word != "") & ~word.isin(stops)
+
+    pairs = F.transform(
+        "words", lambda w, i: F.struct(w.alias("first_word"), F.get(F.col("words"), i + 1).alias("second_word"))
+    )
+    pairs = F.filter(pairs, lambda p: telling(p["first_word"]) & telling(p["second_word"]))
+    by_doc = docs.select("doc_id", F.explode(pairs).alias("pair")).groupBy("doc_id", "pair").agg(F.count("*").alias("n"))
+    counts = cut_lineage(
+        by_doc.groupBy("pair").agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_docs")).select("pair.*", "n_occurrences", "n_docs")
+    )
+    firsts = counts.groupBy("first_word").agg(F.sum("n_occurrences").cast("double").alias("n_first"))
+    seconds = counts.groupBy("second_word").agg(F.sum("n_occurrences").cast("double").alias("n_second"))
+    total = float(counts.agg(F.sum("n_occurrences")).first()[0] or 0)
+    lift = F.col("n_occurrences") * F.lit(total) / (F.col("n_first") * F.col("n_second"))
+    phrases = counts.where(F.col("n_docs") >= PHRASE_MIN_DF).join(firsts, "first_word").join(seconds, "second_word")
+    return phrases.select("first_word", "second_word", "n_occurrences", "n_docs", lift.alias("lift")).where("lift > 1")
+
+
 # -- vocabulary and weights ------------------------------------------------------
 
 
@@ -418,3 +455,22 @@ APPROX_DOC_FREQ_SQL = f"WITH {term_stats_ctes_sql()} SELECT term, doc_freq FROM
 
 APPROX_TOP_TERMS_SQL = f"""WITH {term_stats_ctes_sql()}
 SELECT term, corpus_freq FROM stats ORDER BY corpus_freq DESC, term LIMIT {VOCAB_SIZE}"""
+
+CORPUS_PHRASES_SQL = f"""
+WITH {documents_ctes_sql()},
+newest AS ({READ_TEXT_CORPUS_SQL}),
+pairs AS (
+  SELECT newest.doc_id, words[i] AS first_word, words[i + 1] AS second_word
+  FROM newest JOIN tok ON tok.file_id = newest.file_id, unnest(range(1, len(words))) AS places(i)),
+kept AS (
+  SELECT * FROM pairs
+  WHERE first_word <> '' AND second_word <> ''
+    AND first_word NOT IN (SELECT word FROM stop_words) AND second_word NOT IN (SELECT word FROM stop_words)),
+counts AS (
+  SELECT first_word, second_word, count(*) AS n_occurrences, count(DISTINCT doc_id) AS n_docs FROM kept GROUP BY ALL),
+lifts AS (
+  SELECT *, n_occurrences::DOUBLE * sum(n_occurrences) OVER ()
+            / (sum(n_occurrences) OVER (PARTITION BY first_word) * sum(n_occurrences) OVER (PARTITION BY second_word)::DOUBLE) AS lift
+  FROM counts)
+SELECT first_word, second_word, n_occurrences, n_docs, lift FROM lifts WHERE n_docs >= 10 AND lift > 1
+"""

@@ -35,6 +35,7 @@ from topictree.functions.paths import is_hidden
 from topictree.operators.preprocess import preprocess
 
 TOP_TERMS = 10
+EXEMPLARS = 5
 PREVIEW_ROWS = 20
 CHOOSE_K = tuple(range(2, 11))
 STABILITY_RUNS = 5
@@ -460,11 +461,11 @@ def assign_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def topic_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each level-1 topic among the files modified in each month.
 
-    Archived files take their topic from the file-corpus tree, incoming files
-    from the saved folder tree.
+    One tree, fitted on the archived files, serves both: incoming files are placed
+    among its topics and change nothing in it.
     """
     archived = file_scored(spark, folder)
-    model = saved_tree(spark, folder)
+    model = file_tree(spark, folder)
     incoming = src.spread(src.read_table(spark, folder, "incoming_files"))
     new = model.assign_level1(incoming_tokens(incoming, stop_words(spark, folder)), "file_id", keep=["modified_at"])
     both = archived.select("file_id", "modified_at", "cluster_id").unionByName(
@@ -534,6 +535,20 @@ def archive_topic_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_exemplars(spark: SparkSession, folder: str) -> DataFrame:
+    """The five documents nearest the centre of each subtopic, to read when naming it.
+
+    ``(cluster_id, subcluster_id, rank, uri, distance)`` with the Euclidean distance
+    in the features refitted inside the cluster; ties go by uri.
+    """
+    docs = folder_scored(spark, folder).select(
+        "cluster_id", "subcluster_id", "uri", F.sqrt("sub_distance").alias("distance")
+    )
+    nearest = Window.partitionBy("cluster_id", "subcluster_id").orderBy("distance", "uri")
+    ranked = docs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= EXEMPLARS)
+    return ranked.select("cluster_id", "subcluster_id", "rank", "uri", "distance")
+
+
 def leaf_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """One row per leaf of the folder tree: size, five-word label and the ten
     heaviest terms of its centroid in the parent's refitted vocabulary.
