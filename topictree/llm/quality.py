@@ -138,19 +138,20 @@ class LineField:
         return np.bincount(text, good * size, len(raws)) / np.bincount(text, size, len(raws))
 
 
-def fit_field(raws: list[bytes], good: np.ndarray, penalty: float = 0.02, steps: int = 300) -> LineField:
+def fit_field(texts: list[str], good: np.ndarray, penalty: float = 0.02, steps: int = 300) -> LineField:
     """Learn from whole texts that are good or bad, by gradient ascent on the likelihood (Adam)."""
     n_features = 31
     theta = np.zeros(n_features + 4)
-    if len(raws):
-        x, _, n_lines = line_features(raws)
+    if len(texts):
+        parts = [line_features(raws) for _, raws in slices(texts)]
+        x, n_lines = (np.concatenate([p[i] for p in parts]) for i in (0, 2))
         label = np.repeat(good.astype(int), n_lines)
         seen = np.zeros((2, 2))
         np.add.at(seen, (good.astype(int), good.astype(int)), n_lines - 1)
         mean, spread = np.zeros_like(theta), np.zeros_like(theta)
         for step in range(1, steps + 1):
             p, changes = marginals(np.clip(x @ theta[:n_features], -60, 60), theta[n_features:].reshape(2, 2), n_lines)
-            slope = np.concatenate([x.T @ (label - p), (seen - changes).ravel()]) / len(raws) - penalty * theta
+            slope = np.concatenate([x.T @ (label - p), (seen - changes).ravel()]) / len(texts) - penalty * theta
             mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
             theta = theta + 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
     return LineField(theta[:n_features], theta[n_features:].reshape(2, 2))
@@ -169,8 +170,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000, longe
     chosen = marked.withColumn("place", place).where(F.col("place") <= per_class).select("doc_id", "quality")
     texts = docs.where(F.length("text") <= longest).select("doc_id", "text")
     sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()  # 2 * per_class ids
-    raws = [t.encode("utf-8", "replace") for t in sample["text"]]
-    return fit_field(raws, sample["quality"].to_numpy(int) == 1)
+    return fit_field(list(sample["text"]), sample["quality"].to_numpy(int) == 1)
 
 
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
