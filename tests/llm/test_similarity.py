@@ -42,7 +42,7 @@ def built_texts():
             for changes in range(8):
                 texts.append(" ".join(words))
                 words = list(words)
-                words[draw.randrange(n)] = word()
+                words[draw.randrange(len(words))] = word()
                 if changes % 3 == 2:
                     words = words[: -max(1, n // 30)]
     passage = [word() for _ in range(40)]
