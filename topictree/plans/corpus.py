@@ -155,20 +155,23 @@ def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per uri: versions, first and last modification, newest version, and
     whether its text ever changed.
 
-    One aggregation keyed by uri.  Repeated deliveries are exact copies, so the
-    minimum and maximum content over all rows equal those over the versions;
-    comparing them (plus null against non-null) tells whether the text changed
-    without collecting any uri's versions into a list.
+    One aggregation keyed by uri.  Texts are hashed on the scan, so no text is
+    shuffled.  Repeated deliveries are exact copies, so the smallest and largest
+    digest over all rows equal those over the versions; comparing them (plus null
+    against non-null) tells whether the text changed without collecting any uri's
+    versions into a list.
     """
-    files = src.read_table(spark, folder, "archive_files")
+    files = src.read_table(spark, folder, "archive_files").select(
+        "uri", "file_id", "modified_at", "ingested_at", F.sha2("content", 256).alias("digest")
+    )
     agg = files.groupBy("uri").agg(
         F.count_distinct("file_id").alias("n_versions"),
         F.min("modified_at").alias("first_modified"),
         F.max("modified_at").alias("last_modified"),
         F.max_by("file_id", src.version_order()).alias("latest_file_id"),
-        F.min("content").alias("_lo"),
-        F.max("content").alias("_hi"),
-        F.count("content").alias("_n_content"),
+        F.min("digest").alias("_lo"),
+        F.max("digest").alias("_hi"),
+        F.count("digest").alias("_n_content"),
         F.count(F.lit(1)).alias("_n_rows"),
     )
     changed = (F.col("_lo") != F.col("_hi")) | (
@@ -196,15 +199,21 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 # -- duplicates ----------------------------------------------------------------
 
 
-def _groups_by_key(docs: DataFrame, key: F.Column) -> DataFrame:
-    """Documents sharing ``key`` with at least one other: ``(doc_id, group_id, group_size)``.
+def _groups_by_key(files: DataFrame, key: F.Column) -> DataFrame:
+    """Visible documents sharing ``key`` with at least one other: ``(doc_id, group_id, group_size)``.
 
-    The key is hashed to SHA-256 first, so the shuffle carries a 64-character
-    digest instead of the text.  Group sizes come from a partial aggregation,
-    so a text copied a million times costs one row per task before the shuffle;
-    the join back to the members is left to the planner (AQE splits a skewed key).
+    ``key`` is worked out from ``content``; documents with a null or empty key are left
+    out.  It is hashed on the scan, so the shuffles carry a 64-character digest instead
+    of the text.  Group sizes come from a partial aggregation, so a text copied a
+    million times costs one row per task before the shuffle; the join back to the
+    members is left to the planner (AQE splits a skewed key).
     """
-    keyed = docs.select("doc_id", F.sha2(key, 256).alias("_key"))
+    rows = files.where(~is_hidden("uri")).select(
+        F.col("uri").alias("doc_id"), "file_id", "modified_at", "ingested_at",
+        F.when(key != "", F.sha2(key, 256)).alias("digest"),
+    )
+    keyed = rows.groupBy("doc_id").agg(F.max_by("digest", src.version_order()).alias("_key"))
+    keyed = keyed.where(F.col("_key").isNotNull())
     groups = (
         keyed.groupBy("_key")
         .agg(F.count(F.lit(1)).alias("group_size"), F.min("doc_id").alias("group_id"))
@@ -215,8 +224,7 @@ def _groups_by_key(docs: DataFrame, key: F.Column) -> DataFrame:
 
 def exact_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Visible documents whose whole text equals another document's."""
-    corpus = src.read_text_corpus(archive_files(spark, folder)).where(F.col("text") != "")
-    return _groups_by_key(corpus, F.col("text"))
+    return _groups_by_key(archive_files(spark, folder), F.col("content"))
 
 
 def near_duplicate_key(text: F.Column | str) -> F.Column:
@@ -226,9 +234,7 @@ def near_duplicate_key(text: F.Column | str) -> F.Column:
 
 def near_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Visible documents that become identical after cleaning."""
-    corpus = src.read_text_corpus(archive_files(spark, folder))
-    keyed = corpus.select("doc_id", near_duplicate_key("text").alias("key")).where(F.col("key") != "")
-    return _groups_by_key(keyed, F.col("key"))
+    return _groups_by_key(archive_files(spark, folder), near_duplicate_key("content"))
 
 
 MINHASH_MIN_WORDS = 5
@@ -315,7 +321,7 @@ def validate_files(files: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def _version_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
+def version_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
     """A folder for what ``job`` makes of this version of the tables."""
     paths = [src.table_path(folder, t) for t in tables]
     return job_dir(spark, job, *paths, input_version(spark, *paths))
@@ -329,7 +335,7 @@ def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = archive_files(spark, folder)
     checked = src.distinct_files(validate_files(files, src.read_table(spark, folder, "archives")))
-    base = _version_dir(spark, "quarantine", folder, "archive_files", "archives")
+    base = version_dir(spark, "quarantine", folder, "archive_files", "archives")
     clean = write_once(checked.where(~F.col("bad")), f"{base}/clean")
     return clean.unionByName(write_once(checked.where(F.col("bad")), f"{base}/quarantine"))
 
@@ -346,7 +352,7 @@ def merged_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     archive = src.read_table(spark, folder, "archive_files")
     incoming = src.read_table(spark, folder, "incoming_files")
-    path = _version_dir(spark, "snapshot", folder, "archive_files", "incoming_files")
+    path = version_dir(spark, "snapshot", folder, "archive_files", "incoming_files")
     return write_once(src.merge_files(archive, incoming), path)
 
 

@@ -19,8 +19,10 @@ from topictree.operators.neighbours import top_neighbours
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels, topic_term_weights
 from topictree.plans.corpus import READ_TEXT_CORPUS_SQL, archive_files, document_tokens, documents_ctes_sql, stop_words
+from topictree.plans.corpus import version_dir
 from topictree.session import cut_lineage
 from topictree.sources import files as src
+from topictree.sources.versions import write_once
 
 VOCAB_SIZE = 200
 MIN_DF = 10
@@ -91,6 +93,30 @@ def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.select("first_word", "second_word", "n_occurrences", "n_docs", lift.alias("lift")).where("lift > 1")
 
 
+# -- search ------------------------------------------------------------------------
+
+
+def archive_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each word stands in each document: ``(term, doc_id, n_occurrences, positions)``.
+
+    Positions count all tokens of a document from 0, so the words of a phrase stand one
+    after another; stop words and empty tokens take a place but are not indexed.  The
+    index is written in the order of its terms, so looking one up reads only the row
+    groups that can hold it.  A frequent term may span several files.
+    """
+    stops = stop_words(spark, folder)
+    # Cleaned on the scan's partitions, before each path's newest version is chosen.
+    files = archive_files(spark, folder).withColumn("content", clean_text("content"))
+    words = src.read_text_corpus(files).select("doc_id", F.posexplode(tokenize("text")).alias("position", "term"))
+    words = words.where((F.col("term") != "") & ~F.col("term").isin(stops))
+    postings = words.groupBy("term", "doc_id").agg(
+        F.sort_array(F.collect_list(F.col("position").cast("long"))).alias("positions")
+    )
+    index = postings.select("term", "doc_id", F.size("positions").cast("long").alias("n_occurrences"), "positions")
+    path = version_dir(spark, "search_index", folder, "archive_files", "stop_words")
+    return write_once(index.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id"), path)
+
+
 # -- vocabulary and weights ------------------------------------------------------
 
 
@@ -474,3 +500,13 @@ lifts AS (
   FROM counts)
 SELECT first_word, second_word, n_occurrences, n_docs, lift FROM lifts WHERE n_docs >= 10 AND lift > 1
 """
+
+ARCHIVE_SEARCH_INDEX_SQL = f"""
+WITH {documents_ctes_sql()},
+newest AS ({READ_TEXT_CORPUS_SQL}),
+places AS (
+  SELECT doc_id, unnest(words) AS term, generate_subscripts(words, 1) - 1 AS position
+  FROM newest JOIN tok ON newest.file_id = tok.file_id)
+SELECT term, doc_id, count(*)::BIGINT AS n_occurrences, list(position ORDER BY position) AS positions
+FROM places, stop_list WHERE term <> '' AND NOT list_contains(stops, term) GROUP BY term, doc_id
+"""

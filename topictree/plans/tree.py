@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topictree.operators.agreement import adjusted_rand_index
+from topictree.operators.agreement import adjusted_rand_index, best_matching
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
@@ -31,7 +31,7 @@ from topictree.plans.terms import collected_vocabulary
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
 from topictree.sources.versions import input_version, is_finished, mark_finished
-from topictree.functions.paths import is_hidden
+from topictree.functions.paths import file_name, is_hidden
 from topictree.operators.preprocess import preprocess
 
 TOP_TERMS = 10
@@ -150,6 +150,24 @@ def cluster_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
+def cluster_text_folder(spark: SparkSession, path: str, stops: list[str], model_path: str) -> DataFrame:
+    """Organise the text files of a folder into 5 topics with 3 subtopics each.
+
+    One row per file, empty ones included: ``(file_name, n_bytes, cluster_id,
+    subcluster_id)`` with the UTF-8 length of its text.  The model replaces the one at
+    ``model_path``, and the level views are registered.
+    """
+    texts = src.read_text_folder(spark, path)
+    docs = texts.select(
+        file_name("doc_id").alias("file_name"), F.octet_length("text").cast("long").alias("n_bytes"), "text"
+    )
+    tokens = preprocess(docs, stops, keep=["file_name", "n_bytes"])
+    model, out = fit_hierarchy(tokens, "file_name", keep=["n_bytes"])
+    model.save(spark, model_path, overwrite=True)
+    register_views(out, "file_name", sorted(model.centers2))
+    return out.select("file_name", "n_bytes", "cluster_id", "subcluster_id")
+
+
 def cluster_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """One row per leaf of the tree: its document count and five-word label."""
     labels = topic_labels(folder_scored(spark, folder), by=["cluster_id", "subcluster_id"])
@@ -431,6 +449,32 @@ def refit_hierarchy_on_merged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{path}/assignments").select("uri", "file_id", "cluster_id", "subcluster_id")
 
 
+def continue_topics_after_refit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which topic of the refitted tree goes on with which topic of the old one.
+
+    One row per old and new level-1 cluster that share files: ``(old_cluster_id,
+    new_cluster_id, n_files, old_share, new_share, continues)``.  Files that the old tree
+    did not know count under a null ``old_cluster_id``.  ``continues`` marks the
+    one-to-one matching that keeps the most files together.
+    """
+    old = folder_scored(spark, folder).select("uri", F.col("cluster_id").alias("old_cluster_id"))
+    new = refit_hierarchy_on_merged(spark, folder).select("uri", F.col("cluster_id").alias("new_cluster_id"))
+    pairs = new.join(old, "uri", "left").groupBy("old_cluster_id", "new_cluster_id")
+    shared = cut_lineage(pairs.agg(F.count("*").alias("n_files")))  # a row per pair of clusters
+    known = shared.where(F.col("old_cluster_id").isNotNull()).collect()
+    continues = F.lit(False)
+    for a, b in sorted(best_matching({(r.old_cluster_id, r.new_cluster_id): r.n_files for r in known})):
+        continues = continues | (F.col("old_cluster_id").eqNullSafe(a) & (F.col("new_cluster_id") == b))
+    old_size = F.sum("n_files").over(Window.partitionBy("old_cluster_id"))
+    new_size = F.sum("n_files").over(Window.partitionBy("new_cluster_id"))
+    return shared.select(
+        "old_cluster_id", "new_cluster_id", "n_files",
+        F.when(F.col("old_cluster_id").isNotNull(), F.col("n_files") / old_size).alias("old_share"),
+        (F.col("n_files") / new_size).alias("new_share"),
+        continues.alias("continues"),
+    )
+
+
 def saved_tree(spark: SparkSession, folder: str) -> HierarchyModel:
     """The saved folder tree, read from its files; it is fitted only if the archive changed since."""
     return HierarchyModel.load(spark, f"{_folder_fit(spark, folder)[1]}/model")

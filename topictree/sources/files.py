@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from topictree.functions.paths import is_hidden
 
 FILE_COLUMNS = ["uri", "file_id", "archive_id", "content", "byte_len", "modified_at", "ingested_at"]
+FOLDER_SPLIT_BYTES = 64 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -99,18 +100,17 @@ def read_text_corpus(files: DataFrame) -> DataFrame:
 
 
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of text files, one row per file with its whole text.
+    """Read a folder of text files, one row per file: its path as ``doc_id`` and its whole ``text``.
 
-    Spark's file reader skips names starting with '_' or '.', decompresses
-    '.gz' files and does not descend into sub-folders unless asked.  It omits
-    zero-byte files, and reports percent-encoded paths.  Invalid UTF-8 bytes
-    become U+FFFD.
+    Names starting with '_' or '.' and sub-folders are skipped, '.gz' files are
+    decompressed, and invalid UTF-8 bytes become U+FFFD.  Spark's table readers leave out
+    files of zero bytes, so the texts come from its reader for whole text files, which
+    needs to be told into how many tasks to split them.
     """
-    df = spark.read.text(path, wholetext=True)
-    return df.select(
-        F.col("_metadata.file_path").alias("doc_id"),
-        F.make_valid_utf8(F.col("value")).alias("text"),
-    )
+    listed = spark.read.format("binaryFile").load(path)
+    total = listed.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total // FOLDER_SPLIT_BYTES + 1)
+    return spark.createDataFrame(spark.sparkContext.wholeTextFiles(path, tasks), "doc_id string, text string")
 
 
 def corpus_table(files: DataFrame) -> DataFrame:
