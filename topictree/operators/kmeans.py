@@ -332,27 +332,3 @@ class GroupedKMeans:
             return KMeansFit(centers=centers, rounds=rounds)
         finally:
             data.unpersist()
-
-
-def kmeans_cost(assigned: DataFrame, by: list[str]) -> DataFrame:
-    """Within-cluster sum of squared distances and document counts per group."""
-    return assigned.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.sum(F.col("distance").cast(SUM_TYPE)).cast("double").alias("cost"),
-    )
-
-
-def fit_dims(index: DataFrame, node_col: str = "node") -> dict[int, int]:
-    """Vocabulary size per node, from a vocabulary index (one row per node)."""
-    return {int(r[node_col]): int(r.dim) for r in index.select(node_col, "dim").collect()}
-
-
-def dense_centers_rows(centers: Mapping[int, np.ndarray], terms: Mapping[int, list[str]]) -> list[tuple]:
-    """``(node, cluster, term, weight)`` rows for every coordinate, zeros included."""
-    rows = []
-    for n, c in sorted(centers.items()):
-        names = terms.get(n) or []
-        for j, row in enumerate(np.asarray(c)):
-            for t, v in enumerate(row):
-                rows.append((int(n), int(j), names[t], float(v)))
-    return rows

@@ -31,8 +31,3 @@ def preprocess(
     if not keep_empty_tokens:
         filtered = F.filter(filtered, lambda t: t != F.lit(""))
     return words.select(*keep, "cleaned", "words", filtered.alias("filtered"))
-
-
-def tokens_of(docs: DataFrame, stop_words: Iterable[str], text_col: str = "text", keep: Iterable[str] = ()) -> DataFrame:
-    """Only the stop-word-filtered tokens of each document, as ``filtered``."""
-    return preprocess(docs, stop_words, text_col, keep).select(*keep, "filtered")
