@@ -3,14 +3,17 @@
 Lines and paragraphs of a text are normalised to lower-case words and compared
 to every template by the Dice coefficient of their distinct word pairs.  Two sets
 can only be alike if their sizes are, so the number of pairs rules out most
-templates before anything is compared.  All of this happens inside the row that
+templates before anything is compared.  Notices that share their line or paragraph
+with other text are found by comparing runs of words anywhere in the text, where
+pairs of a template lie close together.  All of this happens inside the row that
 holds the text; nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,8 +61,12 @@ TEMPLATES: Mapping[str, Sequence[str]] = {
 }
 
 
+def _template_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def _template_pairs(text: str) -> list[str]:
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = _template_words(text)
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
@@ -88,10 +95,40 @@ def _passages(text: Column) -> Column:
     return F.concat(F.split(text, "\n"), paragraphs)
 
 
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), "")
+
+
 def _pairs(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
+    """The pairs of neighbouring words, in order."""
     pair = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.array_distinct(F.slice(pair, 1, F.size(words) - 1))
+    return F.slice(pair, 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+
+def _dice(template: Column, pairs: Column) -> Column:
+    """The likeness of two sets of pairs."""
+    return F.size(F.array_intersect(template, pairs)) * 2.0 / (F.size(template) + F.size(pairs))
+
+
+def _runs(pairs: Column, places: Column, template: list[str], length: int, factor: float) -> Column:
+    """The likeness to a template of each run of words that could be alike to it.
+
+    A run begins and ends with a pair of the template and has at most its ``length`` in
+    words.  ``places`` says where ``pairs`` has pairs of any template.
+    """
+    # An alike run has at least this many of the template's pairs.
+    least = math.ceil(len(template) / factor - 1e-9)
+
+    def compared(at: Column) -> Column:
+        def run(first: Column, n: Column) -> Column:
+            end = first + (length - 2)
+            last = F.array_max(F.filter(F.slice(at, n + 1, length - 1), lambda x: x <= end))
+            held = F.array_distinct(F.slice(pairs, first + 1, last - first + 1))
+            return F.when(F.get(at, n + (least - 1)) <= end, let(held, lambda h: _dice(F.array(*map(F.lit, template)), h)))
+
+        return F.array_compact(F.transform(at, run))
+
+    return let(F.filter(places, lambda i: F.get(pairs, i).isin(template)), compared)
 
 
 def find_licenses(
@@ -99,10 +136,11 @@ def find_licenses(
 ) -> DataFrame:
     """Add ``licenses``, ``license`` and ``license_dice`` to every document.
 
-    ``licenses`` lists each licence that a line or paragraph resembles with a Dice
-    coefficient of at least ``threshold``, as (license, dice), best first and ties by
-    name; the other two columns are its first entry, or null.  Null, empty and
-    unlicensed texts have an empty list.  ``docs`` needs a column text; input columns
+    ``licenses`` lists each licence that a line, a paragraph or a run of words within the
+    text resembles with a Dice coefficient of at least ``threshold``, as (license, dice),
+    best first and ties by name; the other two columns are its first entry, or null.  A
+    run is no longer than the template it is compared to, and begins and ends with one
+    of its word pairs.  Null, empty and unlicensed texts have an empty list.  ``docs`` needs a column text; input columns
     with the new names are replaced, all others are kept.
     """
     docs = without(docs, "licenses", "license", "license_dice")
@@ -122,12 +160,7 @@ def find_licenses(
         )
         scored = F.transform(
             near,
-            lambda o: F.struct(
-                (F.size(F.array_intersect(o["pairs"], pairs)) * 2.0 / (F.size(o["pairs"]) + F.size(pairs))).alias(
-                    "dice"
-                ),
-                o["license"].alias("license"),
-            ),
+            lambda o: F.struct(_dice(o["pairs"], pairs).alias("dice"), o["license"].alias("license")),
         )
         return F.filter(scored, lambda s: s["dice"] >= threshold)
 
@@ -136,15 +169,33 @@ def find_licenses(
     telling = F.regexp_like(text, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(anchors)})(?![\p{{L}}\p{{N}}])"))
     words = F.transform(
         F.when(telling, _passages(text)).otherwise(F.array().cast("array<string>")),
-        lambda p: F.array_remove(F.split(p, r"[^\p{L}\p{N}]+"), ""),
+        _words,
     )
     # A passage needs enough words for the smallest template, and a pair of some template.
-    pairs = F.transform(F.filter(words, lambda w: F.size(w) > least), _pairs)
+    pairs = F.transform(F.filter(words, lambda w: F.size(w) > least), lambda w: F.array_distinct(_pairs(w)))
     pairs = F.filter(
         pairs, lambda p: F.size(p).between(least, most) & F.exists(p, lambda x: x.isin(known_pairs))
     )
     hits = F.flatten(F.transform(pairs, compared))
 
+    def named(license: str) -> Callable[[Column], Column]:
+        return lambda dice: F.struct(dice.alias("dice"), F.lit(license).alias("license"))
+
+    def within(pairs: Column, places: Column) -> Column:
+        found = [
+            F.transform(_runs(pairs, places, _template_pairs(t), len(_template_words(t)), factor), named(name))
+            for name, texts in templates.items()
+            for t in texts
+        ]
+        return F.filter(F.concat(*found), lambda s: s["dice"] >= threshold)
+
+    def anywhere(pairs: Column) -> Column:
+        places = F.array_compact(F.transform(pairs, lambda p, i: F.when(p.isin(known_pairs), i)))
+        return let(places, lambda at: within(pairs, at))
+
+    whole = let(_words(F.when(telling, text).otherwise("")), _pairs)
+    hits = F.concat(hits, let(whole, anywhere))
+
     def best(found: Column) -> Column:
         names = F.array_distinct(F.transform(found, lambda h: h["license"]))
         top = F.transform(
