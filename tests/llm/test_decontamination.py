@@ -41,6 +41,22 @@ def test_a_value_stands_for_one_value_only(spark):
     assert find_leaks(docs, items).collect() == []
 
 
+def test_one_edited_value_does_not_hide_a_copy(spark):
+    # A passage made up for the test, with a name and a year that return.
+    told = "walks along the river|buys bread for her aunt|writes a long letter home|paints the old garden gate".split("|")
+    passage = " ".join(f"On that morning in 1987 our friend Anna {t} and then sings." for t in told)
+    copies = [
+        passage.replace("Anna", "Anne", 1),
+        passage.replace("1987", "1978", 1),
+        passage.replace("Anna", "Ines").replace("Ines", "Inez", 1),
+    ]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = {r.doc_id: r.coverage for r in find_leaks(docs, items).collect()}
+    assert sorted(found) == [0, 1, 2]
+    assert min(found[0], found[1]) > 0.95
+
+
 def test_only_leaking_documents_go(spark):
     docs, items = tables(spark)
     kept = remove_leaks(docs, items)

@@ -15,10 +15,11 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictree.llm.batches import mix
+from topictree.llm.columns import let
 
 WINDOW = 5
 # A window needs this many words that are no placeholders.
@@ -116,13 +117,70 @@ def template_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFr
     return texts.where("text IS NOT NULL").select("key", "text").mapInPandas(find, _WINDOW_ROWS)
 
 
+def _agreeing(places: Column, filled: Column) -> Column:
+    """The ``places`` of windows in which each value of the item stands for one value of the document.
+
+    ``filled`` has the windows with placeholders: at, and values (item, doc).  If a value
+    of the item meets several, its own counts, or else the one in most windows.
+    """
+
+    def checked(swaps: Column) -> Column:
+        items = F.array_distinct(F.transform(swaps, lambda s: s["item"]))
+        return F.when(F.size(items) == F.size(swaps), places).otherwise(let(ranked(swaps), kept))
+
+    def ranked(swaps: Column) -> Column:
+        several = F.filter(swaps, lambda s: F.size(F.filter(swaps, lambda o: o["item"] == s["item"])) > 1)
+        return F.transform(
+            several,
+            lambda s: F.struct(
+                s.alias("swap"),
+                F.struct(
+                    (s["item"] == s["doc"]).alias("own"),
+                    F.size(F.filter(filled, lambda w: F.array_contains(w["values"], s))).alias("windows"),
+                    s["doc"].alias("doc"),
+                ).alias("rank"),
+            ),
+        )
+
+    def kept(several: Column) -> Column:
+        def better(r: Column) -> Column:
+            return F.filter(several, lambda o: (o["swap"]["item"] == r["swap"]["item"]) & (o["rank"] > r["rank"]))
+
+        wrong = F.filter(several, lambda r: F.size(better(r)) > 0)
+        wrong = F.transform(
+            wrong,
+            lambda r: F.struct(r["swap"].alias("swap"), F.exists(better(r), lambda o: o["rank"]["own"]).alias("edited")),
+        )
+        return let(wrong, without_wrong)
+
+    def without_wrong(wrong: Column) -> Column:
+        # One edited place costs its own windows.  A value that was exchanged for several
+        # makes another question, so the words around it don't count either.
+        reach = F.transform(
+            filled,
+            lambda w: F.struct(
+                w["at"].alias("at"),
+                F.array_max(
+                    F.transform(
+                        F.filter(wrong, lambda x: F.array_contains(w["values"], x["swap"])),
+                        lambda x: F.when(x["edited"], 1).otherwise(WINDOW),
+                    )
+                ).alias("reach"),
+            ),
+        )
+        reach = F.filter(reach, lambda r: r["reach"].isNotNull())
+        return let(reach, lambda rs: F.filter(places, lambda p: ~F.exists(rs, lambda r: F.abs(p - r["at"]) < r["reach"])))
+
+    return let(F.array_distinct(F.flatten(F.transform(filled, lambda w: w["values"]))), checked)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> DataFrame:
     """The benchmark items that documents hold: (doc_id, text_hash, item_id, coverage).
 
     A document holds an item if windows they share cover at least ``covered`` of the
-    item's words that lie in any window.  Windows at one distance from each other in
-    both texts count only if each value of the item stands for one value of the
-    document.  Items and documents of fewer than five words, null texts and empty
+    item's words that lie in any window.  Among windows at one distance from each other
+    in both texts, each value of the item stands for one value of the document; windows
+    with another value in its place don't count.  Items and documents of fewer than five words, null texts and empty
     tables give no leaks.  Rows equal in doc_id and text count once, and so do items.
     """
     items = benchmark.where("text IS NOT NULL").select(
@@ -145,13 +203,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> D
     found = template_windows(texts, bits)
     shared = found.join(F.broadcast(known) if small else known, "window")
     values = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
+    values = F.filter(values, lambda v: v["item"] != 0)
     # Everything that is collected lies within one item.
     runs = shared.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("distance")).agg(
         F.collect_set("item_at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(values))).alias("values"),
+        F.collect_set(F.when(F.size(values) > 0, F.struct(F.col("item_at").alias("at"), values.alias("values")))).alias(
+            "filled"
+        ),
     )
-    item_values = F.array_distinct(F.transform("values", lambda v: v["item"]))
-    runs = runs.where(F.size(item_values) == F.size("values"))
+    runs = runs.select("key", "item_key", _agreeing(F.col("places"), F.col("filled")).alias("places"))
     covers = F.array_distinct(
         F.flatten(
             F.transform(
