@@ -57,6 +57,17 @@ def test_one_edited_value_does_not_hide_a_copy(spark):
     assert min(found[0], found[1]) > 0.95
 
 
+def test_items_without_enough_literal_words_are_found_word_by_word(spark):
+    # Items made up for the test.
+    texts = ["Compute 3 x 4 + 5 x 6", "Anna, Peter, Ines, Paul, Maria, Jonas", "2 3 5 7 11 13 17 19", "Name the capital"]
+    docs = [(i, f"Some words before it. {t}. And some behind it, twice: {t}") for i, t in enumerate(texts)]
+    docs += [(10, texts[0].replace("5", "8")), (11, "Peter, Anna, Ines, Paul, Maria, Jonas"), (12, "Name a capital"), (13, "")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate([*texts, "", None])), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.coverage) for r in find_leaks(docs, items).collect())
+    assert found == [(i, i, 1.0) for i in range(len(texts))]
+
+
 def test_only_leaking_documents_go(spark):
     docs, items = tables(spark)
     kept = remove_leaks(docs, items)

@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, names and units of measurement become
 placeholders.  Windows of five template words are joined on their hash.  A window
 says where it lies in the item and in the document, so the values that fill the
 placeholders can be compared: a question whose values were exchanged throughout is
-still that question, but the same value can't stand for two.
+still that question, but the same value can't stand for two.  Items without a window
+of enough literal words are looked for word by word, with their values.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ _WORD, _CAPITAL, _NUMBER, _UNIT, _STOP = range(5)
 # The join is spared windows that fall on an empty bit of this fixed-size map.
 MAP_BITS = 1 << 25
 MAX_BROADCAST_WINDOWS = 500_000
-_WINDOW_ROWS = "key long, at int, window long, slots array<long>"
+_WINDOW_ROWS = "key long, at int, window long, slots array<long>, whole int"
+# Odd, so that it has an inverse among 64-bit numbers.
+_BASE = 0x9E3779B97F4A7C15
 
 
 class _Tokens(dict):
@@ -57,11 +60,9 @@ class _Tokens(dict):
         return found
 
 
-def _windows(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of each window of a text, and the values in the placeholders of every word."""
+def _words(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each word of a text, and the placeholder it becomes or 0."""
     found = np.array([tokens[t] for t in _TOKEN.findall(text)], np.int64)
-    if len(found) < WINDOW:
-        return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     kind, value = found & 7, (found & ~7).view(np.uint64)
     before = np.concatenate([[_STOP], kind[:-1]])
     slot = np.zeros(len(kind), np.uint64)
@@ -69,41 +70,87 @@ def _windows(text: str, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.nda
     slot[(kind == _UNIT) & (before == _NUMBER)] = 2
     slot[(kind == _CAPITAL) & (before != _STOP)] = 3
     words = kind != _STOP
-    slot, value = slot[words], value[words]
+    return value[words], slot[words]
+
+
+def _windows(value: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of each template window."""
     n = len(slot) - WINDOW + 1
     if n < 1:
-        return np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return np.zeros(0, int), np.zeros(0, np.uint64)
     template = np.where(slot > 0, slot, value)
-    hashed, literals = np.zeros(n, np.uint64), np.zeros(n, int)
-    for k in range(WINDOW):
-        hashed = mix(hashed + template[k : k + n])
-        literals += slot[k : k + n] == 0
-    at = np.flatnonzero(literals >= LITERALS)
-    return at, hashed[at], np.where(slot > 0, value, np.uint64(0))
+    hashed = template[:n]
+    for k in range(1, WINDOW):
+        hashed = hashed * np.uint64(_BASE) + template[k : k + n]
+    filled = np.concatenate([[0], np.cumsum(slot > 0)])
+    at = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERALS)
+    return at, mix(hashed[at])
+
+
+def _sequences(value: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
+    """The distinct hashes of all runs of words of each length, values included."""
+    lengths = [length for length in lengths if length <= len(value)]
+    if not lengths:
+        return
+    powers = np.full(len(value), _BASE, np.uint64)
+    inverse = np.full(len(value), pow(_BASE, -1, 1 << 64), np.uint64)
+    powers[0] = inverse[0] = 1
+    powers, inverse = np.cumprod(powers), np.cumprod(inverse)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(value) * powers)])
+    for length in lengths:
+        run = (sums[length:] - sums[:-length]) * inverse[: len(value) - length + 1]
+        yield np.unique(mix(run + np.uint64(length)))
+
+
+def item_windows(items: DataFrame) -> DataFrame:
+    """All template windows of ``items`` (key, text); an item without any is one window as a whole.
+
+    Columns: key, at (place of the first word), window (hash), slots (the value of each
+    word that is a placeholder, 0 for the others) and whole (the number of words of an
+    item that is one window, or 0).
+    """
+    return _find_windows(items, None, [])
 
 
-def template_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFrame:
-    """All template windows of ``texts`` (key, text), or those whose bit is set.
+def document_windows(docs: DataFrame, bits: np.ndarray, lengths: list[int]) -> DataFrame:
+    """The windows of ``docs`` (key, text) whose bit is set, also those of ``lengths`` words."""
+    return _find_windows(docs, bits, lengths).drop("whole")
 
-    Columns: key, at (place of the first word), window (hash) and slots (the value of
-    each word that is a placeholder, 0 for the others).
-    """
+
+def _find_windows(texts: DataFrame, bits: np.ndarray | None, lengths: list[int]) -> DataFrame:
+    def known(window: np.ndarray) -> np.ndarray:
+        bit = window % np.uint64(MAP_BITS)
+        return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _Tokens()
         for batch in batches:
-            keys, places, hashes, slots = [], [], [], []
+            keys, places, hashes, slots, wholes = [], [], [], [], []
+
+            def add(key: int, at: np.ndarray, window: np.ndarray, values: np.ndarray, whole: int) -> None:
+                keys.append(np.full(len(at), key))
+                places.append(at)
+                hashes.append(window.view(np.int64))
+                slots.extend(values.view(np.int64))
+                wholes.append(np.full(len(at), whole))
+
             for key, text in zip(batch["key"], batch["text"]):
-                at, window, values = _windows(text, tokens)
-                if bits is not None and len(at):
-                    bit = window % np.uint64(MAP_BITS)
-                    hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                value, slot = _words(text, tokens)
+                at, window = _windows(value, slot)
+                whole = _sequences(value, lengths)
+                if bits is not None:
+                    hit = known(window)
                     at, window = at[hit], window[hit]
+                    whole = (w[known(w)] for w in whole)
+                elif not len(at):
+                    whole = _sequences(value, [len(value)] if len(value) else [])
                 if len(at):
-                    keys.append(np.full(len(at), key))
-                    places.append(at)
-                    hashes.append(window.view(np.int64))
-                    slots.extend(values.view(np.int64)[at[:, None] + np.arange(WINDOW)])
+                    values = np.where(slot > 0, value, np.uint64(0))
+                    add(key, at, window, values[at[:, None] + np.arange(WINDOW)], 0)
+                for window in whole:
+                    if len(window):
+                        none = np.zeros((len(window), WINDOW), np.uint64)
+                        add(key, np.zeros(len(window), int), window, none, len(value))
             if keys:
                 yield pd.DataFrame(
                     {
@@ -111,6 +158,7 @@ def template_windows(texts: DataFrame, bits: np.ndarray | None = None) -> DataFr
                         "at": np.concatenate(places),
                         "window": np.concatenate(hashes),
                         "slots": slots,
+                        "whole": np.concatenate(wholes),
                     }
                 )
 
@@ -180,14 +228,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> D
     A document holds an item if windows they share cover at least ``covered`` of the
     item's words that lie in any window.  Among windows at one distance from each other
     in both texts, each value of the item stands for one value of the document; windows
-    with another value in its place don't count.  Items and documents of fewer than five words, null texts and empty
-    tables give no leaks.  Rows equal in doc_id and text count once, and so do items.
+    with another value in its place don't count.  An item without a window of enough
+    literal words, such as one of fewer than five words, is held by documents that have
+    all its words and values in a row.  Texts without a word, null texts and empty tables
+    give no leaks.  Rows equal in doc_id and text count once, and so do items.
     """
     items = benchmark.where("text IS NOT NULL").select(
         "item_id", F.xxhash64("item_id", "text").alias("key"), "text"
     )
-    known = template_windows(items).select(
-        F.col("key").alias("item_key"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots")
+    known = item_windows(items).select(
+        F.col("key").alias("item_key"), F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"), "whole"
     )
     known = known.dropDuplicates(["item_key", "item_at"]).persist()
     bits = np.zeros(MAP_BITS // 8, np.uint8)
@@ -200,7 +250,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> D
     small = known.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS
 
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
-    found = template_windows(texts, bits)
+    lengths = [r.whole for r in known.where("whole > 0").select("whole").distinct().collect()]
+    found = document_windows(texts, bits, lengths)
     shared = found.join(F.broadcast(known) if small else known, "window")
     values = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     values = F.filter(values, lambda v: v["item"] != 0)
