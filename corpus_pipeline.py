@@ -12,8 +12,14 @@ from topictree.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that are in no language: those without a text or a letter."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    """Leave out documents that are in no language: those without a text or a letter.
+
+    If no document says its language, there is none to tell apart and only the letters count.
+    """
+    model = language.fit_languages(docs)
+    if not model.families:
+        return language.with_letters(docs)
+    found = language.identify_languages(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 

@@ -137,6 +137,16 @@ def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 200_0
     return LanguageModel({f: fit_machine(x, of_family == f) for f in members}, pairs, members)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text has a letter of any script."""
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t is not None and LETTER.search(t) is not None).astype(bool)
+
+    return docs.where(has_letter("text"))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every document.
 
