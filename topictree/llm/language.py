@@ -8,6 +8,7 @@ seen as hashed counts of the two to four bytes that follow each other in words.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 from topictree.llm.batches import joined, slices
 from topictree.llm.columns import held_out, without
+from topictree.llm.vectors import with_small
+from topictree.session import cut_lineage
 
 # Languages that are not listed form a family of their own.
 FAMILIES = {
@@ -111,20 +114,10 @@ class LanguageModel:
         return lang, 1 / (1 + np.exp(-2 * np.clip(sure, -20, 20)))
 
 
-def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 200_000) -> LanguageModel:
-    """Learn from the texts and non-null langs of ``docs``.
-
-    At most ``per_language`` documents of each language are used, chosen by hash among
-    those of at most ``longest`` characters.
-    """
-    usable = docs.where(F.col("lang").isNotNull() & (F.length("text").between(1, longest)))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= per_language)
-    # A bounded number of ids, so the texts stay where they are.
-    sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "text").toPandas()
-    parts = [features(raws) for _, raws in slices([t.lower() for t in sample["text"]], ROWS)]
+def _model(langs: np.ndarray, texts: list[str]) -> LanguageModel:
+    """The machines that tell the languages of some texts apart."""
+    parts = [features(raws) for _, raws in slices([t.lower() for t in texts], ROWS)]
     x = np.concatenate([np.zeros((0, FEATURES), np.float32), *parts])
-    langs = sample["lang"].to_numpy(object)
     members: dict[str, list[str]] = {}
     for lang in sorted(set(langs)):
         members.setdefault(family(lang), []).append(lang)
@@ -137,6 +130,30 @@ def fit_languages(docs: DataFrame, per_language: int = 800, longest: int = 200_0
     return LanguageModel({f: fit_machine(x, of_family == f) for f in members}, pairs, members)
 
 
+def fit_languages(docs: DataFrame, per_language: int = 800, most: int = 4800, longest: int = 20_000) -> LanguageModel:
+    """Learn from the texts and non-null langs of ``docs``.
+
+    At most ``per_language`` documents of each language and about ``most`` in all are
+    used, chosen by hash among those of at most ``longest`` characters.
+    """
+    usable = docs.where(F.col("lang").isNotNull() & (F.length("text").between(1, longest)))
+    counts = cut_lineage(usable.groupBy("lang").agg(F.count("*").alias("n")))
+    each = max(1, min(per_language, most // max(1, counts.count())))
+    # Few more than needed are ranked, however many documents a language has.
+    draw = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    few = with_small(usable.select("doc_id", "lang"), counts, ["lang"]).where(draw * F.col("n") <= 1.5 * each + 20)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= each)
+    # A bounded number of ids, so the texts stay where they are.
+    sample = usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"model": [pickle.dumps(_model(rows["lang"].to_numpy(object), list(rows["text"])))]})
+
+    found = sample.select("lang", "text", F.lit(0).alias("all")).groupBy("all").applyInPandas(fit, "model binary").first()
+    return pickle.loads(found["model"]) if found else LanguageModel({}, {}, {})
+
+
 def with_letters(docs: DataFrame) -> DataFrame:
     """The documents whose text has a letter of any script."""
 
