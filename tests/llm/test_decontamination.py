@@ -37,8 +37,12 @@ def test_items_are_found_in_every_form(spark):
 
 def test_a_value_stands_for_one_value_only(spark):
     _, items = tables(spark)
-    docs = spark.createDataFrame([(1, MIXED_VALUES, "")], SCHEMA)
-    assert find_leaks(docs, items).collect() == []
+    longer = MIXED_VALUES.replace("to Anna and", "to Anna today and")
+    docs = [(1, MIXED_VALUES, ""), (2, longer, ""), (3, ITEM.replace("to Anna and", "to Anna today and"), "")]
+    # Two copies with different values don't contradict each other.
+    docs += [(4, f"{OTHER_VALUES} {ITEM.replace('12', '77')}", "")]
+    found = find_leaks(spark.createDataFrame(docs, SCHEMA), items).collect()
+    assert sorted(r.doc_id for r in found) == [3, 4]
 
 
 def test_one_edited_value_does_not_hide_a_copy(spark):

@@ -16,7 +16,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topictree.llm.batches import mix
@@ -165,6 +165,21 @@ def _find_windows(texts: DataFrame, bits: np.ndarray | None, lengths: list[int])
     return texts.where("text IS NOT NULL").select("key", "text").mapInPandas(find, _WINDOW_ROWS)
 
 
+def _one_alignment(runs: Column) -> Column:
+    """The runs of a passage, largest first, as one; a place counts where the largest run has it.
+
+    Phrases that return within an item also match each other, which says nothing.
+    """
+
+    def added(all_runs: Column, run: Column) -> Column:
+        new = F.filter(run["filled"], lambda w: ~F.array_contains(all_runs["places"], w["at"]))
+        places = F.array_union(all_runs["places"], run["places"])
+        return F.struct(places.alias("places"), F.concat(all_runs["filled"], new).alias("filled"))
+
+    nothing = F.struct(*[F.slice(runs[0][c], 1, 0).alias(c) for c in ("places", "filled")])
+    return F.aggregate(runs, nothing, added)
+
+
 def _agreeing(places: Column, filled: Column) -> Column:
     """The ``places`` of windows in which each value of the item stands for one value of the document.
 
@@ -222,13 +237,25 @@ def _agreeing(places: Column, filled: Column) -> Column:
     return let(F.array_distinct(F.flatten(F.transform(filled, lambda w: w["values"]))), checked)
 
 
+def _contested(filled: Column) -> Column:
+    """Whether a value of the item was exchanged for several values, none of which clearly prevails."""
+    swaps = F.flatten(F.transform(filled, lambda w: F.array_distinct(w["values"])))
+
+    def lost(all_swaps: Column, item: Column) -> Column:
+        docs = F.transform(F.filter(all_swaps, lambda s: s["item"] == item), lambda s: s["doc"])
+        most = F.array_max(F.transform(F.array_distinct(docs), lambda d: F.size(F.filter(docs, lambda x: x == d))))
+        return ~F.array_contains(docs, item) & (4 * most < 3 * F.size(docs))
+
+    return let(swaps, lambda found: F.exists(F.array_distinct(F.transform(found, lambda s: s["item"])), lambda i: lost(found, i)))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> DataFrame:
     """The benchmark items that documents hold: (doc_id, text_hash, item_id, coverage).
 
     A document holds an item if windows they share cover at least ``covered`` of the
-    item's words that lie in any window.  Among windows at one distance from each other
-    in both texts, each value of the item stands for one value of the document; windows
-    with another value in its place don't count.  An item without a window of enough
+    item's words that lie in any window.  Within one passage of the document, each value
+    of the item stands for one value of the document, also where words were put in between;
+    windows with another value in its place don't count.  An item without a window of enough
     literal words, such as one of fewer than five words, is held by documents that have
     all its words and values in a row.  Texts without a word, null texts and empty tables
     give no leaks.  Rows equal in doc_id and text count once, and so do items.
@@ -262,7 +289,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> D
             "filled"
         ),
     )
-    runs = runs.select("key", "item_key", _agreeing(F.col("places"), F.col("filled")).alias("places"))
+    # Words put in or left out shift what follows; another copy lies about an item's length away.
+    along = Window.partitionBy("key", "item_key").orderBy("distance")
+    apart = F.col("distance") - F.lag("distance").over(along) > F.col("words") / 2
+    runs = runs.join(length, "item_key").withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+    runs = runs.withColumn("kept", _agreeing(F.col("places"), F.col("filled")))
+    runs = runs.withColumn("passage", F.sum("apart").over(along)).groupBy("key", "item_key", "passage")
+    run = F.struct((-F.size("places")).alias("rank"), "distance", "places", "filled")
+    runs = runs.agg(
+        _one_alignment(F.array_sort(F.collect_list(run)))["filled"].alias("aligned"),
+        F.flatten(F.collect_list("kept")).alias("places"),
+    )
+    runs = runs.where(~_contested(F.col("aligned"))).select("key", "item_key", "places")
     covers = F.array_distinct(
         F.flatten(
             F.transform(
