@@ -3,7 +3,9 @@
 import random
 import re
 
-from topictree.llm.similarity import keep_one_per_class, near_duplicate_classes
+import numpy as np
+
+from topictree.llm.similarity import keep_one_per_class, near_duplicate_classes, outline
 
 SCHEMA = "doc_id long, text string, SET_ID string"
 
@@ -68,3 +70,29 @@ def test_one_of_each_class_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_outlines_differ_in_no_more_places_than_their_sets():
+    draw = np.random.default_rng(1)
+    for n in (1, 7, 8, 40, 130, 2000):
+        one = draw.integers(0, 1 << 63, n, dtype=np.uint64)
+        for changed in (0, n // 8, n // 2):
+            other = np.concatenate([one[changed:], draw.integers(0, 1 << 63, changed, dtype=np.uint64)])
+            a, b = outline(one), outline(other)
+            assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= 2 * changed
+
+
+def test_a_large_group_of_texts_that_are_almost_similar_enough(spark):
+    """Made-up texts that share a core and differ by a little more or less than a link allows."""
+    draw = random.Random(8)
+    core = [f"c{i}" for i in range(100)]
+    texts = []
+    for _ in range(120):
+        words = list(core)
+        for _ in range(draw.choice([1, 2, 3, 4])):
+            words[draw.randrange(100)] = f"x{draw.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame([(i, t, "mine") for i, t in rows], SCHEMA)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_classes(docs).collect()}
+    assert got == compared(rows)

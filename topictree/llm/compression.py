@@ -136,7 +136,8 @@ def compress_vectors(vectors: DataFrame, vector: str = "embedding") -> tuple[Dat
         first = first.union(rows.where("vec_id IS NULL"))
     first = first.groupBy("vec_id").agg(F.min("numbers").alias("numbers")).orderBy(F.asc_nulls_last("vec_id")).collect()
     if not first:
-        return rows.select("vec_id", "label", F.array().cast("array<int>").alias("codes"), F.lit(0).cast("long").alias("error")), np.zeros((PARTS, 0, 0), np.int64)
+        none = rows.selectExpr("vec_id", "label", "CAST(array() AS array<int>) AS codes", "0L AS error")
+        return none, np.zeros((PARTS, 0, 0), np.int64)
     codebooks = np.stack(np.split(np.array([r.numbers for r in first], np.int64), PARTS, axis=1))
     rows = rows.select("*", F.array_repeat(F.lit(0), PARTS).alias("codes"), F.lit(0).cast("long").alias("error"))
     for _ in range(ROUNDS):

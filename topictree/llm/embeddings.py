@@ -171,12 +171,14 @@ def _indexed(vectors: DataFrame, index: Index) -> DataFrame:
                 batch = whole.slice(first, 1024)
                 home, asks, codes, gaps = index.place(unit(stacked(batch["vector"])))
                 asks = pa.array([a.astype(np.int32) for a in asks], pa.list_(pa.int32()))
-                added = [pa.array(home.astype(np.int32)), asks, pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(gaps)]
+                codes = pa.array([c.tobytes() for c in codes], pa.binary())
+                added = [pa.array(home.astype(np.int32)), asks, codes, pa.array(gaps)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "home", "asks", "code", "gap"])
 
     kinds = dict(vectors.dtypes)
     schema = ", ".join(f"{c} {kinds[c]}" for c in ("vec_id", "label", "vector"))
-    return vectors.select("vec_id", "label", "vector").mapInArrow(place, f"{schema}, home int, asks array<int>, code binary, gap double")
+    schema += ", home int, asks array<int>, code binary, gap double"
+    return vectors.select("vec_id", "label", "vector").mapInArrow(place, schema)
 
 
 def _meetings(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ loses no link:
 * In a group of thousands of near copies all pairs would be far too many.  So every
   shingle first links its sets to one leader only, then those outside the leader's
   class to a few more.  The rest of its pairs are formed only between sets that are
-  not in one class yet.
+  not in one class yet and whose outlines, small maps of their shingles, differ in few
+  enough places.
 
 How often a shingle occurs is not looked up row by row.  Documents are dealt into
 blocks of a few megabytes; each block asks for its shingles in packed form and gets
@@ -39,7 +40,7 @@ BLOCK_BYTES = 8_000_000
 LEADERS = (1, 16)
 # Labels of classes are copied so often, so that no copy serves a whole large class.
 LABEL_COPIES = 16
-_SET_ROWS = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles array<long>"
+_SET_ROWS = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles array<long>, outline array<long>"
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -70,6 +71,32 @@ def prefix_size(n: int) -> int:
     return n - (n * PERCENT + 99) // 100 + 1
 
 
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """A map of four to eight bits per shingle, each bit flipped by every shingle that falls on it.
+
+    Two maps never differ in more bits than their sets do in shingles.
+    """
+    places = 64 << max(0, int(len(shingles)).bit_length() - 4)
+    flips = np.bincount((mix(shingles) % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _few_differ(a: Column, b: Column, a_size: Column, b_size: Column) -> Column:
+    """Whether the outlines of two sets allow them to be similar enough."""
+
+    def halved(bits: Column) -> Column:
+        # Bits of the longer map that fall on one place of the shorter one.
+        half = (F.size(bits) / 2).cast("int")
+        return F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+    def like(bits: Column, other: Column) -> Column:
+        return F.when(F.size(bits) > F.size(other), halved(bits)).otherwise(bits)
+
+    differ = F.zip_with(like(a, b), like(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(differ, F.lit(0), lambda total, n: total + n)
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (a_size + b_size)
+
+
 def _distinct_sets(texts: list[str]) -> tuple[list[np.ndarray], list[int], dict[int, int]]:
     """All sets, an id for each, and the place where each id comes first."""
     sets = list(shingle_sets(texts))
@@ -85,7 +112,7 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
     """Each document's set, with its shingles if another document may be linked with it.
 
     Columns: doc_id, n_shingles, set_id (the same for equal sets, null for empty ones),
-    prefix (the rarest shingles, without those that no other set has) and shingles.
+    prefix (the rarest shingles, without those that no other set has), shingles and outline.
     Equal sets of one block carry their shingles once.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -125,6 +152,7 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
         counts = np.frombuffer(b"".join(replies), np.uint16)
         prefixes: list[np.ndarray | None] = [None] * len(sets)
         shingles: list[np.ndarray | None] = [None] * len(sets)
+        outlines: list[np.ndarray | None] = [None] * len(sets)
         for i in first.values():
             found = counts[np.searchsorted(short, sets[i] >> short_shift)]
             order = np.lexsort((sets[i], found))[: prefix_size(len(sets[i]))]
@@ -132,6 +160,7 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
                 # Unshared shingles keep their places as zeros, since places count.
                 prefixes[i] = np.where(found[order] > 1, sets[i][order], np.uint64(0)).view(np.int64)
                 shingles[i] = sets[i].view(np.int64)
+                outlines[i] = outline(sets[i])
         sizes = [len(s) for s in sets]
         return pd.DataFrame(
             {
@@ -140,6 +169,7 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
                 "set_id": pd.array([i if n else None for i, n in zip(ids, sizes)], "Int64"),
                 "prefix": prefixes,
                 "shingles": shingles,
+                "outline": outlines,
             }
         )
 
@@ -205,7 +235,7 @@ def connect(links: DataFrame) -> DataFrame:
 def similar_sets(sets: DataFrame) -> DataFrame:
     """Classes of linked sets, (id, root), for the sets that have a link.
 
-    ``sets`` has one row per distinct set: set_id, prefix and shingles.
+    ``sets`` has one row per distinct set: set_id, prefix, shingles and outline.
     """
     tokens = sets.select("set_id", F.size("shingles").alias("n"), F.posexplode("prefix").alias("at", "token"))
     # Two sets have nothing in common before the first shingle they share, and what is
@@ -239,12 +269,15 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     largest = classes.groupBy("token").agg(
         F.max(F.struct("held", "root"))["root"].alias("largest"), F.count("*").alias("k"), F.max("early").alias("any_early")
     )
-    open_rows = cut_lineage(rows.join(largest.where("k > 1 AND any_early").drop("k", "any_early"), "token"))
+    open_rows = rows.join(largest.where("k > 1 AND any_early").drop("k", "any_early"), "token")
+    open_rows = cut_lineage(open_rows.join(sets.select("set_id", "outline"), "set_id"))
     # Sets in which the shingle comes late only meet those in which it comes early.
     small = open_rows.where("root != largest").withColumn("meets_all", F.col("early"))
     meets_all = F.explode(F.when(F.col("early"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True))))
-    others = open_rows.select("token", meets_all.alias("meets_all"), F.struct("set_id", "n", "at", "root").alias("other"))
+    other = F.struct("set_id", "n", "at", "root", "outline").alias("other")
+    others = open_rows.select("token", meets_all.alias("meets_all"), other)
     rest = small.join(others, ["token", "meets_all"]).where("root != other.root").where(enough)
+    rest = rest.where(_few_differ(F.col("outline"), F.col("other.outline"), F.col("n"), F.col("other.n")))
     # Two small classes meet twice; one of the pairs is enough.
     rest = rest.where("other.root = largest OR set_id < other.set_id").select(*ordered).distinct()
     return connect(links.union(_linked(rest.join(tried, ["a", "b"], "left_anti"), sets)))
@@ -260,7 +293,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     rows = cut_lineage(ranked_sets(docs))
     sets = rows.where("shingles IS NOT NULL").groupBy("set_id")
-    sets = cut_lineage(sets.agg(F.first("prefix").alias("prefix"), F.first("shingles").alias("shingles")))
+    sets = cut_lineage(sets.agg(*[F.first(c).alias(c) for c in ("prefix", "shingles", "outline")]))
     roots = similar_sets(sets)
     held = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
     held = held.join(roots, F.col("set_id") == F.col("id"), "left").where("n > 1 OR root IS NOT NULL")

@@ -85,7 +85,8 @@ def near_words(counted: DataFrame) -> DataFrame:
     length of the words up to LONG, not with their number.
     """
     text, back, at, size = F.col("text"), F.col("back"), F.col("at"), F.col("size")
-    sides = counted.where(F.char_length("word") <= LONG).select("word", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("back"))
+    both = F.explode(F.array(F.lit(False), F.lit(True))).alias("back")
+    sides = counted.where(F.char_length("word") <= LONG).select("word", "n", both)
     sides = sides.select(F.when(back, F.reverse("word")).otherwise(F.col("word")).alias("text"), "n", "back")
     sides = cut_lineage(sides.withColumn("size", F.char_length("text")))
     first, last = sides.agg(F.min(_first_edit(size, back)), F.max("size")).first()
