@@ -72,11 +72,11 @@ def prefix_size(n: int) -> int:
 
 
 def outline(shingles: np.ndarray) -> np.ndarray:
-    """A map of four to eight bits per shingle, each bit flipped by every shingle that falls on it.
+    """A map of one or two bits per shingle, each bit flipped by every shingle that falls on it.
 
     Two maps never differ in more bits than their sets do in shingles.
     """
-    places = 64 << max(0, int(len(shingles)).bit_length() - 4)
+    places = 64 << max(0, len(shingles).bit_length() - 6)
     flips = np.bincount((mix(shingles) % np.uint64(places)).astype(np.int64), minlength=places) & 1
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
 
