@@ -79,3 +79,11 @@ def test_only_leaking_documents_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 5, 7]
     assert remove_leaks(docs, items.limit(0)).count() == len(DOCS)
     assert remove_leaks(docs.limit(0), items).collect() == []
+
+
+def test_short_answers_remove_nothing(spark):
+    docs, _ = tables(spark)
+    answers = spark.createDataFrame([(1, "The"), (2, " farmer drove\thome ")], "item_id long, text string")
+    assert find_leaks(docs, answers).count() > 0
+    assert remove_leaks(docs, answers).count() == len(DOCS)
+    assert remove_leaks(docs, answers, least_words=3).count() == len(DOCS) - 1

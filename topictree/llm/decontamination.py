@@ -316,9 +316,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = 0.8) -> D
     return found_in.select("doc_id", F.col("key").alias("text_hash"), "item_id", "coverage").distinct()
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; see :func:`find_leaks`."""
-    leaks = find_leaks(docs, benchmark).select("text_hash").distinct()
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = WINDOW) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item; see :func:`find_leaks`.
+
+    Items of fewer than ``least_words`` words are passed over: an answer such as "Yes"
+    stands in many texts that never saw the benchmark.
+    """
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    leaks = find_leaks(docs, benchmark.where(words >= least_words)).select("text_hash").distinct()
     marked = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("text_hash"))
     return marked.join(leaks, "text_hash", "left_anti").select("doc.*")
 
