@@ -68,6 +68,14 @@ def test_one_of_each_class_stays_with_all_its_columns(spark):
     assert sorted(tuple(r) for r in kept) == [(2, text + " more", "b"), (7, "", "d"), (9, None, "c")]
 
 
+def test_texts_that_share_a_doc_id_are_judged_apart(spark):
+    text, unlike = (" ".join(f"{c}{i}" for i in range(50)) for c in "vw")
+    rows = [(1, text, ""), (5, text + " more", ""), (5, unlike, ""), (None, unlike + " more", ""), (7, text, "")]
+    rows += [(8, "a b c d e f g", ""), (8, "A b c d e f g", "")]
+    kept = keep_one_per_class(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [(1, text), (5, unlike), (8, "a b c d e f g")]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -40,7 +40,7 @@ BLOCK_BYTES = 8_000_000
 LEADERS = (1, 16)
 # Labels of classes are copied so often, so that no copy serves a whole large class.
 LABEL_COPIES = 16
-_SET_ROWS = "doc_id long, n_shingles long, set_id long, prefix array<long>, shingles array<long>, outline array<long>"
+_SET_ROWS = "doc_id long, row_key long, n_shingles long, set_id long, prefix array<long>, shingles array<long>, outline array<long>"
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -111,7 +111,7 @@ def _distinct_sets(texts: list[str]) -> tuple[list[np.ndarray], list[int], dict[
 def ranked_sets(docs: DataFrame) -> DataFrame:
     """Each document's set, with its shingles if another document may be linked with it.
 
-    Columns: doc_id, n_shingles, set_id (the same for equal sets, null for empty ones),
+    Columns: doc_id, row_key (a hash of doc_id and text), n_shingles, set_id (the same for equal sets, null for empty ones),
     prefix (the rarest shingles, without those that no other set has), shingles and outline.
     Equal sets of one block carry their shingles once.
     """
@@ -121,7 +121,10 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
     # A part holds the shingles that begin with the same bits; the next 32 bits tell them apart.
     part_shift, short_shift = np.uint64(64 - part_bits), np.uint64(32 - part_bits)
     texts = docs.select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("row_key"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"),
     )
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
@@ -165,6 +168,7 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(
             {
                 "doc_id": block["doc_id"],
+                "row_key": block["row_key"],
                 "n_shingles": sizes,
                 "set_id": pd.array([i if n else None for i, n in zip(ids, sizes)], "Int64"),
                 "prefix": prefixes,
@@ -283,36 +287,49 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     return connect(links.union(_linked(rest.join(tried, ["a", "b"], "left_anti"), sets)))
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """The class of every document: (doc_id, n_shingles, component_id).
+def _classes(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` with the first of its class: (doc_id, row_key, n_shingles, first).
 
-    ``docs`` needs doc_id (long) and text.  ``component_id`` is the smallest doc_id of
-    the class.  Texts without a word have no shingles and stay alone, and so do
-    documents that nothing is like.  Repeated rows are copies of each other.  An empty
-    table gives an empty result.
+    ``first`` holds the doc_id and row_key of the row with the smallest doc_id; it is null
+    for rows that stay alone.
     """
     rows = cut_lineage(ranked_sets(docs))
     sets = rows.where("shingles IS NOT NULL").groupBy("set_id")
     sets = cut_lineage(sets.agg(*[F.first(c).alias(c) for c in ("prefix", "shingles", "outline")]))
     roots = similar_sets(sets)
-    held = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    in_order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    held = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(in_order).alias("least"), F.count("*").alias("n"))
     held = held.join(roots, F.col("set_id") == F.col("id"), "left").where("n > 1 OR root IS NOT NULL")
     held = cut_lineage(held.select("set_id", F.coalesce("root", "set_id").alias("root"), "least"))
-    labels = held.groupBy("root").agg(F.min("least").alias("component_id"))
+    labels = held.groupBy("root").agg(F.min("least").alias("first"))
     copies = F.explode(F.sequence(F.lit(0), F.lit(LABEL_COPIES - 1))).alias("copy")
-    labels = held.join(labels, "root").select("set_id", "component_id", copies)
-    rows = rows.select("doc_id", "n_shingles", "set_id", F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_COPIES)).cast("int").alias("copy"))
-    classes = rows.join(labels, ["set_id", "copy"], "left")
-    return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    labels = held.join(labels, "root").select("set_id", "first", copies)
+    copy = F.pmod(F.xxhash64("doc_id"), F.lit(LABEL_COPIES)).cast("int").alias("copy")
+    rows = rows.select("doc_id", "row_key", "n_shingles", "set_id", copy)
+    return rows.join(labels, ["set_id", "copy"], "left").select("doc_id", "row_key", "n_shingles", "first")
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """The class of every document: (doc_id, n_shingles, component_id).
+
+    ``docs`` needs doc_id (long) and text.  ``component_id`` is the smallest doc_id of
+    the class.  Texts without a word have no shingles and stay alone, and so do
+    documents that nothing is like.  Repeated rows are copies of each other.  An empty
+    table gives an empty result.
+    """
+    return _classes(docs).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, the one with the smallest doc_id.
 
-    Of rows equal in doc_id and text one stays, whatever else they hold.
+    Of rows equal in doc_id and text one stays, whatever else they hold.  Where one doc_id
+    stands for several texts, each of them is judged on its own.
     """
-    classes = near_duplicate_classes(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    others = _classes(docs).where("row_key != first.row_key").select(F.col("row_key").alias("other")).distinct()
+    kept = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    kept = kept.join(others, F.col("row_key") == F.col("other"), "left_anti")
+    return kept.dropDuplicates(["doc_id", "text"]).select("doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
