@@ -40,6 +40,10 @@ BLOCK_BYTES = 8_000_000
 LEADERS = (1, 16)
 # Labels of classes are copied so often, so that no copy serves a whole large class.
 LABEL_COPIES = 16
+# Tables of links and labels, two numbers a row.
+MAX_BROADCAST_ROWS = 200_000
+PARTITION_ROWS = 100_000
+LEAST_PARTITIONS = 8
 _SET_ROWS = "doc_id long, row_key long, n_shingles long, set_id long, prefix array<long>, shingles array<long>, outline array<long>"
 
 
@@ -206,6 +210,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _packed(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Checkpointed ``rows`` of a few numbers each in no more partitions than they fill, and whether they can be broadcast."""
+    n = rows.count()
+    return rows.coalesce(LEAST_PARTITIONS + n // PARTITION_ROWS), n <= MAX_BROADCAST_ROWS
+
+
 def connect(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): (id, root), the root being the smallest id.
 
@@ -214,20 +224,18 @@ def connect(links: DataFrame) -> DataFrame:
     component's longest path.
     """
     both = links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(
-        both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root")).select("id", F.least("id", "root").alias("root"))
-    )
+    both, _ = _packed(cut_lineage(both))
+    labels = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root"))
+    labels, small = _packed(cut_lineage(labels.select("id", F.least("id", "root").alias("root"))))
     while True:
-        near = both.join(labels, F.col("b") == F.col("id")).groupBy("a").agg(F.min("root").alias("near"))
-        hop = labels.select(F.col("id").alias("hop"), F.col("root").alias("further"))
-        # The smallest root a component's old root hears of is passed on to all its nodes.
-        heard = (
-            labels.join(near, F.col("id") == F.col("a"))
-            .groupBy(F.col("root").alias("old"))
-            .agg(F.min("near").alias("heard"))
-        )
-        after = labels.join(heard, F.col("root") == F.col("old")).select("id", "root", F.least("root", "heard").alias("new"))
+        known = F.broadcast(labels) if small else labels
+        # The smallest root that any node of a component meets is passed on to all its nodes.
+        heard = both.join(known.select(F.col("id").alias("b"), F.col("root").alias("near")), "b")
+        heard = heard.join(known.select(F.col("id").alias("a"), F.col("root").alias("old")), "a")
+        heard = heard.groupBy("old").agg(F.min("near").alias("heard"))
+        after = labels.join(F.broadcast(heard) if small else heard, F.col("root") == F.col("old"))
+        after = after.select("id", "root", F.least("root", "heard").alias("new"))
+        hop = known.select(F.col("id").alias("hop"), F.col("root").alias("further"))
         after = after.join(hop, F.col("new") == F.col("hop")).select("id", "root", F.least("new", "further").alias("new"))
         after = cut_lineage(after)
         done = after.where("root != new").isEmpty()
@@ -265,7 +273,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
         links = cut_lineage(links.union(_linked(pairs, sets)))
-        roots = connect(links)
+        roots, small = _packed(connect(links))
+        roots = F.broadcast(roots) if small else roots
     # What is left: pairs of a shingle's smaller classes with all its other classes.
     rows = tokens.join(roots, F.col("set_id") == F.col("id"), "left")
     rows = rows.select("token", "set_id", "n", "at", "early", F.coalesce("root", "set_id").alias("root"))
