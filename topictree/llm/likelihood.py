@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictree.llm.batches import joined, mix, slices, word_hashes
+from topictree.llm.batches import Places, distinct, joined, mix, slices, word_hashes
 from topictree.llm.columns import held_out
 from topictree.session import cut_lineage
 
@@ -41,11 +41,10 @@ def byte_grams(raws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Also returns where each text begins.
     """
     data, starts = joined(raws, END * ORDER)
-    data = np.concatenate([np.full(ORDER, 255, np.uint8), _LOWER[data]]).astype(np.uint64)
-    n = len(data) - ORDER
-    grams = np.zeros(n, np.uint64)
-    for k in range(ORDER + 1):
-        grams |= data[ORDER - k : ORDER - k + n] << np.uint64(8 * k)
+    n = len(data)
+    # Eight bytes from every place on, of which the first five are kept, the last of them lowest.
+    around = np.concatenate([np.full(ORDER, 255, np.uint8), _LOWER[data], np.zeros(7 - ORDER, np.uint8)])
+    grams = np.ndarray(n, ">u8", around, strides=(1,)).astype(np.uint64) >> np.uint64(8 * (7 - ORDER))
     # Only the first end symbol behind a text is predicted; the others come before the next text.
     kept = np.ones(n, bool)
     for k in range(1, ORDER):
@@ -193,8 +192,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         found = [np.full(1, END_WORD)]
         for _, raws in slices(list(block["text"])):
             grams, _, words, _ = _keys(raws)
-            found += [_asked(np.unique(grams)), np.unique(words)]
-        return np.unique(np.concatenate(found))
+            found += [_asked(distinct(grams)), distinct(words)]
+        return distinct(np.concatenate(found))
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
         keys = wanted(block)
@@ -209,20 +208,22 @@ def score_texts(docs: DataFrame) -> DataFrame:
         replies = []
         for packed in asked["packed"]:
             replies.append(values[np.searchsorted(keys, np.frombuffer(packed, np.uint64))].tobytes())
-        return pd.DataFrame({"block": asked["block"], "packed_keys": asked["packed"], "packed": replies})
+        return pd.DataFrame(
+            {"block": asked["block"], "part": asked["part"], "packed_keys": asked["packed"], "packed": replies}
+        )
 
     def score(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(replies["packed_keys"]), np.uint64)
-        order = np.argsort(keys)
-        keys, values = keys[order], np.frombuffer(b"".join(replies["packed"]))[order]
+        # Keys are in order within a part, and parts follow each other.
+        replies = replies.sort_values("part")
+        places = Places(np.frombuffer(b"".join(replies["packed_keys"]), np.uint64))
+        values = np.frombuffer(b"".join(replies["packed"]))
         scores, base, known, tokens = [], [], [], []
-        end_count = values[np.searchsorted(keys, END_WORD)]
+        end_count = values[places.of(np.array([END_WORD]))[0]]
         for _, raws in slices(list(block["text"])):
             grams, starts, words, counts = _keys(raws)
-            distinct, place = np.unique(grams, return_inverse=True)
-            scores.append(np.add.reduceat(values[np.searchsorted(keys, _asked(distinct))][place], starts))
+            scores.append(np.add.reduceat(values[places.of(_asked(grams))], starts))
             text = np.concatenate([np.repeat(np.arange(len(raws)), counts), np.arange(len(raws))])
-            seen = np.concatenate([values[np.searchsorted(keys, words)], np.full(len(raws), end_count)])
+            seen = np.concatenate([values[places.of(words)], np.full(len(raws), end_count)])
             base.append(np.bincount(text, np.log10((seen + 1) / (train_tokens + kinds + 1)), len(raws)))
             known.append(np.bincount(text, seen > 0, len(raws)))
             tokens.append(counts + 1)
@@ -240,7 +241,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     asked = texts.groupBy("block").applyInPandas(ask, "part long, block long, packed binary")
     replies = asked.groupBy("part").cogroup(model.groupBy("part")).applyInPandas(
-        answer, "block long, packed_keys binary, packed binary"
+        answer, "block long, part long, packed_keys binary, packed binary"
     )
     return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(
         score,
