@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -48,6 +49,13 @@ def test_trees_follow_a_growing_archive(spark, growing):
     assert uris(first) == before
 
 
+def test_other_settings_give_another_tree(spark, growing, monkeypatch):
+    folder, _ = growing
+    assert tree.level1_centroids(spark, str(folder)).count() == 0  # no term is in ten of four files
+    monkeypatch.setattr(tree, "LEVEL1", replace(tree.LEVEL1, vocab_size=7, min_df=1))
+    assert tree.level1_centroids(spark, str(folder)).select("term").distinct().count() == 7
+
+
 def test_a_tree_without_terms_can_be_saved_and_used(spark, growing):
     folder, _ = growing
     assert tree.save_level2_models(spark, str(folder)).collect() == []

@@ -25,7 +25,7 @@ from topictree.operators.joins import join_groups
 from topictree.operators.minhash import near_duplicate_pairs
 from topictree.session import job_dir
 from topictree.sources import files as src
-from topictree.sources.versions import input_version, write_once
+from topictree.sources.versions import input_version, kept_as, write_once
 
 THIRTY_DAYS_MICROS = 30 * 24 * 3600 * 1_000_000
 
@@ -321,10 +321,10 @@ def validate_files(files: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def version_dir(spark: SparkSession, job: str, folder: str, *tables: str) -> str:
-    """A folder for what ``job`` makes of this version of the tables."""
+def version_dir(spark: SparkSession, job: str, folder: str, *tables: str, settings: object = None) -> str:
+    """A folder for what ``job`` makes of this version of the tables with these settings."""
     paths = [src.table_path(folder, t) for t in tables]
-    return job_dir(spark, job, *paths, input_version(spark, *paths))
+    return job_dir(spark, job, *paths, input_version(spark, *paths), kept_as(settings))
 
 
 def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:

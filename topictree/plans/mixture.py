@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topictree.plans.corpus import document_tokens, version_dir
-from topictree.plans.terms import collected_vocabulary
+from topictree.plans.terms import MIN_DF, VOCAB_SIZE, collected_vocabulary
 from topictree.session import cut_lineage
 from topictree.sources.versions import is_finished, mark_finished
 
@@ -56,7 +56,8 @@ def document_topic_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
     The topics' term probabilities are written next to the shares, in ``topics``.
     """
-    path = version_dir(spark, "topic_mixture", folder, "archive_files", "stop_words")
+    settings = (TOPICS, ROUNDS, VOCAB_SIZE, MIN_DF)
+    path = version_dir(spark, "topic_mixture", folder, "archive_files", "stop_words", settings=settings)
     if not is_finished(spark, path):
         docs = cut_lineage(document_tokens(spark, folder).select("file_id", "filtered"))
         terms = [r.term for r in collected_vocabulary(docs).orderBy("term_idx").collect()]

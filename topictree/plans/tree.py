@@ -26,11 +26,11 @@ from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
 from topictree.operators.topics import topic_labels
 from topictree.plans.corpus import archive_files, document_tokens, merged_snapshot, stop_words
-from topictree.plans.hierarchy import LEVEL1, ROOT, HierarchyModel, fit_hierarchy, register_views, saved_table
+from topictree.plans.hierarchy import LEVEL1, LEVEL2, ROOT, HierarchyModel, fit_hierarchy, register_views, saved_table
 from topictree.plans.terms import collected_vocabulary
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
-from topictree.sources.versions import input_version, is_finished, mark_finished
+from topictree.sources.versions import input_version, is_finished, kept_as, mark_finished
 from topictree.functions.paths import file_name, is_hidden
 from topictree.operators.preprocess import preprocess
 
@@ -88,9 +88,9 @@ def _fitted(
     document's tokens and clusters; all reports over this tree read that table.
     """
     tree = f"tree_{name}_{'unit' if normalize else 'raw'}"
-    path = job_dir(spark, tree, *paths, input_version(spark, *paths))
+    path = job_dir(spark, tree, *paths, input_version(spark, *paths), kept_as((LEVEL1, LEVEL2)))
     if not is_finished(spark, path):
-        model, out = fit_hierarchy(tokens, id_col, keep=keep, normalize=normalize)
+        model, out = fit_hierarchy(tokens, id_col, keep, LEVEL1, LEVEL2, normalize)
         out.write.mode("overwrite").parquet(f"{path}/assignments")
         model.save(spark, f"{path}/model", overwrite=True)
         mark_finished(spark, path)

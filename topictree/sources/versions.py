@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Raise this when a job that keeps its result, or a cleaning step before it, computes something else.
+RESULTS_VERSION = 2
+
+
+def kept_as(settings: object) -> str:
+    """A text that changes with a job's settings and with what the library computes."""
+    return f"{RESULTS_VERSION}_{settings!r}"
+
+
 def input_version(spark: SparkSession, *paths: str) -> str:
     """A short text that changes when a file of the tables is added, removed or rewritten.
 
