@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 
+from topictree.llm import similarity
 from topictree.llm.similarity import keep_one_per_class, near_duplicate_classes, outline
 
 SCHEMA = "doc_id long, text string, SET_ID string"
@@ -104,3 +105,23 @@ def test_a_large_group_of_texts_that_are_almost_similar_enough(spark):
     docs = spark.createDataFrame([(i, t, "mine") for i, t in rows], SCHEMA)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_classes(docs).collect()}
     assert got == compared(rows)
+
+
+def test_links_are_connected_in_few_jobs_and_alike_by_joins(spark, monkeypatch):
+    draw = random.Random(5)
+    ids = draw.sample(range(-(10**12), 10**12), 400)
+    chains = [ids[i : i + 100] for i in range(0, 400, 100)]
+    pairs = [(x, y) for chain in chains for x, y in zip(chain, chain[1:])] + [(ids[0], ids[0])]
+    draw.shuffle(pairs)
+    links = spark.createDataFrame(pairs, "a long, b long")
+    want = {i: min(chain) for chain in chains for i in chain}
+
+    spark.sparkContext.setJobGroup("connect", "links of four chains")
+    found = {r.id: r.root for r in similarity.connect(links).collect()}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found == want
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("connect")) <= 6
+
+    monkeypatch.setattr(similarity, "MAX_TASK_LINKS", 0)
+    assert {r.id: r.root for r in similarity.connect(links).collect()} == want
+    assert similarity.connect(links.where("a = b")).collect() == []

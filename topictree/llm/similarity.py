@@ -40,6 +40,8 @@ BLOCK_BYTES = 8_000_000
 LEADERS = (1, 16)
 # Labels of classes are copied so often, so that no copy serves a whole large class.
 LABEL_COPIES = 16
+# So many links are connected at once in one task, 16 bytes each; more of them need rounds of joins.
+MAX_TASK_LINKS = 2_000_000
 # Tables of links and labels, two numbers a row.
 MAX_BROADCAST_ROWS = 200_000
 PARTITION_ROWS = 100_000
@@ -216,9 +218,42 @@ def _packed(rows: DataFrame) -> tuple[DataFrame, bool]:
     return rows.coalesce(LEAST_PARTITIONS + n // PARTITION_ROWS), n <= MAX_BROADCAST_ROWS
 
 
+def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> pd.DataFrame:
+    """Every id in the links between ``a`` and ``b`` with the smallest id it reaches."""
+    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = places[: len(a)], places[len(a) :]
+    root = np.arange(len(ids))
+    while len(a):
+        # The root of each tree moves below the smallest root next to it.
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return pd.DataFrame({"id": ids, "root": ids[root]})
+
+
 def connect(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (a, b): (id, root), the root being the smallest id.
 
+    Up to MAX_TASK_LINKS links are connected in one task, with a single job.  More of them
+    are connected by joins, whose memory no task holds as a whole.
+    """
+    links = cut_lineage(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a != b"))
+    if links.count() > MAX_TASK_LINKS:
+        return _connect_by_joins(links)
+
+    def roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sides = [(batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches]
+        if sides:
+            yield _smallest_reachable(*[np.concatenate(side) for side in zip(*sides)])
+
+    return cut_lineage(links.coalesce(1).mapInPandas(roots, "id long, root long"))
+
+
+def _connect_by_joins(links: DataFrame) -> DataFrame:
+    """The components of any number of links.
+
     Alternates between linking every node to the smallest one around it and moving on to
     that node's own smallest, so the number of rounds grows with the logarithm of a
     component's longest path.
