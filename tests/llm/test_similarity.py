@@ -125,3 +125,11 @@ def test_links_are_connected_in_few_jobs_and_alike_by_joins(spark, monkeypatch):
     monkeypatch.setattr(similarity, "MAX_TASK_LINKS", 0)
     assert {r.id: r.root for r in similarity.connect(links).collect()} == want
     assert similarity.connect(links.where("a = b")).collect() == []
+
+
+def test_packed_numbers_come_back_and_leave_zeros():
+    numbers = np.sort(np.random.default_rng(2).integers(0, 1 << 32, 5000, dtype=np.uint32))
+    packed = similarity.pack(numbers)
+    assert (similarity.unpack(packed) == numbers).all()
+    assert packed.endswith(bytes(5000))
+    assert len(similarity.unpack(similarity.pack(numbers[:0]))) == 0

@@ -87,6 +87,20 @@ def outline(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def pack(ascending: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as their differences: first all low bytes, last all high ones.
+
+    Numbers that lie close together leave high bytes of zero, which a compressed shuffle does not store.
+    """
+    return np.diff(ascending, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
+    differences = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(differences.ravel(), dtype=np.uint32)
+
+
 def _few_differ(a: Column, b: Column, a_size: Column, b_size: Column) -> Column:
     """Whether the outlines of two sets allow them to be similar enough."""
 
@@ -143,12 +157,12 @@ def ranked_sets(docs: DataFrame) -> DataFrame:
             {
                 "part": parts[ends - 1],
                 "block": block["block"].iloc[0],
-                "packed": [p.tobytes() for p in np.split(short, ends[:-1])] if len(ends) else [],
+                "packed": [pack(p) for p in np.split(short, ends[:-1])] if len(ends) else [],
             }
         )
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
-        asked = [np.frombuffer(p, np.uint32) for p in part["packed"]]
+        asked = [unpack(p) for p in part["packed"]]
         known, counts = np.unique(np.concatenate(asked), return_counts=True)
         counts = np.minimum(counts, 65535).astype(np.uint16)
         replies = [counts[np.searchsorted(known, np.unique(a))].tobytes() for a in asked]
