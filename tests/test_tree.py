@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from topictree.operators.features import featurize, vocabulary_index
 from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
+from topictree.plans import hierarchy
 from topictree.plans.hierarchy import HierarchyModel, fit_hierarchy
 
 
@@ -221,3 +222,11 @@ def test_drift_counts_every_dated_file_once(spark, small_dir):
     for r in rows:
         months[r.month] += r.share
     assert all(v == pytest.approx(1.0) for v in months.values())
+
+
+def test_the_fit_keeps_vectors_without_their_vocabulary(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(hierarchy, "cut_lineage", lambda df: kept.append(df.columns) or df)
+    fit_hierarchy(_tokens(spark, [(i, ["alpha"] + ["beta"] * (i % 2)) for i in range(30)]), "doc_id")
+    assert len(kept) == 2
+    assert not {"terms", "idf", "tf", "dim"} & {c for columns in kept for c in columns}

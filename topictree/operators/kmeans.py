@@ -10,11 +10,12 @@ job per round, not one per parent.
   their squared distance, then a weighted k-means++ over those few candidates.
   Random draws come from a hash of (seed, round, node, document id), so the
   result does not depend on partitioning or row order.
-* Each Lloyd round broadcasts the centroids (``k x dim`` doubles per node, a
-  size fixed by the parameters), assigns every document inside its own row, and
-  sums coordinates with one partial aggregation keyed by (node, cluster, term).
-  Sums are exact decimals, so the new centroids are the same whatever order the
-  rows arrive in.  Only the centroids come back to the driver.
+* Each Lloyd round sends the centroids (``k x dim`` doubles per node, a size
+  fixed by the parameters) to every task, which assigns its documents and sums
+  their coordinates per (node, cluster, term).  The documents are packed into
+  blocks once, so a round reads plain arrays.  Sums are whole numbers of a tiny
+  unit, so the new centroids are the same whatever order the rows arrive in.
+  Only the centroids come back to the driver.
 * A node stops when no centroid moves more than ``tol`` or after ``max_iter``
   rounds; an emptied cluster keeps its centroid.  A node without vocabulary has
   one centroid, the origin; fewer distinct points than ``k`` give fewer
@@ -24,16 +25,22 @@ job per round, not one per parent.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topictree.operators.features import flat
+
 SUM_TYPE = "decimal(38,18)"
 HASH_RANGE = 1 << 52
+# Fractions of a coordinate are summed in this unit; a block of documents stays exact in doubles.
+FRACTIONS = 1 << 36
 
 
 @dataclass
@@ -83,32 +90,108 @@ def squared_distance(center: Column, cnorm2: Column) -> Column:
     return F.greatest(F.lit(0.0), cnorm2 + partial)
 
 
-def nearest(centers: str = "centers", cnorm2: str = "cnorm2") -> Column:
-    """``struct(distance, cluster)`` of the nearest centre; ties go to the smaller id."""
-    k = F.size(centers)
-    options = F.transform(
-        F.sequence(F.lit(0), k - 1),
-        lambda j: F.struct(
-            squared_distance(F.element_at(centers, j + 1), F.element_at(cnorm2, j + 1)).alias("distance"),
-            j.alias("cluster"),
-        ),
-    )
-    return F.array_min(options)
+def distances(row: np.ndarray, idx: np.ndarray, w: np.ndarray, n: int, centers: np.ndarray) -> Iterator[np.ndarray]:
+    """The squared distances of ``n`` sparse vectors to each centre in turn, as :func:`squared_distance` has them."""
+    for center in centers:
+        yield np.maximum(0.0, float(center @ center) + np.bincount(row, w * (w - 2.0 * center[idx]), minlength=n))
+
+
+def nearest(
+    nodes: np.ndarray, row: np.ndarray, idx: np.ndarray, w: np.ndarray, centers: Mapping[int, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest of its node's centres for each vector, and the distance; ties go to the smaller id.
+
+    Vectors of a node without centres get -1.
+    """
+    cluster, distance = np.full(len(nodes), -1, np.int32), np.full(len(nodes), np.inf)
+    for node in np.unique(nodes).tolist():
+        if node not in centers:
+            continue
+        inside = nodes == node
+        if inside.all():
+            part = row, idx, w
+        else:
+            held = inside[row]
+            part = (np.cumsum(inside) - 1)[row[held]], idx[held], w[held]
+        best, found = np.full(inside.sum(), np.inf), np.zeros(inside.sum(), np.int32)
+        for j, d in enumerate(distances(*part, len(best), centers[node])):
+            found[d < best] = j
+            best = np.minimum(best, d)
+        cluster[inside], distance[inside] = found, best
+    return cluster, distance
+
+
+def _sparse(term_idx: pa.Array, w: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row, idx = flat(term_idx)
+    return row, idx.to_numpy(zero_copy_only=False).astype(np.int64), w.flatten().to_numpy(zero_copy_only=False)
 
 
 def assign(features: DataFrame, centers: DataFrame, node_col: str = "node") -> DataFrame:
     """Add ``cluster`` and ``distance`` (squared) to every feature row.
 
-    ``centers`` has one row per node and is broadcast: its size is
+    ``centers`` has one row per node and goes to every task: its size is
     ``nodes x k x dim`` doubles, fixed by the clustering parameters.
     """
-    joined = features.join(F.broadcast(centers), node_col, "left")
-    best = joined.withColumn("_best", nearest())
-    return best.select(
-        *[c for c in features.columns],
-        F.col("_best.cluster").cast("int").alias("cluster"),
-        F.col("_best.distance").alias("distance"),
-    )
+    rows = centers.select(node_col, "centers").collect()
+    return _assign_to(features, {r[0]: np.array(r[1], dtype=float) for r in rows}, node_col)
+
+
+def _assign_to(features: DataFrame, centers: Mapping[int, np.ndarray], node_col: str) -> DataFrame:
+    @F.arrow_udf("struct<cluster: int, distance: double>")
+    def best(node: pa.Array, term_idx: pa.Array, w: pa.Array) -> pa.Array:
+        nodes = pc.cast(node, pa.float64()).to_numpy(zero_copy_only=False)
+        cluster, distance = nearest(nodes, *_sparse(term_idx, w), centers)
+        none = cluster < 0
+        return pa.StructArray.from_arrays([pa.array(cluster, mask=none), pa.array(distance, mask=none)], ["cluster", "distance"])
+
+    kept = [F.col(c) for c in features.columns if c not in ("cluster", "distance")]
+    return features.select(*kept, best(node_col, "term_idx", "w").alias("_best")).select(*kept, "_best.*")
+
+
+def _packed(features: DataFrame, node_col: str) -> DataFrame:
+    """Blocks of documents: the node of each, and row, term and weight of each coordinate."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch[node_col].to_numpy(zero_copy_only=False).astype(np.int32)
+            row, idx, w = _sparse(batch["term_idx"], batch["w"])
+            parts = nodes, row.astype(np.int32), idx.astype(np.int32), w
+            yield pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in zip(_BLOCK, parts)})
+
+    return features.select(node_col, "term_idx", "w").mapInArrow(pack, ", ".join(f"{name} binary" for name in _BLOCK))
+
+
+_BLOCK = {"nodes": np.int32, "row": np.int32, "idx": np.int32, "w": np.float64}
+
+
+def _sums(blocks: DataFrame, centers: Mapping[int, np.ndarray]) -> DataFrame:
+    """``(node, place, whole, fraction)``: the summed coordinates of the documents nearest to each centre.
+
+    ``place`` counts through the matrix of centres, which has one more column for the number of documents.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {node: np.zeros((2, c.shape[0] * (c.shape[1] + 1)), np.int64) for node, c in centers.items()}
+        for batch in batches:
+            for block in zip(*[batch[name] for name in _BLOCK]):
+                nodes, row, idx, w = [np.frombuffer(b.as_buffer(), kind) for b, kind in zip(block, _BLOCK.values())]
+                cluster, _ = nearest(nodes, row, idx, w, centers)
+                whole = np.floor(w)
+                fraction = np.rint((w - whole) * FRACTIONS)
+                for node, total in totals.items():
+                    width = centers[node].shape[1] + 1
+                    inside = nodes == node
+                    held = inside[row]
+                    places = cluster[row[held]] * width + idx[held]
+                    for sums, values in zip(total, (whole, fraction)):
+                        sums += np.bincount(places, values[held], minlength=len(sums)).astype(np.int64)
+                    total[0] += np.bincount(cluster[inside] * width + width - 1, minlength=total.shape[1])
+        for node, total in totals.items():
+            place = np.flatnonzero(total.any(axis=0))
+            columns = np.full(len(place), node, np.int32), place.astype(np.int32), *total[:, place]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "place", "whole", "fraction"])
+
+    return blocks.mapInArrow(add, "node int, place int, whole long, fraction long")
 
 
 def _dense(idx, w, dim: int) -> np.ndarray:
@@ -194,8 +277,8 @@ class GroupedKMeans:
             out.setdefault(int(r[self.node_col]), []).append((tuple(r.term_idx or ()), tuple(r.w or ())))
         return out
 
-    def _assigned(self, data: DataFrame, spark: SparkSession, cands: dict[int, np.ndarray]) -> DataFrame:
-        return assign(data, centers_frame(spark, cands, self.node_col), self.node_col)
+    def _assigned(self, data: DataFrame, cands: dict[int, np.ndarray]) -> DataFrame:
+        return _assign_to(data, cands, self.node_col)
 
     def initial_centers(self, data: DataFrame, dims: Mapping[int, int]) -> dict[int, np.ndarray]:
         """Scalable k-means++ seeding for every node at once."""
@@ -215,7 +298,7 @@ class GroupedKMeans:
             cand[n] = [_dense(i, w, dims[n]) for i, w in vecs]
 
         for step in range(1, self.init_steps + 1):
-            scored = self._assigned(active, spark, {n: np.array(c) for n, c in cand.items() if c})
+            scored = self._assigned(active, {n: np.array(c) for n, c in cand.items() if c})
             cost = {
                 int(r[node]): float(r.cost)
                 for r in scored.groupBy(node).agg(F.sum(F.col("distance").cast(SUM_TYPE)).alias("cost")).collect()
@@ -236,7 +319,7 @@ class GroupedKMeans:
         distinct: dict[int, np.ndarray] = {}
         for n, vecs in cand.items():
             distinct[n] = np.unique(np.array(vecs), axis=0)
-        scored = self._assigned(active, spark, distinct)
+        scored = self._assigned(active, distinct)
         weights: dict[int, np.ndarray] = {n: np.zeros(len(distinct[n])) for n in nodes}
         for r in scored.groupBy(node, "cluster").count().collect():
             weights[int(r[node])][int(r.cluster)] = r["count"]
@@ -253,7 +336,7 @@ class GroupedKMeans:
             short = [n for n in nodes if len(centers[n]) < self._k(n)]
             if not short:
                 break
-            scored = self._assigned(active.where(F.col(node).isin(short)), spark, {n: centers[n] for n in short})
+            scored = self._assigned(active.where(F.col(node).isin(short)), {n: centers[n] for n in short})
             score = -F.log(uniform(self.seed, 1000 + extra, node, key)) / F.col("distance")
             more = (
                 scored.where(F.col("distance") > 0)
@@ -270,35 +353,16 @@ class GroupedKMeans:
 
     # -- Lloyd rounds -----------------------------------------------------
 
-    def _update(self, assigned: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-        node = self.node_col
-        coords = F.concat(
-            F.arrays_zip(F.col("term_idx").alias("i"), F.col("w").alias("v")),
-            F.array(F.struct(F.lit(-1).alias("i"), F.lit(1.0).alias("v"))),
-        )
-        sums = (
-            assigned.select(node, "cluster", F.explode(coords).alias("e"))
-            .groupBy(node, "cluster", F.col("e.i").alias("i"))
-            .agg(F.sum(F.col("e.v").cast(SUM_TYPE)).alias("s"))
-            .collect()
-        )
-        totals: dict[tuple[int, int], float] = {}
-        for r in sums:
-            if r.i == -1:
-                totals[(int(r[node]), int(r.cluster))] = float(r.s)
-        new = {n: c.copy() for n, c in centers.items()}
-        touched: set[tuple[int, int]] = set()
-        for r in sums:
-            key = (int(r[node]), int(r.cluster))
-            if r.i == -1 or totals.get(key, 0.0) <= 0:
-                continue
-            if key not in touched:
-                new[key[0]][key[1]] = 0.0
-                touched.add(key)
-            new[key[0]][key[1], int(r.i)] = float(r.s) / totals[key]
-        for key, count in totals.items():
-            if count > 0 and key not in touched:
-                new[key[0]][key[1]] = 0.0
+    def _update(self, blocks: DataFrame, centers: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        whole, fraction = (F.sum(F.col(c).cast("decimal(38,0)")) for c in ("whole", "fraction"))
+        rows = _sums(blocks, centers).groupBy("node", "place").agg(whole.alias("whole"), fraction.alias("fraction")).collect()
+        totals = {n: np.zeros((c.shape[0], c.shape[1] + 1)) for n, c in centers.items()}
+        for r in rows:
+            totals[r.node].flat[r.place] = (int(r.whole) * FRACTIONS + int(r.fraction)) / FRACTIONS
+        new = {}
+        for n, total in totals.items():
+            sums, counts = total[:, :-1], total[:, -1:]
+            new[n] = np.where(counts > 0, sums / np.maximum(counts, 1), centers[n])
         return new
 
     def fit(self, features: DataFrame, dims: Mapping[int, int]) -> KMeansFit:
@@ -311,6 +375,7 @@ class GroupedKMeans:
         if data.rdd.getNumPartitions() < parallelism:
             data = data.repartition(parallelism)
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = _packed(data.where(F.col(node).isNotNull()), node).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             centers = self.initial_centers(data, dims)
             rounds = {n: 0 for n in centers}
@@ -318,9 +383,7 @@ class GroupedKMeans:
             for _ in range(self.max_iter):
                 if not active:
                     break
-                subset = data.where(F.col(node).isin(active))
-                assigned = assign(subset, centers_frame(spark, {n: centers[n] for n in active}, node), node)
-                new = self._update(assigned, {n: centers[n] for n in active})
+                new = self._update(blocks, {n: centers[n] for n in active})
                 still = []
                 for n in active:
                     rounds[n] += 1
@@ -331,4 +394,5 @@ class GroupedKMeans:
                 active = still
             return KMeansFit(centers=centers, rounds=rounds)
         finally:
+            blocks.unpersist()
             data.unpersist()

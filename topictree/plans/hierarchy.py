@@ -29,6 +29,8 @@ from topictree.operators.terms import fit_vocabulary
 from topictree.session import cut_lineage
 
 ROOT = -1
+# What clustering needs of a document's features.
+VECTOR = ("term_idx", "w", "norm2")
 VOCAB_SCHEMA = "node int, term string, term_idx int, corpus_freq bigint, doc_freq bigint, n_docs bigint, idf double"
 # The tables of a saved model.
 SAVED_SCHEMAS = {
@@ -277,7 +279,7 @@ def fit_hierarchy(
     vocab1 = _collect_vocab(fit_vocabulary(docs, level1.vocab_size, level1.min_df), F.lit(ROOT))
     index1 = vocabulary_index(spark.createDataFrame(vocab1, VOCAB_SCHEMA).drop("node"))
     f1 = featurize(docs, index1, keep=[id_col, *keep, "filtered"], normalize=normalize)
-    f1 = cut_lineage(f1.withColumn("node", F.lit(ROOT)))
+    f1 = cut_lineage(f1.select(id_col, *keep, "filtered", F.lit(ROOT).alias("node"), *VECTOR))
     km1 = GroupedKMeans(level1.k, level1.max_iter, level1.tol, seed=seed, id_col=id_col)
     fit1 = km1.fit(f1, _dims(vocab1, [ROOT]))
     a1 = assign(f1, centers_frame(spark, fit1.centers), "node")
@@ -292,7 +294,7 @@ def fit_hierarchy(
     f2 = featurize(
         parents, index2, by=["node"], keep=[id_col, *keep, "filtered", "level1_distance"], normalize=normalize
     )
-    f2 = cut_lineage(f2)
+    f2 = cut_lineage(f2.select("node", id_col, *keep, "filtered", "level1_distance", *VECTOR))
     km2 = GroupedKMeans(level2.k, level2.max_iter, level2.tol, seed=seed + 1, id_col=id_col)
     fit2 = km2.fit(f2, _dims(vocab2, nodes))
     a2 = assign(f2, centers_frame(spark, fit2.centers), "node")

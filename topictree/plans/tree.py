@@ -26,7 +26,7 @@ from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
 from topictree.operators.topics import topic_labels
 from topictree.plans.corpus import archive_files, document_tokens, merged_snapshot, stop_words
-from topictree.plans.hierarchy import LEVEL1, LEVEL2, ROOT, HierarchyModel, fit_hierarchy, register_views, saved_table
+from topictree.plans.hierarchy import LEVEL1, LEVEL2, ROOT, VECTOR, HierarchyModel, fit_hierarchy, register_views, saved_table
 from topictree.plans.terms import collected_vocabulary
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
@@ -357,7 +357,7 @@ def _level1_features(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     tokens = _file_corpus(spark, folder).select("file_id", "filtered")
     vocab = collected_vocabulary(tokens, LEVEL1.vocab_size, LEVEL1.min_df)
     dim = vocab.count()
-    return featurize(tokens, vocabulary_index(vocab), keep=["file_id"]), dim
+    return featurize(tokens, vocabulary_index(vocab), keep=["file_id"]).select("file_id", *VECTOR), dim
 
 
 def kmeans_parallel_init(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,10 +368,12 @@ def kmeans_parallel_init(spark: SparkSession, folder: str) -> DataFrame:
     """
     model = file_tree(spark, folder)
     level1 = file_scored(spark, folder).select("file_id", "filtered", "cluster_id")
-    f1 = featurize(level1, model.index(spark, 1), keep=["file_id"]).withColumn("node", F.lit(ROOT))
+    f1 = featurize(level1, model.index(spark, 1), keep=["file_id"])
+    # Seeding reads the vectors several times.
+    f1 = cut_lineage(f1.select("file_id", F.lit(ROOT).alias("node"), *VECTOR))
     km1 = GroupedKMeans(LEVEL1.k, seed=1, id_col="file_id")
     init1 = km1.initial_centers(f1, {ROOT: len(model.terms(1).get(ROOT, []))})
-    f2 = model.level2_features(level1, "file_id")
+    f2 = cut_lineage(model.level2_features(level1, "file_id").select("file_id", "node", *VECTOR))
     terms2 = model.terms(2)
     km2 = GroupedKMeans(model.level2.k, seed=2, id_col="file_id")
     init2 = km2.initial_centers(f2, {n: len(terms2.get(n, [])) for n in model.centers2})
