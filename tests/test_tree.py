@@ -230,3 +230,12 @@ def test_the_fit_keeps_vectors_without_their_vocabulary(spark, monkeypatch):
     fit_hierarchy(_tokens(spark, [(i, ["alpha"] + ["beta"] * (i % 2)) for i in range(30)]), "doc_id")
     assert len(kept) == 2
     assert not {"terms", "idf", "tf", "dim"} & {c for columns in kept for c in columns}
+
+
+def test_versions_of_a_file_are_compared_without_their_tokens(spark, small_dir, capsys):
+    from topictree.plans import corpus, tree
+
+    tree.folder_tokens(corpus.archive_files(spark, small_dir), ["the"]).explain()
+    compared = [line for line in capsys.readouterr().out.splitlines() if "max_by" in line]
+    assert compared
+    assert not any("filtered" in line for line in compared)

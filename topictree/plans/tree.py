@@ -32,6 +32,7 @@ from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
 from topictree.sources.versions import input_version, is_finished, kept_as, mark_finished
 from topictree.functions.paths import file_name, is_hidden
+from topictree.functions.text import clean_text, remove_stop_words, tokenize
 from topictree.operators.preprocess import preprocess
 
 TOP_TERMS = 10
@@ -50,21 +51,19 @@ def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
     """``(uri, file_id, archive_id, modified_at, cleaned, filtered)`` of each visible uri's newest version.
 
     The same documents as :func:`topictree.sources.files.read_text_corpus`, but
-    every row is cleaned and tokenized on the scan's partitions first, and the
-    newest version per uri is then chosen among token rows: the regex work is
-    spread over all tasks, and the shuffle carries tokens instead of raw text.
+    every row is cleaned on the scan's partitions first, and the newest version per
+    uri is then chosen among cleaned rows: the regex work is spread over all tasks,
+    and the shuffle carries each cleaned text once.  Splitting it into tokens comes after.
     """
     visible = files.where(~is_hidden("uri")).select(
         "uri", "file_id", "archive_id", "modified_at", "ingested_at",
-        F.coalesce("content", F.lit("")).alias("text"),
+        clean_text("content").alias("cleaned"),
     )
-    rows = preprocess(visible, stops, keep=["uri", "file_id", "archive_id", "modified_at", "ingested_at"])
-    newest = rows.groupBy("uri").agg(
-        F.max_by(
-            F.struct("file_id", "archive_id", "modified_at", "cleaned", "filtered"), src.version_order()
-        ).alias("v")
+    newest = visible.groupBy("uri").agg(
+        F.max_by(F.struct("file_id", "archive_id", "modified_at", "cleaned"), src.version_order()).alias("v")
     )
-    return newest.select("uri", "v.file_id", "v.archive_id", "v.modified_at", "v.cleaned", "v.filtered")
+    texts = newest.select("uri", "v.*")
+    return texts.select("*", remove_stop_words(tokenize("cleaned"), stops).alias("filtered"))
 
 
 def _folder_corpus(spark: SparkSession, folder: str) -> DataFrame:
