@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from topictree.operators import kmeans
 from topictree.operators.features import featurize, vocabulary_index
 from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.plans import hierarchy
@@ -239,3 +240,12 @@ def test_versions_of_a_file_are_compared_without_their_tokens(spark, small_dir,
     compared = [line for line in capsys.readouterr().out.splitlines() if "max_by" in line]
     assert compared
     assert not any("filtered" in line for line in compared)
+
+
+def test_rounds_read_the_documents_in_one_task_per_core(spark, monkeypatch):
+    parts = []
+    packed = kmeans._packed
+    monkeypatch.setattr(kmeans, "_packed", lambda data, node: parts.append(data.rdd.getNumPartitions()) or packed(data, node))
+    rows = [(i, [f"w{i % 3}", "x"]) for i in range(60)]
+    fit_hierarchy(_tokens(spark, rows).repartition(23), "doc_id")
+    assert parts == [spark.sparkContext.defaultParallelism] * 2

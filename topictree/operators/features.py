@@ -12,7 +12,7 @@ on the size of the vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,39 +42,49 @@ def flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
-def _weights(vocabularies: list[tuple[list[str], list[float]]], normalize: bool) -> Callable[..., Column]:
+def weigh(
+    tokens: pa.Array, groups: np.ndarray, vocabularies: Mapping[int, tuple[list[str], list[float]]], normalize: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, index, count and weight of every term that documents have of their group's vocabulary, in that order.
+
+    A vocabulary is its terms with their IDF; documents of a group without one have no terms.
+    """
+    row, words = flat(tokens)
+    index, idf = np.full(len(words), -1), np.zeros(len(words))
+    for g in np.unique(groups).tolist():
+        if g not in vocabularies:
+            continue
+        terms, weights = vocabularies[g]
+        inside = np.flatnonzero(groups[row] == g)
+        part = words if len(inside) == len(words) else words.take(pa.array(inside))
+        places = pc.fill_null(pc.index_in(part, value_set=pa.array(terms, words.type)), -1)
+        index[inside] = places = places.to_numpy(zero_copy_only=False)
+        idf[inside] = np.append(weights, 0.0)[places]
+    known = np.flatnonzero(index >= 0)
+    width = max([len(terms) for terms, _ in vocabularies.values()], default=0) + 1
+    keys, first, tf = np.unique(row[known] * width + index[known], return_index=True, return_counts=True)
+    row, index = keys // width, keys % width
+    w = tf * idf[known[first]]
+    if normalize:
+        length = np.sqrt(np.bincount(row, w * w, minlength=len(tokens)))[row]
+        w = np.divide(w, length, out=w, where=length > 0)
+    return row, index, tf, w
+
+
+def _weights(vocabularies: Mapping[int, tuple[list[str], list[float]]], normalize: bool) -> Callable[..., Column]:
     """A function of tokens and the place of their vocabulary (null: none) that gives the features."""
 
     @F.arrow_udf("struct<term_idx: array<int>, tf: array<bigint>, w: array<double>, norm2: double>")
-    def weigh(tokens: pa.Array, group: pa.Array) -> pa.Array:
-        n = len(tokens)
-        row, words = flat(tokens)
+    def features(tokens: pa.Array, group: pa.Array) -> pa.Array:
         groups = pc.fill_null(group, -1).to_numpy(zero_copy_only=False)
-        used = [g for g in np.unique(groups).tolist() if g >= 0]
-        index, idf = np.full(len(words), -1), np.zeros(len(words))
-        for g in used:
-            terms, weights = vocabularies[g]
-            inside = np.flatnonzero(groups[row] == g)
-            part = words if len(inside) == len(words) else words.take(pa.array(inside))
-            places = pc.fill_null(pc.index_in(part, value_set=pa.array(terms, words.type)), -1)
-            index[inside] = places = places.to_numpy(zero_copy_only=False)
-            idf[inside] = np.append(weights, 0.0)[places]
-        known = np.flatnonzero(index >= 0)
-        width = max([len(terms) for terms, _ in vocabularies], default=0) + 1
-        keys, first, tf = np.unique(row[known] * width + index[known], return_index=True, return_counts=True)
-        row, index = keys // width, keys % width
-        w = tf * idf[known[first]]
-        norm2 = np.bincount(row, w * w, minlength=n)
-        if normalize:
-            length = np.sqrt(norm2)[row]
-            w = np.divide(w, length, out=w, where=length > 0)
-            norm2 = np.bincount(row, w * w, minlength=n)
-        ends = pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32())
+        row, index, tf, w = weigh(tokens, groups, vocabularies, normalize)
+        norm2 = np.bincount(row, w * w, minlength=len(tokens))
+        ends = pa.array(np.searchsorted(row, np.arange(len(tokens) + 1)), pa.int32())
         columns = [(index, pa.int32()), (tf, pa.int64()), (w, pa.float64())]
         lists = [pa.ListArray.from_arrays(ends, pa.array(values, kind)) for values, kind in columns]
         return pa.StructArray.from_arrays([*lists, pa.array(norm2, pa.float64())], ["term_idx", "tf", "w", "norm2"])
 
-    return weigh
+    return features
 
 
 def featurize(
@@ -104,9 +114,9 @@ def featurize(
     else:
         # Ungrouped, the index is a single row (the whole vocabulary in one array).
         joined = tokens.crossJoin(F.broadcast(numbered))
-    weigh = _weights([(r.terms, r.idf) for r in rows], normalize)
+    weights = _weights({i: (r.terms, r.idf) for i, r in enumerate(rows)}, normalize)
     carry = [*by, *keep, F.coalesce("dim", F.lit(0)).alias("dim"), "terms", "idf"]
-    weighed = joined.select(*carry, weigh(F.col(tokens_col), F.col("_group")).alias("_features"))
+    weighed = joined.select(*carry, weights(F.col(tokens_col), F.col("_group")).alias("_features"))
     return weighed.select(*by, *keep, "dim", "terms", "idf", "_features.*")
 
 

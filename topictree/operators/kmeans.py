@@ -369,11 +369,11 @@ class GroupedKMeans:
         spark = features.sparkSession
         node = self.node_col
         data = features.select(node, self.id_col, "term_idx", "w", "norm2")
-        # Every round scans these rows again; make sure they span all cores.  A
-        # large input already has more partitions than cores and is left as is.
+        # Every round scans these rows again, in one task per core: starting more
+        # of them would take longer than the sums.
         parallelism = spark.sparkContext.defaultParallelism
-        if data.rdd.getNumPartitions() < parallelism:
-            data = data.repartition(parallelism)
+        few = data.rdd.getNumPartitions() < parallelism
+        data = data.repartition(parallelism) if few else data.coalesce(parallelism)
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         blocks = _packed(data.where(F.col(node).isNotNull()), node).persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -78,12 +78,15 @@ def with_idf(vocab: DataFrame, n_docs: DataFrame, by: Sequence[str] = ()) -> Dat
     )
 
 
-def fit_vocabulary(tokens: DataFrame, vocab_size: int, min_df: int, by: Sequence[str] = ()) -> DataFrame:
+def fit_vocabulary(
+    tokens: DataFrame, vocab_size: int, min_df: int, by: Sequence[str] = (), n_docs: DataFrame | None = None
+) -> DataFrame:
     """Vocabulary with IDF: ``(*by, term, term_idx, corpus_freq, doc_freq, n_docs, idf)``.
 
     The result holds at most ``vocab_size`` rows per group, which is what makes
-    it safe to broadcast when documents are weighted against it.
+    it safe to broadcast when documents are weighted against it.  ``n_docs`` is
+    what :func:`document_counts` gives, for callers that have counted already.
     """
     stats = term_statistics(tokens, by)
     vocab = top_terms(stats, vocab_size, min_df, by)
-    return with_idf(vocab, document_counts(tokens, by), by)
+    return with_idf(vocab, document_counts(tokens, by) if n_docs is None else n_docs, by)

@@ -19,12 +19,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topictree.operators.features import featurize, vocabulary_index
-from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
+from topictree.operators.features import featurize, vocabulary_index, weigh
+from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame, nearest
 from topictree.operators.terms import fit_vocabulary
 from topictree.session import cut_lineage
 
@@ -113,13 +113,8 @@ class HierarchyModel:
         filtered, cluster_id, distance)`` with the squared distance to the
         nearest centroid; new documents change no IDF.
         """
-        spark = tokens.sparkSession
         keep = [c for c in keep if c not in (id_col, "filtered")]
-        f1 = featurize(tokens, self.index(spark, 1), keep=[id_col, *keep, "filtered"], normalize=self.normalize)
-        a1 = assign(f1.withColumn("node", F.lit(ROOT)), centers_frame(spark, self.centers1), "node")
-        return a1.select(
-            id_col, *keep, "filtered", F.col("cluster").alias("cluster_id"), F.col("distance").alias("distance")
-        )
+        return self._placed(tokens, [id_col, *keep, "filtered"], 1)
 
     def assign(self, tokens: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
         """Place documents in the tree with the saved vocabularies, IDF and centroids.
@@ -129,10 +124,7 @@ class HierarchyModel:
         ``filtered`` to carry the tokens along.  Both levels are scored in one
         pass over the documents.
         """
-        keep = [c for c in keep if c != id_col]
-        rest = [c for c in keep if c != "filtered"]
-        a1 = self.assign_level1(tokens, id_col, rest)
-        return self._second_level(a1, id_col, keep)
+        return self._placed(tokens, [id_col, *[c for c in keep if c != id_col]], 2)
 
     def level2_features(self, level1: DataFrame, id_col: str, keep: Sequence[str] = ()) -> DataFrame:
         """Weight level-1 assigned documents in their own cluster's feature space.
@@ -145,18 +137,35 @@ class HierarchyModel:
         parents = level1.withColumnRenamed("cluster_id", "node")
         return featurize(parents, self.index(spark, 2), by=["node"], keep=[id_col, *keep], normalize=self.normalize)
 
-    def _second_level(self, a1: DataFrame, id_col: str, keep: list[str]) -> DataFrame:
-        spark = a1.sparkSession
-        carry = [id_col, *keep, "level1_distance"]
-        f2 = self.level2_features(a1.withColumnRenamed("distance", "level1_distance"), id_col, carry)
-        a2 = assign(f2, centers_frame(spark, self.centers2), "node")
-        return a2.select(
-            id_col, *keep,
-            F.col("node").alias("cluster_id"),
-            F.col("level1_distance").alias("distance"),
-            F.col("cluster").alias("subcluster_id"),
-            F.col("distance").alias("sub_distance"),
-        )
+    def _placed(self, tokens: DataFrame, keep: list[str], levels: int) -> DataFrame:
+        """``keep`` and the place of each document on the first ``levels`` levels.
+
+        The tokens go to Python once, whatever the number of levels.
+        """
+        vocabularies = [self._weights(level) for level in (1, 2)[:levels]]
+        centers, normalize = [self.centers1, self.centers2], self.normalize
+        names = ["cluster_id", "distance", "subcluster_id", "sub_distance"][: 2 * levels]
+        kinds = ["int", "double"] * levels
+
+        @F.arrow_udf(f"struct<{', '.join(f'{name}: {kind}' for name, kind in zip(names, kinds))}>")
+        def place(filtered: pa.Array) -> pa.Array:
+            nodes, columns = np.full(len(filtered), ROOT), []
+            for vocabulary, around in zip(vocabularies, centers):
+                row, index, _, w = weigh(filtered, nodes, vocabulary, normalize)
+                nodes, distance = nearest(nodes, row, index, w, around)
+                columns += [pa.array(nodes, mask=nodes < 0), pa.array(distance, mask=nodes < 0)]
+            return pa.StructArray.from_arrays(columns, names)
+
+        return tokens.select(*keep, place("filtered").alias("_place")).select(*keep, "_place.*")
+
+    def _weights(self, level: int) -> dict[int, tuple[list[str], list[float]]]:
+        """Each node's terms in index order, with their IDF."""
+        out: dict[int, tuple[list[str], list[float]]] = {}
+        for node, term, _, _, _, _, idf in sorted(self.vocab1 if level == 1 else self.vocab2, key=lambda r: r[2]):
+            terms, weights = out.setdefault(node, ([], []))
+            terms.append(term)
+            weights.append(idf)
+        return out
 
     # -- persistence -----------------------------------------------------
 
@@ -266,58 +275,40 @@ def fit_hierarchy(
     """Fit the two-level tree on a token table (``id_col`` and ``filtered``).
 
     Returns the model and one row per document: ``(id, *keep, filtered,
-    cluster_id, distance, subcluster_id, sub_distance)``.  The features of each
-    level are checkpointed once and reused by every k-means round.
+    cluster_id, distance, subcluster_id, sub_distance)``.  The tokens are
+    checkpointed once; each level then weights them in its own feature space and
+    keeps only the weights for its k-means rounds.  The places of the documents are
+    worked out from the tokens when they are read.
     """
     spark = tokens.sparkSession
     keep = [c for c in keep if c not in (id_col, "filtered")]
-    # The tokens are read twice, to fit the vocabulary and to weight the
-    # documents; keep them rather than cleaning the raw text twice.
-    docs = tokens.select(id_col, *keep, "filtered").persist(StorageLevel.MEMORY_AND_DISK)
+    docs = cut_lineage(tokens.select(id_col, *keep, "filtered"))
+    model = HierarchyModel([], {}, [], {}, level1, level2, normalize)
 
     # Level 1: one feature space over the whole corpus.
-    vocab1 = _collect_vocab(fit_vocabulary(docs, level1.vocab_size, level1.min_df), F.lit(ROOT))
-    index1 = vocabulary_index(spark.createDataFrame(vocab1, VOCAB_SCHEMA).drop("node"))
-    f1 = featurize(docs, index1, keep=[id_col, *keep, "filtered"], normalize=normalize)
-    f1 = cut_lineage(f1.select(id_col, *keep, "filtered", F.lit(ROOT).alias("node"), *VECTOR))
+    model.vocab1 = _collect_vocab(fit_vocabulary(docs, level1.vocab_size, level1.min_df), F.lit(ROOT))
+    f1 = featurize(docs, model.index(spark, 1), keep=[id_col], normalize=normalize)
+    f1 = cut_lineage(f1.select(id_col, F.lit(ROOT).alias("node"), *VECTOR))
     km1 = GroupedKMeans(level1.k, level1.max_iter, level1.tol, seed=seed, id_col=id_col)
-    fit1 = km1.fit(f1, _dims(vocab1, [ROOT]))
-    a1 = assign(f1, centers_frame(spark, fit1.centers), "node")
+    fit1 = km1.fit(f1, _dims(model.vocab1, [ROOT]))
+    model.centers1 = fit1.centers
 
     # Level 2: refit vocabulary and IDF inside every level-1 cluster.
-    parents = a1.select(
-        id_col, *keep, "filtered", F.col("cluster").alias("node"), F.col("distance").alias("level1_distance")
+    placed = assign(f1, centers_frame(spark, fit1.centers), "node").groupBy(F.col("cluster").alias("node"))
+    sizes = [(r.node, r["count"]) for r in placed.count().collect()]
+    n_docs = spark.createDataFrame(sizes, "node int, n_docs bigint")
+    parents = model.assign_level1(docs, id_col)
+    by_parent = parents.select(F.col("cluster_id").alias("node"), "filtered")
+    model.vocab2 = _collect_vocab(
+        fit_vocabulary(by_parent, level2.vocab_size, level2.min_df, ["node"], n_docs), F.col("node")
     )
-    vocab2 = _collect_vocab(fit_vocabulary(parents, level2.vocab_size, level2.min_df, ["node"]), F.col("node"))
-    nodes = [r.node for r in parents.select("node").distinct().collect()]
-    index2 = vocabulary_index(spark.createDataFrame(vocab2, VOCAB_SCHEMA), ["node"])
-    f2 = featurize(
-        parents, index2, by=["node"], keep=[id_col, *keep, "filtered", "level1_distance"], normalize=normalize
-    )
-    f2 = cut_lineage(f2.select("node", id_col, *keep, "filtered", "level1_distance", *VECTOR))
+    f2 = model.level2_features(parents, id_col).select("node", id_col, *VECTOR)
     km2 = GroupedKMeans(level2.k, level2.max_iter, level2.tol, seed=seed + 1, id_col=id_col)
-    fit2 = km2.fit(f2, _dims(vocab2, nodes))
-    a2 = assign(f2, centers_frame(spark, fit2.centers), "node")
-
-    docs.unpersist()
-    model = HierarchyModel(
-        vocab1=vocab1,
-        centers1=fit1.centers,
-        vocab2=vocab2,
-        centers2=fit2.centers,
-        level1=level1,
-        level2=level2,
-        normalize=normalize,
-        rounds={"level1": fit1.rounds, "level2": fit2.rounds},
-    )
-    out = a2.select(
-        id_col, *keep, "filtered",
-        F.col("node").alias("cluster_id"),
-        F.col("level1_distance").alias("distance"),
-        F.col("cluster").alias("subcluster_id"),
-        F.col("distance").alias("sub_distance"),
-    )
-    return model, out
+    fit2 = km2.fit(f2, _dims(model.vocab2, [node for node, _ in sizes]))
+    model.centers2 = fit2.centers
+
+    model.rounds = {"level1": fit1.rounds, "level2": fit2.rounds}
+    return model, model.assign(docs, id_col, [*keep, "filtered"])
 
 
 def register_views(assignments: DataFrame, id_col: str, parents: Sequence[int]) -> list[str]:
