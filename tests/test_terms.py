@@ -9,6 +9,7 @@ import pytest
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels
+from topictree.plans.terms import corpus_features
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,8 @@ def test_features_of_each_group_and_of_documents_without_tokens(spark):
         4: (2, [], [], [], 0.0),
         5: (2, [], [], [], 0.0),
     }
+
+
+def test_features_are_weighted_without_cleaning_the_texts_again(spark, small_dir, capsys):
+    corpus_features(spark, small_dir).explain()
+    assert "regexp_replace" not in capsys.readouterr().out

@@ -54,7 +54,8 @@ def corpus_features(spark: SparkSession, folder: str, *columns: str, normalize:
 
     ``(file_id, *columns, dim, terms, idf, term_idx, tf, w, norm2)``.
     """
-    tokens = document_tokens(spark, folder, *columns).select("file_id", *columns, "filtered")
+    # The vocabulary and the weights both read the tokens; the texts are cleaned once.
+    tokens = cut_lineage(document_tokens(spark, folder, *columns).select("file_id", *columns, "filtered"))
     vocab = collected_vocabulary(tokens)
     return featurize(tokens, vocabulary_index(vocab), keep=["file_id", *columns], normalize=normalize)
 

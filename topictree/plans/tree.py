@@ -353,7 +353,7 @@ def topic_labels_per_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _level1_features(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
-    tokens = _file_corpus(spark, folder).select("file_id", "filtered")
+    tokens = cut_lineage(_file_corpus(spark, folder).select("file_id", "filtered"))
     vocab = collected_vocabulary(tokens, LEVEL1.vocab_size, LEVEL1.min_df)
     dim = vocab.count()
     return featurize(tokens, vocabulary_index(vocab), keep=["file_id"]).select("file_id", *VECTOR), dim
