@@ -85,6 +85,9 @@ def test_features_of_each_group_and_of_documents_without_tokens(spark):
     }
 
 
-def test_features_are_weighted_without_cleaning_the_texts_again(spark, small_dir, capsys):
-    corpus_features(spark, small_dir).explain()
+def test_features_are_weighted_without_cleaning_the_texts_again(spark, tmp_path, capsys):
+    files = spark.createDataFrame([(1, "Some words"), (1, "Some words"), (2, None)], "file_id long, content string")
+    files.write.parquet(f"{tmp_path}/archive_files.parquet")
+    spark.createDataFrame([("en", "the")], "lang string, word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    corpus_features(spark, str(tmp_path)).explain()
     assert "regexp_replace" not in capsys.readouterr().out
