@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from topictree.operators.terms import fit_vocabulary
@@ -26,6 +31,21 @@ def test_spread_splits_a_single_partition_table(spark):
     assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
 
 
+def test_spread_deals_out_a_file_whose_rows_are_all_in_one_split(spark, tmp_path):
+    texts = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(1000)]
+    pq.write_table(pa.table({"id": range(1000), "text": texts}), tmp_path / "one.parquet", row_group_size=1000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        table = spark.read.parquet(str(tmp_path / "one.parquet"))
+        assert table.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        rows = spread(table).select("id", F.spark_partition_id().alias("split")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.id for r in rows) == list(range(1000))
+    assert max(Counter(r.split for r in rows).values()) < 250
+
+
 def test_corpus_vocabulary_is_a_per_task_top_k(spark):
     rows = [(i, [f"t{i % 7}", f"t{i % 3}", f"u{i}"]) for i in range(60)]
     tokens = spark.createDataFrame(rows, "file_id long, filtered array<string>")

@@ -266,13 +266,14 @@ def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = archive_files(spark, folder)
     stops = stop_words(spark, folder)
-    filtered = remove_stop_words_col(tokenize_col(clean_text_col(F.coalesce("content", F.lit("")))), stops)
-    per_row = files.select(
+    # The cleaned text is a column of its own, since splitting it into tokens reads it several times.
+    cleaned = files.withColumn("cleaned", clean_text_col("content"))
+    per_row = cleaned.select(
         "file_id", "archive_id",
         F.col("content").isNull().alias("is_null"),
         (F.col("content") == "").alias("is_empty"),
         F.coalesce("byte_len", F.lit(0)).alias("bytes"),
-        filtered.alias("f"),
+        remove_stop_words_col(tokenize_col("cleaned"), stops).alias("f"),
     ).select(
         "file_id", "archive_id", "is_null", "is_empty", "bytes",
         F.size("f").cast("bigint").alias("n_tokens"),

@@ -16,6 +16,10 @@ from topictree.functions.paths import is_hidden
 
 FILE_COLUMNS = ["uri", "file_id", "archive_id", "content", "byte_len", "modified_at", "ingested_at"]
 FOLDER_SPLIT_BYTES = 64 * 1024 * 1024
+# A split may hold this many times its share of the rows before a table is dealt out anew.
+MOST_OF_A_SPLIT = 3
+# Into how many parts each split is then dealt; cleaned texts and their tokens take more memory than the file.
+SPREAD_SPLITS = 4
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,16 +33,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrived in too few splits over all cores.
+    """Spread a table over all cores that arrived in too few splits, or with its rows in few of them.
 
-    A large table is already split by the scan, and is returned untouched, so
-    this adds no shuffle at scale.  A small file with one row group reaches the
-    cleaning regexes as one task; a round-robin repartition lets every core work.
+    A table that the scan splits evenly is returned untouched, so it costs no shuffle.
+    Files are split by bytes, but a row group is read whole by one task: a large file
+    with one row group has many splits and all its rows in one of them.  Counting the
+    rows of each split reads no column.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    splits = df.rdd.getNumPartitions()
+    if splits < parallelism:
+        return df.repartition(parallelism)
+    rows = df.groupBy(F.spark_partition_id()).count()
+    largest, total = rows.agg(F.max("count"), F.sum("count")).first()
+    if not total or largest * splits <= MOST_OF_A_SPLIT * total:
         return df
-    return df.repartition(parallelism)
+    # Dealt by row number: whole rows need no sort for that, and copies of a file do not meet.
+    return df.repartition(SPREAD_SPLITS * splits, F.monotonically_increasing_id())
 
 
 def stop_word_list(stop_words: DataFrame, lang: str = "en") -> list[str]:
