@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from topictree.operators.terms import fit_vocabulary
+from topictree.plans.corpus import document_tokens
 from topictree.sources.files import spread
 
 
@@ -72,3 +73,10 @@ def test_grouped_vocabulary_limits_each_group_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(vocab)
     counts = {r.node: r["count"] for r in vocab.groupBy("node").count().collect()}
     assert counts == {0: 3, 1: 3}
+
+
+def test_repeated_deliveries_are_dropped_before_texts_become_tokens(spark, small_dir):
+    plan = _plan(document_tokens(spark, small_dir))
+    # Tokens take several times the memory of their text, so the shuffle carries the text.
+    assert "split(" in plan
+    assert "split(" not in plan[plan.index("Exchange hashpartitioning(file_id") :]

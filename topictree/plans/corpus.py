@@ -50,21 +50,16 @@ def distinct_documents(files: DataFrame, *columns: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Tokens of every distinct file_id: ``(file_id, *columns, cleaned, words, filtered)``.
 
-    Cleaning and tokenizing run per row on the scan's own partitions, before
-    repeated deliveries are dropped: the regex work never waits for a shuffle,
-    and the shuffle that drops repeats carries only the token columns a job
-    reads (unused ones are pruned from it), not the raw text.  Repeated
-    deliveries are exact copies, so they give identical tokens.
+    Cleaning runs per row before repeated deliveries are dropped, so the regex work
+    never waits for a shuffle.  The shuffle that drops repeats carries each cleaned
+    text once; splitting it into tokens, which take several times its memory, comes
+    after.  Repeated deliveries are exact copies, so they give identical tokens.
     """
     stops = stop_words(spark, folder)
     files = archive_files(spark, folder)
-    raw = files.select("file_id", *columns, F.coalesce("content", F.lit("")).alias("text"))
-    cleaned = raw.select("file_id", *columns, clean_text_col("text").alias("cleaned"))
+    cleaned = src.distinct_files(files.select("file_id", *columns, clean_text_col("content").alias("cleaned")))
     words = cleaned.select("file_id", *columns, "cleaned", tokenize_col("cleaned").alias("words"))
-    tokens = words.select(
-        "file_id", *columns, "cleaned", "words", remove_stop_words_col("words", stops).alias("filtered")
-    )
-    return src.distinct_files(tokens)
+    return words.select("*", remove_stop_words_col("words", stops).alias("filtered"))
 
 
 # -- documents -----------------------------------------------------------------
