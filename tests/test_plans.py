@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from topictree.operators.terms import fit_vocabulary
-from topictree.plans.corpus import document_tokens
+from topictree.plans.corpus import document_tokens, near_duplicate_minhash
 from topictree.sources.files import spread
 
 
@@ -80,3 +80,8 @@ def test_repeated_deliveries_are_dropped_before_texts_become_tokens(spark, small
     # Tokens take several times the memory of their text, so the shuffle carries the text.
     assert "split(" in plan
     assert "split(" not in plan[plan.index("Exchange hashpartitioning(file_id") :]
+
+
+def test_near_duplicate_search_cleans_each_text_once(spark, small_dir):
+    # The sets are read several times; what is left to do must not start from the raw texts.
+    assert "regexp_replace" not in _plan(near_duplicate_minhash(spark, small_dir))
