@@ -16,6 +16,7 @@ from topictree.functions.text import clean_text, tokenize
 from topictree.operators.cooccurrence import cooccurrence
 from topictree.operators.features import feature_rows, featurize, vocabulary_index
 from topictree.operators.neighbours import top_neighbours
+from topictree.operators.postings import postings
 from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.operators.topics import rank_topic_terms, topic_labels, topic_term_weights
 from topictree.plans.corpus import READ_TEXT_CORPUS_SQL, archive_files, document_tokens, documents_ctes_sql, stop_words
@@ -108,12 +109,9 @@ def archive_search_index(spark: SparkSession, folder: str) -> DataFrame:
     stops = stop_words(spark, folder)
     # Cleaned on the scan's partitions, before each path's newest version is chosen.
     files = archive_files(spark, folder).withColumn("content", clean_text("content"))
-    words = src.read_text_corpus(files).select("doc_id", F.posexplode(tokenize("text")).alias("position", "term"))
-    words = words.where((F.col("term") != "") & ~F.col("term").isin(stops))
-    postings = words.groupBy("term", "doc_id").agg(
-        F.sort_array(F.collect_list(F.col("position").cast("long"))).alias("positions")
-    )
-    index = postings.select("term", "doc_id", F.size("positions").cast("long").alias("n_occurrences"), "positions")
+    words = src.read_text_corpus(files).select("doc_id", tokenize("text").alias("words"))
+    entries = words.select("doc_id", F.explode(postings("words", ["", *stops])).alias("entry")).select("doc_id", "entry.*")
+    index = entries.select("term", "doc_id", F.size("positions").cast("long").alias("n_occurrences"), "positions")
     path = version_dir(spark, "search_index", folder, "archive_files", "stop_words")
     return write_once(index.repartitionByRange("term", "doc_id").sortWithinPartitions("term", "doc_id"), path)
 
