@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from topictree.functions.paths import extension, file_name, is_compressed, is_hidden, scheme
-from topictree.functions.text import clean_text, remove_stop_words, tokenize
+from topictree.functions.text import clean_text, collapse_whitespace, drop_short_words, joined_tokens, lowercase_text
+from topictree.functions.text import remove_stop_words, split_tokens, strip_non_alpha, tokenize
 
 STOPS = ["the", "and", "a", "of", "don't", "in"]
 
@@ -73,3 +74,21 @@ def test_path_parts(spark):
         ("hdfs", "_tmp%20copy.TXT", "txt", True, False),
         ("file", "plain", "", False, False),
     ]
+
+
+def test_cleaning_at_once_equals_the_four_steps_for_every_character(spark):
+    codes = spark.range(1, 0x11000).where("id not between 55296 and 57343")
+    texts = codes.select(F.expr("decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32')").alias("c"))
+    texts = texts.select(F.concat(F.lit("Ab "), "c", F.lit("cd "), "c", F.lit(" "), "c", "c", F.lit("e f"), "c").alias("t"))
+    steps = drop_short_words(strip_non_alpha(collapse_whitespace(lowercase_text("t"))))
+    cleaned = texts.select("t", clean_text("t").alias("at_once"), steps.alias("in_steps"))
+    assert cleaned.where("at_once != in_steps").collect() == []
+
+
+def test_joined_tokens_come_back_as_they_were(spark):
+    texts = ["", " ", "   ", "the", "the and", " study  of vectors  ", "one", "the one  the"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(
+        remove_stop_words(tokenize("t"), STOPS).alias("tokens"), split_tokens(joined_tokens("t", STOPS)).alias("back")
+    ).collect()
+    assert [r.back for r in rows] == [r.tokens for r in rows]

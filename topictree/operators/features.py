@@ -7,7 +7,8 @@ vocabulary that every task gets; it holds at most ``vocab_size`` terms per
 group, which bounds its size.  No document is shuffled to build its features.
 
 Tokens are looked up in a hash table, so the work per document does not depend
-on the size of the vocabulary.
+on the size of the vocabulary.  They may come as arrays or joined by spaces, as
+:func:`topictree.functions.text.joined_tokens` has them.
 """
 
 from __future__ import annotations
@@ -42,6 +43,11 @@ def flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(lists)), lengths), lists.flatten()
 
 
+def flat_tokens(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """:func:`flat` for lists of tokens, or for texts of tokens joined by single spaces."""
+    return flat(tokens if pa.types.is_list(tokens.type) or pa.types.is_large_list(tokens.type) else pc.split_pattern(tokens, " "))
+
+
 def weigh(
     tokens: pa.Array, groups: np.ndarray, vocabularies: Mapping[int, tuple[list[str], list[float]]], normalize: bool = False
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -49,22 +55,27 @@ def weigh(
 
     A vocabulary is its terms with their IDF; documents of a group without one have no terms.
     """
-    row, words = flat(tokens)
-    index, idf = np.full(len(words), -1), np.zeros(len(words))
+    row, words = flat_tokens(tokens)
+    # Terms are numbered through all vocabularies, so that one sort counts them.
+    starts = dict(zip(vocabularies, np.cumsum([0, *[len(terms) for terms, _ in vocabularies.values()]])))
+    idf = np.concatenate([[], *[weights for _, weights in vocabularies.values()]])
+    number = np.full(len(words), -1)
     for g in np.unique(groups).tolist():
         if g not in vocabularies:
             continue
-        terms, weights = vocabularies[g]
-        inside = np.flatnonzero(groups[row] == g)
-        part = words if len(inside) == len(words) else words.take(pa.array(inside))
-        places = pc.fill_null(pc.index_in(part, value_set=pa.array(terms, words.type)), -1)
-        index[inside] = places = places.to_numpy(zero_copy_only=False)
-        idf[inside] = np.append(weights, 0.0)[places]
-    known = np.flatnonzero(index >= 0)
-    width = max([len(terms) for terms, _ in vocabularies.values()], default=0) + 1
-    keys, first, tf = np.unique(row[known] * width + index[known], return_index=True, return_counts=True)
-    row, index = keys // width, keys % width
-    w = tf * idf[known[first]]
+        terms = pa.array(vocabularies[g][0], words.type)
+        whole = (groups == g).all()
+        inside = slice(None) if whole else np.flatnonzero(groups[row] == g)
+        part = words if whole else words.take(pa.array(inside))
+        places = pc.fill_null(pc.index_in(part, value_set=terms), -1).to_numpy(zero_copy_only=False)
+        number[inside] = np.where(places < 0, -1, places + starts[g])
+    known = number >= 0
+    width = len(idf) + 1
+    keys, tf = np.unique(row[known] * width + number[known], return_counts=True)
+    row, number = keys // width, keys % width
+    w = tf * idf[number]
+    first = np.array([starts.get(g, 0) for g in groups.tolist()], np.int64)
+    index = number - first[row]
     if normalize:
         length = np.sqrt(np.bincount(row, w * w, minlength=len(tokens)))[row]
         w = np.divide(w, length, out=w, where=length > 0)

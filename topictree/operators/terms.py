@@ -1,46 +1,66 @@
 """Term statistics, vocabularies and IDF, optionally grouped by a ``node`` column.
 
-Every function takes a token table with a ``filtered`` array column and a list
-of grouping columns ``by``.  With ``by=[]`` the whole table is one group; with
+Every function takes a token table with a ``filtered`` column, of arrays or of
+tokens joined by spaces, and a list of grouping columns ``by``.  With ``by=[]`` the whole table is one group; with
 ``by=["node"]`` each group gets its own vocabulary and IDF, so that terms shared
 by a whole group lose their weight.
 
-Counting never joins or re-shuffles the documents: each document's tokens are
-sorted inside its row, so a token can tell whether it is the first of its kind
-in that document.  One explode then feeds a single aggregation that yields both
-total occurrences and document frequency, with map-side partial aggregation.
+Counting never joins or re-shuffles the documents, and no row is made per token:
+each task counts the terms of a batch of documents at once, in all and once per
+document, and a single aggregation adds these counts up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from topictree.operators.features import flat_tokens
 from topictree.operators.joins import join_groups
 
 
-def _with_previous(sorted_col: str) -> F.Column:
-    """Pair every element of a sorted array with the element before it."""
-    s = F.col(sorted_col)
-    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), s), 1, F.size(s))
-    return F.arrays_zip(s.alias("term"), prev.alias("prev"))
+def _codes(values: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """A number for each value, null among them, and the values that the numbers stand for."""
+    encoded = values.dictionary_encode("encode")
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+
+
+def _batch_statistics(batch: pa.RecordBatch, by: Sequence[str], tokens_col: str) -> list[pa.Array]:
+    """The columns of :func:`term_statistics` for the documents of one batch."""
+    group = np.zeros(len(batch), np.int64)
+    for name in by:
+        codes, values = _codes(batch[name])
+        group = group * len(values) + codes
+    _, first, group = np.unique(group, return_index=True, return_inverse=True)
+    row, words = flat_tokens(batch[tokens_col])
+    term, terms = _codes(words)
+    n = max(len(terms), 1)
+    # With counts NumPy sorts, which is several times faster here than its search for unique values alone.
+    held, _ = np.unique(row * n + term, return_counts=True)
+    found, corpus_freq = np.unique(group[row] * n + term, return_counts=True)
+    _, doc_freq = np.unique(group[held // n] * n + held % n, return_counts=True)
+    place = pa.array(first[found // n])
+    return [*[batch[name].take(place) for name in by], terms.take(pa.array(found % n)), pa.array(corpus_freq), pa.array(doc_freq)]
 
 
 def term_statistics(tokens: DataFrame, by: Sequence[str] = (), tokens_col: str = "filtered") -> DataFrame:
     """``(*by, term, corpus_freq, doc_freq)`` for every term of every group."""
     by = list(by)
-    # The sorted copy is its own column, referenced several times below, so the
-    # optimizer keeps it computed once per document.
-    sorted_tokens = tokens.select(*by, F.sort_array(tokens_col).alias("sorted"))
-    pairs = sorted_tokens.select(*by, F.explode(_with_previous("sorted")).alias("p"))
-    return pairs.groupBy(*by, F.col("p.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("corpus_freq"),
-        F.sum(F.when(F.col("p.prev").isNull() | (F.col("p.prev") != F.col("p.term")), 1).otherwise(0))
-        .cast("long")
-        .alias("doc_freq"),
-    )
+    rows = tokens.select(*by, tokens_col)
+    counts = [StructField("corpus_freq", LongType()), StructField("doc_freq", LongType())]
+    schema = StructType([*[rows.schema[name] for name in by], StructField("term", StringType()), *counts])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(_batch_statistics(batch, by, tokens_col), schema.names)
+
+    counted = rows.mapInArrow(count, schema).groupBy(*by, "term")
+    return counted.agg(F.sum("corpus_freq").alias("corpus_freq"), F.sum("doc_freq").alias("doc_freq"))
 
 
 def document_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from topictree.functions.text import collapse_whitespace as collapse_whitespace_
 from topictree.functions.text import drop_short_words as drop_short_words_col
 from topictree.functions.text import lowercase_text as lowercase_text_col
 from topictree.functions.text import strip_non_alpha as strip_non_alpha_col
-from topictree.functions.text import distinct_nonempty_tokens
+from topictree.functions.text import distinct_nonempty_tokens, joined_tokens
 from topictree.functions.text import remove_stop_words as remove_stop_words_col
 from topictree.functions.text import tokenize as tokenize_col
 from topictree.operators.joins import join_groups
@@ -62,6 +62,16 @@ def document_tokens(spark: SparkSession, folder: str, *columns: str) -> DataFram
     return words.select("*", remove_stop_words_col("words", stops).alias("filtered"))
 
 
+def document_texts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``(file_id, *columns, filtered)``: the tokens of :func:`document_tokens` without stop words, joined by spaces.
+
+    For jobs that count or weigh the tokens and need no row or array of them.
+    """
+    files = archive_files(spark, folder)
+    filtered = joined_tokens(clean_text_col("content"), stop_words(spark, folder))
+    return src.distinct_files(files.select("file_id", *columns, filtered.alias("filtered")))
+
+
 # -- documents -----------------------------------------------------------------
 
 

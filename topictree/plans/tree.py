@@ -25,14 +25,14 @@ from topictree.operators.features import feature_rows, featurize, vocabulary_ind
 from topictree.operators.kmeans import GroupedKMeans, assign, centers_frame
 from topictree.operators.quality import silhouettes
 from topictree.operators.topics import topic_labels
-from topictree.plans.corpus import archive_files, document_tokens, merged_snapshot, stop_words
+from topictree.plans.corpus import archive_files, document_texts, merged_snapshot, stop_words
 from topictree.plans.hierarchy import LEVEL1, LEVEL2, ROOT, VECTOR, HierarchyModel, fit_hierarchy, register_views, saved_table
 from topictree.plans.terms import collected_vocabulary
 from topictree.session import cut_lineage, job_dir
 from topictree.sources import files as src
 from topictree.sources.versions import input_version, is_finished, kept_as, mark_finished
 from topictree.functions.paths import file_name, is_hidden
-from topictree.functions.text import clean_text, remove_stop_words, tokenize
+from topictree.functions.text import clean_text, joined_tokens, split_tokens
 from topictree.operators.preprocess import preprocess
 
 TOP_TERMS = 10
@@ -52,8 +52,8 @@ def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
 
     The same documents as :func:`topictree.sources.files.read_text_corpus`, but
     every row is cleaned on the scan's partitions first, and the newest version per
-    uri is then chosen among cleaned rows: the regex work is spread over all tasks,
-    and the shuffle carries each cleaned text once.  Splitting it into tokens comes after.
+    uri is then chosen among cleaned rows: the work is spread over all tasks, and the
+    shuffle carries each cleaned text once.  ``filtered`` has the tokens joined by spaces.
     """
     visible = files.where(~is_hidden("uri")).select(
         "uri", "file_id", "archive_id", "modified_at", "ingested_at",
@@ -63,7 +63,7 @@ def folder_tokens(files: DataFrame, stops: list[str]) -> DataFrame:
         F.max_by(F.struct("file_id", "archive_id", "modified_at", "cleaned"), src.version_order()).alias("v")
     )
     texts = newest.select("uri", "v.*")
-    return texts.select("*", remove_stop_words(tokenize("cleaned"), stops).alias("filtered"))
+    return texts.select("*", joined_tokens("cleaned", stops).alias("filtered"))
 
 
 def _folder_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def _folder_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _file_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return document_tokens(spark, folder, "uri", "modified_at").drop("words")
+    return document_texts(spark, folder, "uri", "modified_at")
 
 
 FOLDER_KEEP = ["file_id", "archive_id", "modified_at", "cleaned"]
@@ -122,16 +122,21 @@ def file_tree(spark: SparkSession, folder: str) -> HierarchyModel:
     return _file_fit(spark, folder)[0]
 
 
+def _scored(spark: SparkSession, path: str) -> DataFrame:
+    """The table of a fit that :func:`_fitted` saved, with its tokens as arrays."""
+    return spark.read.parquet(f"{path}/assignments").withColumn("filtered", split_tokens("filtered"))
+
+
 def folder_scored(spark: SparkSession, folder: str, normalize: bool = False) -> DataFrame:
     """Folder-corpus assignments: ``(uri, file_id, archive_id, modified_at, cleaned, filtered,
     cluster_id, distance, subcluster_id, sub_distance)``."""
-    return spark.read.parquet(f"{_folder_fit(spark, folder, normalize)[1]}/assignments")
+    return _scored(spark, _folder_fit(spark, folder, normalize)[1])
 
 
 def file_scored(spark: SparkSession, folder: str) -> DataFrame:
     """File-corpus assignments: ``(file_id, uri, modified_at, filtered, cluster_id,
     distance, subcluster_id, sub_distance)``."""
-    return spark.read.parquet(f"{_file_fit(spark, folder)[1]}/assignments")
+    return _scored(spark, _file_fit(spark, folder)[1])
 
 
 # -- the whole job ---------------------------------------------------------------
@@ -160,7 +165,7 @@ def cluster_text_folder(spark: SparkSession, path: str, stops: list[str], model_
     docs = texts.select(
         file_name("doc_id").alias("file_name"), F.octet_length("text").cast("long").alias("n_bytes"), "text"
     )
-    tokens = preprocess(docs, stops, keep=["file_name", "n_bytes"])
+    tokens = docs.select("file_name", "n_bytes", joined_tokens(clean_text("text"), stops).alias("filtered"))
     model, out = fit_hierarchy(tokens, "file_name", keep=["n_bytes"])
     model.save(spark, model_path, overwrite=True)
     register_views(out, "file_name", sorted(model.centers2))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 
 # Raise this when a job that keeps its result, or a cleaning step before it, computes something else.
-RESULTS_VERSION = 2
+RESULTS_VERSION = 3
 
 
 def kept_as(settings: object) -> str:

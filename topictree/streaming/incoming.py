@@ -127,7 +127,8 @@ def stream_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     The counts are the state of a streaming aggregation; each batch writes the
     whole current table, which is one row per distinct term.
     """
-    base = _stream_dir(spark, "stream_term_counts", folder, "stop_words")
+    # Its state holds sums; a stream that counted rows under another name cannot go on with them.
+    base = _stream_dir(spark, "stream_term_sums", folder, "stop_words")
     stops = stop_words(spark, folder)
     files = incoming_stream(spark, folder).dropDuplicates(["file_id"])
     docs = files.select(
