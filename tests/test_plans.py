@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from topictree.operators.terms import fit_vocabulary
+from topictree.operators.neighbours import top_neighbours
+from topictree.operators.terms import fit_vocabulary, term_statistics
 from topictree.plans.corpus import document_tokens, near_duplicate_minhash
 from topictree.sources.files import spread
 
@@ -85,3 +86,13 @@ def test_repeated_deliveries_are_dropped_before_texts_become_tokens(spark, small
 def test_near_duplicate_search_cleans_each_text_once(spark, small_dir):
     # The sets are read several times; what is left to do must not start from the raw texts.
     assert "regexp_replace" not in _plan(near_duplicate_minhash(spark, small_dir))
+
+
+def test_terms_are_counted_without_a_row_per_token(spark):
+    tokens = spark.createDataFrame([(1, ["a", "b", "a"])], "file_id long, filtered array<string>")
+    assert "explode" not in _plan(term_statistics(tokens))
+
+
+def test_neighbours_are_ranked_on_whole_blocks_of_arrays(spark):
+    docs = spark.createDataFrame([(1, [0], [1.0]), (2, [0], [1.0])], "file_id long, term_idx array<int>, w array<double>")
+    assert "FlatMapGroupsInArrow" in _plan(top_neighbours(docs, 1))
