@@ -11,6 +11,7 @@ from conftest import data_root
 
 from topictree.operators.agreement import best_matching
 from topictree.plans import corpus, tree
+from topictree.sources.files import read_text_folder
 
 
 def test_every_visible_file_of_a_folder_is_clustered(spark, tmp_path):
@@ -58,3 +59,11 @@ def test_no_text_is_shuffled_to_compare_files(spark, job):
     plan = job(spark, str(data_root() / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate" in line]
     assert aggregates and not any(re.search(r"\bcontent#", line) for line in aggregates)
+
+
+def test_a_folder_of_texts_is_listed_by_the_table_reader(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("some words")
+    (tmp_path / "b c.txt").write_text("")
+    texts = read_text_folder(spark, str(tmp_path))
+    assert "binaryFile" in texts._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.doc_id.rpartition("/")[2], r.text) for r in texts.collect()) == [("a.txt", "some words"), ("b c.txt", "")]
